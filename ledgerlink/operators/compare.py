@@ -50,18 +50,20 @@ def survivor_struct(order: list[OrderTerm], payload: dict[str, Column]) -> Colum
     return F.struct(*fields)
 
 
-def key_table(gl: DataFrame, downstream: DataFrame) -> DataFrame:
-    """``(key, g, d)``: one row per distinct key of either side with each side's survivor.
+def key_table(gl: DataFrame, downstream: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, key, g, d)``: one row per distinct key of either side with each side's survivor.
 
-    ``gl`` has columns ``key, g`` and ``downstream`` has ``key, d``; a side's
-    survivor is null when the key is absent from that side.
+    ``gl`` has columns ``*by, key, g`` and ``downstream`` has ``*by, key, d``; a
+    side's survivor is null when the key is absent from that side.  ``by``
+    compares several scopes (months, products) in the same single shuffle.
     """
     g_type = gl.schema["g"].dataType
     d_type = downstream.schema["d"].dataType
-    stacked = gl.select("key", "g", F.lit(None).cast(d_type).alias("d")).unionByName(
-        downstream.select("key", F.lit(None).cast(g_type).alias("g"), "d")
+    cols = [*by, "key"]
+    stacked = gl.select(*cols, "g", F.lit(None).cast(d_type).alias("d")).unionByName(
+        downstream.select(*cols, F.lit(None).cast(g_type).alias("g"), "d")
     )
-    return stacked.groupBy("key").agg(F.min("g").alias("g"), F.min("d").alias("d"))
+    return stacked.groupBy(*cols).agg(F.min("g").alias("g"), F.min("d").alias("d"))
 
 
 def match_status(in_gl: Column, in_downstream: Column) -> Column:

@@ -70,19 +70,21 @@ class DownstreamExtract:
 def downstream_scope(src: Sources, params: ReconParams = ReconParams()) -> DataFrame:
     """In-scope history x posting x account rows with the parsed request fields.
 
-    Columns: history, the raw history columns, the posting and account columns,
-    and ``_req`` (struct of the three reference fields plus ``valid``).
+    Columns: history, the raw history columns, the posting and account columns
+    (with product_id), and ``_req`` (struct of the three reference fields plus
+    ``valid``).  Empty ``params.products`` means every non-null product.
     """
     history = union_event_histories(src.event_history_external, src.event_history_externals)
     history = period(history, "request_datetime", params.start, params.end, params.downstream_end_inclusive)
-    accounts = product_filter(src.account_created, params.products)
+    accounts = src.account_created
+    accounts = product_filter(accounts, params.products) if params.products else accounts.where(F.col("product_id").isNotNull())
     postings = account_posting_join(src.gl_posting, accounts)
-    joined = posting_event_join(history, postings, ["account_id", "amount", "jenis_mutasi", "branch_code"])
+    joined = posting_event_join(history, postings, ["account_id", "amount", "jenis_mutasi", "branch_code", "product_id"])
     return joined.withColumn("_req", parse_fields("request_data", REFERENCE_FIELDS))
 
 
-def shape_downstream(scoped: DataFrame) -> DataFrame:
-    """Valid in-scope rows as the fourteen downstream extract columns."""
+def shape_downstream(scoped: DataFrame, keep=()) -> DataFrame:
+    """Valid in-scope rows as the fourteen downstream extract columns (then ``keep``)."""
     out = scoped.where(F.col("_req.valid")).select(
         "request_datetime",
         "response_datetime",
@@ -96,8 +98,10 @@ def shape_downstream(scoped: DataFrame) -> DataFrame:
         F.col("_req.keterangan").alias("keterangan"),
         debit_amount("amount", "jenis_mutasi").alias("amount_debit"),
         credit_amount("amount", "jenis_mutasi").alias("amount_credit"),
+        *keep,
     )
-    return alias_reference_columns(out)
+    out = alias_reference_columns(out)
+    return out.select(*DOWNSTREAM_COLUMNS, *keep)
 
 
 def alias_reference_columns(df: DataFrame) -> DataFrame:

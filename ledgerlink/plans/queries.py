@@ -195,3 +195,225 @@ def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("downstream").alias("side"), comparison_key("nomor_referensi").alias("key")
     )
     return gl.unionByName(ds).distinct()
+
+
+# ---- comparison-derived analyses -------------------------------------------------
+
+def _extracts(spark: SparkSession, folder: str, params: ReconParams = DEFAULT):
+    src = _sources(spark, folder)
+    return src, extract.gl_extract(src, params), extract.downstream_extract(src, params)
+
+
+def keep_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One survivor row per normalised downstream reference: the newest request."""
+    from ledgerlink.plans import analysis
+
+    return analysis.keep_first_per_key(_extracts(spark, folder)[2])
+
+
+def sequence_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Survivor references numbered 1..N in report order."""
+    from ledgerlink.plans import analysis
+
+    return analysis.sequence_number(analysis.keep_first_per_key(_extracts(spark, folder)[2]))
+
+
+def newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Downstream extract rows with their position, newest request first."""
+    from ledgerlink.plans import analysis
+
+    return analysis.newest_first(_extracts(spark, folder)[2])
+
+
+def match_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct key of either side, labelled matched, downstream-only or GL-only."""
+    from ledgerlink.plans import analysis
+
+    return analysis.match_status_table(_comparison(spark, folder))
+
+
+def key_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """GL keys with no downstream counterpart."""
+    from ledgerlink.plans import analysis
+
+    return analysis.key_difference(_comparison(spark, folder))
+
+
+def existence_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downstream row flagged by whether its key exists in the GL extract."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.existence_join(ds, gl)
+
+
+def gl_anti_join(spark: SparkSession, folder: str) -> DataFrame:
+    """GL extract rows whose key does not occur downstream."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.gl_anti_join(gl, ds)
+
+
+def reconciliation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row, null-key and distinct-key counts of both extracts in one row."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.reconciliation_counts(gl, ds, DEFAULT)
+
+
+def daily_reconciliation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows per day and status."""
+    from ledgerlink.plans import analysis
+
+    return analysis.daily_reconciliation_counts(_comparison(spark, folder))
+
+
+def mismatch_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreconciled keys per branch and direction."""
+    from ledgerlink.plans import analysis
+
+    return analysis.mismatch_by_branch(_comparison(spark, folder))
+
+
+def unmatched_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Age in days at period end of each downstream-only reference."""
+    from ledgerlink.plans import analysis
+
+    return analysis.unmatched_aging(_comparison(spark, folder), DEFAULT)
+
+
+def forward_reference_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched references whose forward references disagree."""
+    from ledgerlink.plans import analysis
+
+    return analysis.forward_reference_crosscheck(_comparison(spark, folder))
+
+
+def matched_amount_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched references whose downstream amount differs from the GL amount."""
+    from ledgerlink.plans import analysis
+
+    return analysis.matched_amount_differences(_comparison(spark, folder))
+
+
+def near_miss_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Downstream-only / GL-only key pairs equal up to case, white space or one adjacent swap."""
+    from ledgerlink.plans import analysis
+
+    return analysis.near_miss_references(_comparison(spark, folder))
+
+
+def period_boundary_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Mismatches whose counterpart lies within a week outside the other side's period."""
+    from ledgerlink.plans import analysis
+
+    src, gl, ds = _extracts(spark, folder)
+    return analysis.period_boundary_breaks(src, reports.compare(gl, ds), DEFAULT)
+
+
+def duplicate_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    """References on more than one row of a side's extract."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.duplicate_reference_report(gl, ds)
+
+
+def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract rows that carry no reference."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.null_key_rows(gl, ds)
+
+
+def retried_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """References requested by more than one event."""
+    from ledgerlink.plans import analysis
+
+    return analysis.retried_requests(_extracts(spark, folder)[2])
+
+
+def daily_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily debit and credit totals of both extracts side by side."""
+    from ledgerlink.plans import analysis
+
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.daily_amount_totals(gl, ds)
+
+
+def request_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored request whose JSON payload cannot be read."""
+    from ledgerlink.plans import analysis
+
+    return analysis.request_json_quarantine(_sources(spark, folder))
+
+
+def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings whose event id matches no request in either history."""
+    from ledgerlink.plans import analysis
+
+    return analysis.orphan_postings(_sources(spark, folder))
+
+
+def orphan_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines without a header."""
+    from ledgerlink.plans import analysis
+
+    return analysis.orphan_journal_lines(_sources(spark, folder))
+
+
+def unbalanced_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals whose debits and credits differ."""
+    from ledgerlink.plans import analysis
+
+    return analysis.unbalanced_journals(_sources(spark, folder))
+
+
+def cross_history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Events stored in both request history tables."""
+    from ledgerlink.plans import analysis
+
+    return analysis.cross_history_duplicates(_sources(spark, folder))
+
+
+def posting_direction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting counts and amounts per direction code other than exactly D or C."""
+    from ledgerlink.plans import analysis
+
+    return analysis.posting_direction_anomalies(_sources(spark, folder))
+
+
+DATA_MONTHS = ("2024-06-01", "2024-11-01")
+
+
+def _months():
+    import datetime as dt
+
+    from ledgerlink.plans import analysis
+
+    first, last = (dt.date.fromisoformat(d) for d in DATA_MONTHS)
+    return analysis.month_starts(first, last)
+
+
+def monthly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys per status for each month June-November 2024, each month on its own period."""
+    from ledgerlink.plans import analysis
+
+    return analysis.monthly_reconciliation(_sources(spark, folder), DEFAULT, _months())
+
+
+def empty_extract_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month June-November 2024: downstream rows and whether the batch compares."""
+    from ledgerlink.plans import analysis
+
+    return analysis.empty_extract_guard(_sources(spark, folder), DEFAULT, _months())
+
+
+def reconcile_all_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored product code: downstream keys of the period and how many match the GL."""
+    from ledgerlink.plans import analysis
+
+    return analysis.reconcile_all_products(_sources(spark, folder), DEFAULT)

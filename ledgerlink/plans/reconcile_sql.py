@@ -96,13 +96,15 @@ dsk AS (
 gl_surv AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY JOURNALDATE ASC NULLS LAST, JOURNAL_NO ASC NULLS LAST,
-             fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST) AS rn
+             fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST,
+             AMOUNT_DEBIT ASC NULLS FIRST, AMOUNT_CREDIT ASC NULLS FIRST) AS rn
     FROM glk) WHERE rn = 1
 ),
 ds_surv AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY request_datetime DESC NULLS LAST,
-             fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST) AS rn
+             fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST,
+             amount ASC NULLS FIRST, event_id ASC NULLS FIRST) AS rn
     FROM dsk) WHERE rn = 1
 ),
 d2g AS (
@@ -115,7 +117,7 @@ d2g AS (
          d.descr AS Deskripsi,
          CASE WHEN EXISTS (SELECT 1 FROM glk g WHERE g.key IS NOT DISTINCT FROM d.key) THEN 'Cocok'
               ELSE 'Tidak Cocok, Ada di Downstream namun tidak ada di GL' END AS Status_Compare,
-         d.request_datetime AS at
+         d.request_datetime AS sort_at
   FROM ds_surv d
 ),
 g2d AS (
@@ -127,7 +129,7 @@ g2d AS (
               ELSE lpad(g.branch, 3, '0') END AS Branch_Code,
          g.descr AS Deskripsi,
          'Tidak Cocok, Ada di GL namun tidak ada di Downstream' AS Status_Compare,
-         g.JOURNALDATE AS at
+         g.JOURNALDATE AS sort_at
   FROM gl_surv g
   WHERE NOT EXISTS (SELECT 1 FROM dsk d WHERE d.key IS NOT DISTINCT FROM g.key)
 ),
@@ -222,8 +224,8 @@ UNION ALL
 SELECT 'downstream', event_id, request_datetime FROM ds WHERE """ + _nt("nomor_referensi") + " IS NULL"
 
 DAILY_RECONCILIATION_COUNTS_SQL = BASE + """
-SELECT CAST(at AS DATE) AS day, Status_Compare, count(*) AS keys
-FROM (SELECT at, Status_Compare FROM d2g UNION ALL SELECT at, Status_Compare FROM g2d)
+SELECT CAST(sort_at AS DATE) AS day, Status_Compare, count(*) AS keys
+FROM (SELECT sort_at, Status_Compare FROM d2g UNION ALL SELECT sort_at, Status_Compare FROM g2d)
 GROUP BY 1, 2"""
 
 MISMATCH_BY_BRANCH_SQL = BASE + """
@@ -233,8 +235,8 @@ FROM (SELECT Branch_Code, 'd' AS side FROM d2g WHERE Status_Compare <> 'Cocok'
 GROUP BY Branch_Code"""
 
 UNMATCHED_AGING_SQL = BASE + """
-SELECT Nomor_Referensi AS key, at AS request_datetime,
-       CAST(date_diff('day', CAST(at AS DATE), DATE '2024-09-01') AS INTEGER) AS age_days
+SELECT Nomor_Referensi AS key, sort_at AS request_datetime,
+       CAST(date_diff('day', CAST(sort_at AS DATE), DATE '2024-09-01') AS INTEGER) AS age_days
 FROM d2g WHERE Status_Compare <> 'Cocok'"""
 
 DAILY_AMOUNT_TOTALS_SQL = BASE + """

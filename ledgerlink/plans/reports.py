@@ -85,7 +85,7 @@ def _present(df: DataFrame, name: str) -> bool:
     return find_column(df, name) is not None
 
 
-def gl_side(gl: DataFrame, text_nulls: bool = True) -> DataFrame:
+def gl_side(gl: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, g)`` rows of the GL extract; ``g`` is the survivor struct of each row."""
     date = _typed(gl, "JOURNALDATE", "timestamp_ntz")
     number = _typed(gl, "JOURNAL_NO", "bigint")
@@ -108,10 +108,10 @@ def gl_side(gl: DataFrame, text_nulls: bool = True) -> DataFrame:
         "credit": _typed(gl, "AMOUNT_CREDIT", "decimal(18,2)") if _present(gl, "AMOUNT_CREDIT") else F.lit(None).cast("decimal(18,2)"),
     }
     key = comparison_key(F.col(f"`{find_column(gl, GL_KEY)}`").cast("string"))
-    return gl.select(key.alias("key"), survivor_struct(order, payload).alias("g"))
+    return gl.select(*by, key.alias("key"), survivor_struct(order, payload).alias("g"))
 
 
-def downstream_side(ds: DataFrame, text_nulls: bool = True) -> DataFrame:
+def downstream_side(ds: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, d)`` rows of the downstream extract; ``d`` is the survivor struct of each row."""
     at = _typed(ds, "REQUEST_DATETIME", "timestamp_ntz")
     fwd = _text(ds, "NOMOR_REFERENSI_FWD", ABSENT_FWD_DEFAULT, text_nulls)
@@ -130,7 +130,7 @@ def downstream_side(ds: DataFrame, text_nulls: bool = True) -> DataFrame:
         "event_id": _text(ds, "EVENT_ID", None, text_nulls),
     }
     key = comparison_key(F.col(f"`{find_column(ds, DOWNSTREAM_KEY)}`").cast("string"))
-    return ds.select(key.alias("key"), survivor_struct(order, payload).alias("d"))
+    return ds.select(*by, key.alias("key"), survivor_struct(order, payload).alias("d"))
 
 
 @dataclass
@@ -142,11 +142,13 @@ class Comparison:
     """
 
     keys: DataFrame
+    by: tuple[str, ...] = ()
 
     def downstream_rows(self) -> DataFrame:
         """Unnumbered downstream -> GL report rows plus the sort column ``_at``."""
         k = self.keys.where(F.col("d").isNotNull())
         return k.select(
+            *self.by,
             F.col("key").alias("Nomor_Referensi"),
             F.col("d.fwd").alias("Nomor_Referensi_FWD"),
             pad_branch_code(F.col("d.branch")).alias("Branch_Code"),
@@ -160,6 +162,7 @@ class Comparison:
         """Unnumbered GL -> downstream report rows plus the sort columns ``_at``, ``_number``."""
         k = self.keys.where(F.col("g").isNotNull() & F.col("d").isNull())
         return k.select(
+            *self.by,
             F.col("key").alias("Nomor_Referensi"),
             F.col("g.fwd").alias("Nomor_Referensi_FWD"),
             pad_branch_code(F.col("g.branch")).alias("Branch_Code"),
@@ -196,10 +199,14 @@ class Comparison:
         return numbered.select("No", "Nomor_Referensi", "Status_Compare")
 
 
-def compare(gl: DataFrame, downstream: DataFrame, text_nulls: bool = True) -> Comparison:
-    """Compare two extracts (typed or staged text); raises MissingKeyColumn first."""
+def compare(gl: DataFrame, downstream: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> Comparison:
+    """Compare two extracts (typed or staged text); raises MissingKeyColumn first.
+
+    ``by`` names scope columns present on both sides (a month, a product); keys
+    are then compared within each scope value, all in one shuffle.
+    """
     require_key_columns(gl, downstream)
-    return Comparison(key_table(gl_side(gl, text_nulls), downstream_side(downstream, text_nulls)))
+    return Comparison(key_table(gl_side(gl, text_nulls, by), downstream_side(downstream, text_nulls, by), by), by)
 
 
 def mismatch_html(summary: DataFrame) -> DataFrame:
