@@ -417,3 +417,127 @@ def reconcile_all_products(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlink.plans import analysis
 
     return analysis.reconcile_all_products(_sources(spark, folder), DEFAULT)
+
+
+# ---- staging, reports on disk and whole batches -------------------------------------
+
+def _fresh_root(spark: SparkSession, job: str) -> str:
+    import uuid
+
+    from ledgerlink.session import work_path
+
+    return work_path(spark, job, uuid.uuid4().hex)
+
+
+def staged_extract_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The downstream extract staged as ';' CSV with BOM and read back as strings."""
+    from ledgerlink.plans.batch import BatchPaths
+    from ledgerlink.sources import staging
+
+    paths = BatchPaths(_fresh_root(spark, "staging"), DEFAULT.batch_id)
+    staging.stage_extract(spark, extract.downstream_extract(_sources(spark, folder), DEFAULT), paths.staged_downstream)
+    return staging.read_staged(spark, paths.staged_downstream)
+
+
+def require_key_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Both staged extracts checked for their key column from the header alone."""
+    from ledgerlink.plans.batch import BatchPaths
+    from ledgerlink.plans.staged_checks import key_column_check
+    from ledgerlink.sources import staging
+
+    src = _sources(spark, folder)
+    paths = BatchPaths(_fresh_root(spark, "staging"), DEFAULT.batch_id)
+    staging.stage_extract(spark, extract.gl_extract(src, DEFAULT), paths.staged_gl)
+    staging.stage_extract(spark, extract.downstream_extract(src, DEFAULT), paths.staged_downstream)
+    return key_column_check(spark, paths.staged_gl, paths.staged_downstream)
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports written as ',' CSV files and read back as strings."""
+    from ledgerlink.plans.batch import BatchPaths
+    from ledgerlink.sources import staging
+
+    cmp = _comparison(spark, folder)
+    paths = BatchPaths(_fresh_root(spark, "reports"), DEFAULT.batch_id)
+    staging.write_report(spark, cmp.downstream_to_gl(), paths.downstream_to_gl)
+    staging.write_report(spark, cmp.gl_to_downstream(), paths.gl_to_downstream)
+    d2g = staging.read_report(spark, paths.downstream_to_gl).select(F.lit("downstream_to_gl").alias("report"), "*")
+    g2d = staging.read_report(spark, paths.gl_to_downstream).select(F.lit("gl_to_downstream").alias("report"), "*")
+    return d2g.unionByName(g2d)
+
+
+def reconcile_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole batch: stage both extracts, compare, write reports, summary and digest; counts row."""
+    from ledgerlink.plans import batch
+
+    return batch.reconcile_batch(spark, _sources(spark, folder), DEFAULT, _fresh_root(spark, "batches"))
+
+
+# ---- statistics, sampling, graphs and lasting tables ------------------------------------
+
+def _stripped_reference_keys(src):
+    from ledgerlink.functions.text import strip_whitespace
+
+    gl = src.journal.select(F.lit("gl").alias("side"), strip_whitespace("reference_no").alias("key"))
+    h = joins.union_event_histories(src.event_history_external, src.event_history_externals)
+    h = h.withColumn("_req", parse_fields("request_data", ("nomor_referensi",))).where(F.col("_req.valid"))
+    ds = h.select(F.lit("downstream").alias("side"), strip_whitespace(F.col("_req.nomor_referensi")).alias("key"))
+    return gl.unionByName(ds).where(F.col("key").isNotNull())
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct stripped references per side over the whole tables."""
+    from ledgerlink.operators.stats import approx_distinct
+
+    keys = _stripped_reference_keys(_sources(spark, folder))
+    return keys.groupBy("side").agg(approx_distinct(keys, F.col("key"), 0.01).cast("double").alias("distinct_estimate"))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile posting amount per product."""
+    from ledgerlink.operators.stats import approx_quantiles
+
+    src = _sources(spark, folder)
+    p = joins.account_posting_join(src.gl_posting, src.account_created).where(F.col("amount").isNotNull())
+    q3 = p.groupBy("product_id").agg(approx_quantiles("amount").alias("_q"))
+    return q3.select("product_id", *[F.col("_q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def approx_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 accounts with the most postings."""
+    from ledgerlink.operators.stats import top_counts
+
+    top = top_counts(_sources(spark, folder).gl_posting, "account_id", 20, "postings")
+    return top.select("account_id", F.col("postings").cast("double").alias("postings_estimate"))
+
+
+def sampled_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample (seed 42) of settlement-account journal lines."""
+    from ledgerlink.operators.stats import bernoulli_sample
+
+    lines = filters.account_filter(_sources(spark, folder).journalitem, DEFAULT.account)
+    return bernoulli_sample(lines, 0.01, 42)
+
+
+def forward_reference_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """References linked through forward references, grouped into chains named by their smallest key."""
+    from ledgerlink.functions.text import strip_whitespace
+    from ledgerlink.operators.components import connected_components
+
+    src = _sources(spark, folder)
+    gl = src.journal.select(strip_whitespace("reference_no").alias("src"), strip_whitespace("reference_no_fwd").alias("dst"))
+    h = joins.union_event_histories(src.event_history_external, src.event_history_externals)
+    h = h.withColumn("_req", parse_fields("request_data")).where(F.col("_req.valid"))
+    ds = h.select(strip_whitespace(F.col("_req.nomor_referensi")).alias("src"),
+                  strip_whitespace(F.col("_req.nomor_referensi_fwd")).alias("dst"))
+    edges = gl.unionByName(ds).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != "") & (F.col("dst") != ""))
+    cc = connected_components(edges.distinct())
+    return cc.select(F.col("node").alias("key"), F.col("label").alias("root"), F.col("size").cast("long").alias("size"))
+
+
+def open_breaks_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaks of June-November 2024 merged month by month into a lasting table."""
+    from ledgerlink.plans.breaks import upsert_months
+
+    return upsert_months(spark, _sources(spark, folder), DEFAULT, _months(), _fresh_root(spark, "open_breaks"))
