@@ -541,3 +541,46 @@ def open_breaks_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlink.plans.breaks import upsert_months
 
     return upsert_months(spark, _sources(spark, folder), DEFAULT, _months(), _fresh_root(spark, "open_breaks"))
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+def _history_streams(folder: str):
+    from ledgerlink.streaming.jobs import HistoryStreams
+
+    base = folder.rstrip("/")
+    return HistoryStreams(f"{base}/event_history_external.parquet*", f"{base}/event_history_externals.parquet*")
+
+
+def streaming_downstream_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The downstream extract built continuously from the two history streams."""
+    from ledgerlink.streaming.jobs import run_downstream_extract
+
+    src, root = _sources(spark, folder), _fresh_root(spark, "streaming_extract")
+    return run_downstream_extract(spark, _history_streams(folder), src.gl_posting, src.account_created, DEFAULT,
+                                  f"{root}/extract", f"{root}/quarantine", f"{root}/_checkpoint")
+
+
+def streaming_reconciliation_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed downstream reference's status against the fixed GL extract."""
+    from ledgerlink.streaming.jobs import run_reconciliation_status
+
+    src, root = _sources(spark, folder), _fresh_root(spark, "streaming_status")
+    return run_reconciliation_status(spark, _history_streams(folder), src.gl_posting, src.account_created,
+                                     extract.gl_extract(src, DEFAULT), DEFAULT, f"{root}/status", f"{root}/_checkpoint")
+
+
+def streaming_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per day counted as the history streams arrive."""
+    from ledgerlink.streaming.jobs import run_daily_request_counts
+
+    root = _fresh_root(spark, "streaming_daily")
+    return run_daily_request_counts(spark, _history_streams(folder), f"{root}/counts", f"{root}/_checkpoint")
+
+
+def streaming_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable request payloads appended to their own table as the streams arrive."""
+    from ledgerlink.streaming.jobs import run_json_quarantine
+
+    root = _fresh_root(spark, "streaming_quarantine")
+    return run_json_quarantine(spark, _history_streams(folder), f"{root}/quarantine", f"{root}/_checkpoint")
