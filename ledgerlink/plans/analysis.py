@@ -400,3 +400,32 @@ def reconcile_all_products(src: Sources, params: ReconParams) -> DataFrame:
         F.coalesce("downstream_keys", F.lit(0)).cast("long").alias("downstream_keys"),
         F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
     )
+
+
+def late_postings(src: Sources, cmp: Comparison, params: ReconParams) -> DataFrame:
+    """Settlement lines whose value date is in the period but which were posted after it.
+
+    Such a line is missing from the period's GL extract, so its reference shows
+    up downstream-only; ``explains_break`` marks the ones that do.
+    """
+    lines = extract.journal_projection(extract.journal_lines(src.journal, src.journalitem.where(
+        F.col("fl_account") == F.lit(params.account))))
+    start = F.lit(params.start).cast("timestamp_ntz")
+    end = F.lit(params.end).cast("timestamp_ntz")
+    late = lines.where((F.col("TRANSACTION_DATE") >= start) & (F.col("TRANSACTION_DATE") < end) & (F.col("JOURNALDATE") >= end))
+    late = late.select(
+        "JOURNAL_NO", comparison_key("REFERENCE_NO").alias("key"), "TRANSACTION_DATE", "JOURNALDATE",
+        F.datediff(F.to_date("JOURNALDATE"), F.to_date("TRANSACTION_DATE")).alias("days_late"),
+    )
+    ds_only = cmp.keys.where(F.col("d").isNotNull() & F.col("g").isNull()).select(
+        F.col("key").alias("_k"), F.lit(True).alias("_hit"))
+    joined = late.join(ds_only, late["key"].eqNullSafe(ds_only["_k"]), "left")
+    return joined.select("JOURNAL_NO", "key", "TRANSACTION_DATE", "JOURNALDATE", "days_late",
+                         F.coalesce("_hit", F.lit(False)).alias("explains_break"))
+
+
+def double_posted_lines(src: Sources) -> DataFrame:
+    """Journal lines stored more than once with every column equal, and how many copies."""
+    cols = ["fl_journal", "fl_account", "amount_debit", "amount_credit", "description"]
+    counted = src.journalitem.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)

@@ -584,3 +584,20 @@ def streaming_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
     root = _fresh_root(spark, "streaming_quarantine")
     return run_json_quarantine(spark, _history_streams(folder), f"{root}/quarantine", f"{root}/_checkpoint")
+
+
+# ---- further checks -----------------------------------------------------------------------
+
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Settlement lines valued in the period but posted after it, and whether they explain a break."""
+    from ledgerlink.plans import analysis
+
+    src, gl, ds = _extracts(spark, folder)
+    return analysis.late_postings(src, reports.compare(gl, ds), DEFAULT)
+
+
+def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines stored more than once, with their number of copies."""
+    from ledgerlink.plans import analysis
+
+    return analysis.double_posted_lines(_sources(spark, folder))

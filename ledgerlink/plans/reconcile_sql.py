@@ -273,3 +273,17 @@ SELECT d.key, d.amount AS downstream_amount,
        CAST(d.amount - (coalesce(g.AMOUNT_DEBIT, 0) + coalesce(g.AMOUNT_CREDIT, 0)) AS DECIMAL(20,2)) AS difference
 FROM ds_surv d JOIN gl_surv g ON g.key IS NOT DISTINCT FROM d.key
 WHERE d.amount IS NULL OR d.amount <> coalesce(g.AMOUNT_DEBIT, 0) + coalesce(g.AMOUNT_CREDIT, 0)"""
+
+LATE_POSTINGS_SQL = BASE + """
+SELECT j.journal_no AS JOURNAL_NO, """ + _key("j.reference_no") + """ AS key, j.transaction_date AS TRANSACTION_DATE,
+       j.journal_date AS JOURNALDATE, CAST(date_diff('day', CAST(j.transaction_date AS DATE), CAST(j.journal_date AS DATE)) AS INTEGER) AS days_late,
+       EXISTS (SELECT 1 FROM dsk d WHERE d.key IS NOT DISTINCT FROM """ + _key("j.reference_no") + """)
+         AND NOT EXISTS (SELECT 1 FROM glk g WHERE g.key IS NOT DISTINCT FROM """ + _key("j.reference_no") + """) AS explains_break
+FROM journal j JOIN journalitem i ON j.journal_no = i.fl_journal
+WHERE i.fl_account = '2110399'
+  AND j.transaction_date >= TIMESTAMP '2024-08-01 00:00:00' AND j.transaction_date < TIMESTAMP '2024-09-01 00:00:00'
+  AND j.journal_date >= TIMESTAMP '2024-09-01 00:00:00'"""
+
+DOUBLE_POSTED_LINES_SQL = """
+SELECT fl_journal, fl_account, amount_debit, amount_credit, description, count(*) AS copies
+FROM journalitem GROUP BY ALL HAVING count(*) > 1"""

@@ -35,6 +35,8 @@ CASES = {
     "retried_requests": (q.retried_requests, sql.RETRIED_REQUESTS_SQL),
     "forward_reference_crosscheck": (q.forward_reference_crosscheck, sql.FORWARD_REFERENCE_CROSSCHECK_SQL),
     "matched_amount_differences": (q.matched_amount_differences, sql.MATCHED_AMOUNT_DIFFERENCES_SQL),
+    "late_postings": (q.late_postings, sql.LATE_POSTINGS_SQL),
+    "double_posted_lines": (q.double_posted_lines, sql.DOUBLE_POSTED_LINES_SQL),
 }
 
 
