@@ -30,32 +30,39 @@ def sort_spec(column, descending: bool = False) -> Column:
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "No", partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "No", partitions: int | None = None,
+                group: str | None = None) -> DataFrame:
     """``df`` with a bigint column ``name`` numbering its rows 1..N in ``order``.
 
-    ``order`` must be a total order over the rows for the numbering to be
-    unique; rows that tie get consecutive numbers in an unspecified order.
+    With ``group``, numbering restarts at 1 for each value of that column, so
+    several outputs can be numbered in one shuffle.  ``order`` must be a total
+    order over the rows (within a group) for the numbering to be unique; rows
+    that tie get consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    full = ([sort_spec(group)] if group else []) + list(order)
+    ranged = df.repartitionByRange(partitions, *full) if partitions else df.repartitionByRange(*full)
     staged = (
-        ranged.sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*full)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     with_pos = staged.withColumn("_part", F.shiftright("_row_id", _RECORD_BITS)).withColumn(
         "_pos", F.col("_row_id").bitwiseAND((1 << _RECORD_BITS) - 1)
     )
-    counts = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = ["_part"] + ([group] if group else [])
+    counts = with_pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    if group:
+        before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
+        "_first",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
     )
-    numbered = with_pos.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_pos") + 1).cast("long")
-    )
-    return numbered.drop("_row_id", "_part", "_pos", "_offset")
+    # One row per partition (and group): its size is bounded by the partition count.
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
+    joined = with_pos.join(F.broadcast(offsets), cond)
+    numbered = joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
+    return numbered.drop("_row_id", "_part", "_pos", "_first", "_offset", *[f"_o{i}" for i in range(len(keys))])

@@ -199,6 +199,36 @@ class Comparison:
         return numbered.select("No", "Nomor_Referensi", "Status_Compare")
 
 
+    def numbered_outputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Both reports and the summary, numbered together in one range shuffle.
+
+        The three outputs are rows of one checkpoint, so they describe the same
+        snapshot; numbering restarts for each output.
+        """
+        def shape(rows: DataFrame, grp: int, side: int, t: Column, n: Column) -> DataFrame:
+            return rows.select(
+                F.lit(grp).alias("_grp"), F.lit(side).alias("_s"), t.alias("_t"), n.cast("bigint").alias("_n"),
+                "Nomor_Referensi", "Nomor_Referensi_FWD", "Branch_Code", "Deskripsi", "Status_Compare",
+            )
+
+        ds = self.downstream_rows()
+        gl = self.gl_rows()
+        ds_desc = -epoch_micros(F.col("_at"))
+        gl_asc = epoch_micros(F.col("_at"))
+        stacked = (
+            shape(ds, 0, 0, ds_desc, F.lit(None))
+            .unionByName(shape(gl, 1, 0, gl_asc, F.col("_number")))
+            .unionByName(shape(ds.where(F.col("Status_Compare") == Status.DOWNSTREAM_ONLY), 2, 0, ds_desc, F.lit(None)))
+            .unionByName(shape(gl, 2, 1, gl_asc, F.col("_number")))
+        )
+        order = [sort_spec("_s"), sort_spec("_t"), sort_spec("_n"), sort_spec("Nomor_Referensi")]
+        numbered = number_rows(stacked, order, group="_grp")
+        d2g = numbered.where(F.col("_grp") == 0).select(*REPORT_COLUMNS)
+        g2d = numbered.where(F.col("_grp") == 1).select(*REPORT_COLUMNS)
+        summary = numbered.where(F.col("_grp") == 2).select("No", "Nomor_Referensi", "Status_Compare")
+        return d2g, g2d, summary
+
+
 def compare(gl: DataFrame, downstream: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> Comparison:
     """Compare two extracts (typed or staged text); raises MissingKeyColumn first.
 

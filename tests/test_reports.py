@@ -102,3 +102,10 @@ def test_numbering_is_gap_free_across_partitions(spark):
     by_no = sorted(got, key=lambda r: r["No"])
     times = [next(m for m in many if m[2] == r["Nomor_Referensi"])[0] for r in by_no]
     assert times == sorted(times, reverse=True)
+
+
+def test_outputs_numbered_together_equal_separate_numbering(golden):
+    d2g, g2d, summary = golden.numbered_outputs()
+    assert rows(d2g) == rows(golden.downstream_to_gl())
+    assert rows(g2d) == rows(golden.gl_to_downstream())
+    assert rows(summary) == rows(golden.mismatch_summary())
