@@ -12,13 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+import uuid
+
 from ledgerlink.config import ReconParams
+from ledgerlink.functions.amounts import credit_amount, debit_amount, parse_locale_amount
 from ledgerlink.functions.dates import format_report_date
 from ledgerlink.functions.json import parse_fields
-from ledgerlink.functions.text import comparison_key, normalize_key, null_tokens, pad_branch_code
+from ledgerlink.functions.text import comparison_key, normalize_key, null_tokens, pad_branch_code, strip_whitespace
 from ledgerlink.operators import filters, joins
-from ledgerlink.plans import extract, reports
+from ledgerlink.operators.components import connected_components
+from ledgerlink.operators.stats import approx_distinct, approx_quantiles, bernoulli_sample, top_counts
+from ledgerlink.plans import analysis, batch, extract, reports
+from ledgerlink.plans.batch import BatchPaths
+from ledgerlink.plans.breaks import upsert_months
+from ledgerlink.plans.staged_checks import key_column_check
+from ledgerlink.session import work_path
+from ledgerlink.sources import staging
 from ledgerlink.sources.tables import load_sources
+from ledgerlink.streaming.jobs import (
+    HistoryStreams,
+    run_daily_request_counts,
+    run_downstream_extract,
+    run_json_quarantine,
+    run_reconciliation_status,
+)
 
 DEFAULT = ReconParams()
 
@@ -133,8 +151,6 @@ def posting_event_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def debit_credit_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting's amount in a debit or credit column by its exact direction code."""
-    from ledgerlink.functions.amounts import credit_amount, debit_amount
-
     p = _sources(spark, folder).gl_posting
     return p.select(
         "event_id", "account_id", "amount", "jenis_mutasi",
@@ -165,8 +181,6 @@ def pad_branch_code_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_locale_amount_query(spark: SparkSession, folder: str) -> DataFrame:
     """The 'nominal' text of every request and its value as decimal(38,2)."""
-    from ledgerlink.functions.amounts import parse_locale_amount
-
     h = _history(spark, folder).withColumn("_n", parse_fields("request_data", ("nominal",)))
     return h.select(
         "history", "event_id", F.col("_n.nominal").alias("nominal_text"),
@@ -206,183 +220,133 @@ def _extracts(spark: SparkSession, folder: str, params: ReconParams = DEFAULT):
 
 def keep_first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """One survivor row per normalised downstream reference: the newest request."""
-    from ledgerlink.plans import analysis
-
     return analysis.keep_first_per_key(_extracts(spark, folder)[2])
 
 
 def sequence_number(spark: SparkSession, folder: str) -> DataFrame:
     """Survivor references numbered 1..N in report order."""
-    from ledgerlink.plans import analysis
-
     return analysis.sequence_number(analysis.keep_first_per_key(_extracts(spark, folder)[2]))
 
 
 def newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """Downstream extract rows with their position, newest request first."""
-    from ledgerlink.plans import analysis
-
     return analysis.newest_first(_extracts(spark, folder)[2])
 
 
 def match_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct key of either side, labelled matched, downstream-only or GL-only."""
-    from ledgerlink.plans import analysis
-
     return analysis.match_status_table(_comparison(spark, folder))
 
 
 def key_difference(spark: SparkSession, folder: str) -> DataFrame:
     """GL keys with no downstream counterpart."""
-    from ledgerlink.plans import analysis
-
     return analysis.key_difference(_comparison(spark, folder))
 
 
 def existence_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each downstream row flagged by whether its key exists in the GL extract."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.existence_join(ds, gl)
 
 
 def gl_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """GL extract rows whose key does not occur downstream."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.gl_anti_join(gl, ds)
 
 
 def reconciliation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row, null-key and distinct-key counts of both extracts in one row."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.reconciliation_counts(gl, ds, DEFAULT)
 
 
 def daily_reconciliation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows per day and status."""
-    from ledgerlink.plans import analysis
-
     return analysis.daily_reconciliation_counts(_comparison(spark, folder))
 
 
 def mismatch_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Unreconciled keys per branch and direction."""
-    from ledgerlink.plans import analysis
-
     return analysis.mismatch_by_branch(_comparison(spark, folder))
 
 
 def unmatched_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Age in days at period end of each downstream-only reference."""
-    from ledgerlink.plans import analysis
-
     return analysis.unmatched_aging(_comparison(spark, folder), DEFAULT)
 
 
 def forward_reference_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     """Matched references whose forward references disagree."""
-    from ledgerlink.plans import analysis
-
     return analysis.forward_reference_crosscheck(_comparison(spark, folder))
 
 
 def matched_amount_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Matched references whose downstream amount differs from the GL amount."""
-    from ledgerlink.plans import analysis
-
     return analysis.matched_amount_differences(_comparison(spark, folder))
 
 
 def near_miss_references(spark: SparkSession, folder: str) -> DataFrame:
     """Downstream-only / GL-only key pairs equal up to case, white space or one adjacent swap."""
-    from ledgerlink.plans import analysis
-
     return analysis.near_miss_references(_comparison(spark, folder))
 
 
 def period_boundary_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Mismatches whose counterpart lies within a week outside the other side's period."""
-    from ledgerlink.plans import analysis
-
     src, gl, ds = _extracts(spark, folder)
     return analysis.period_boundary_breaks(src, reports.compare(gl, ds), DEFAULT)
 
 
 def duplicate_reference_report(spark: SparkSession, folder: str) -> DataFrame:
     """References on more than one row of a side's extract."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.duplicate_reference_report(gl, ds)
 
 
 def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Extract rows that carry no reference."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.null_key_rows(gl, ds)
 
 
 def retried_requests(spark: SparkSession, folder: str) -> DataFrame:
     """References requested by more than one event."""
-    from ledgerlink.plans import analysis
-
     return analysis.retried_requests(_extracts(spark, folder)[2])
 
 
 def daily_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily debit and credit totals of both extracts side by side."""
-    from ledgerlink.plans import analysis
-
     _, gl, ds = _extracts(spark, folder)
     return analysis.daily_amount_totals(gl, ds)
 
 
 def request_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored request whose JSON payload cannot be read."""
-    from ledgerlink.plans import analysis
-
     return analysis.request_json_quarantine(_sources(spark, folder))
 
 
 def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Postings whose event id matches no request in either history."""
-    from ledgerlink.plans import analysis
-
     return analysis.orphan_postings(_sources(spark, folder))
 
 
 def orphan_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Journal lines without a header."""
-    from ledgerlink.plans import analysis
-
     return analysis.orphan_journal_lines(_sources(spark, folder))
 
 
 def unbalanced_journals(spark: SparkSession, folder: str) -> DataFrame:
     """Journals whose debits and credits differ."""
-    from ledgerlink.plans import analysis
-
     return analysis.unbalanced_journals(_sources(spark, folder))
 
 
 def cross_history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Events stored in both request history tables."""
-    from ledgerlink.plans import analysis
-
     return analysis.cross_history_duplicates(_sources(spark, folder))
 
 
 def posting_direction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Posting counts and amounts per direction code other than exactly D or C."""
-    from ledgerlink.plans import analysis
-
     return analysis.posting_direction_anomalies(_sources(spark, folder))
 
 
@@ -390,50 +354,33 @@ DATA_MONTHS = ("2024-06-01", "2024-11-01")
 
 
 def _months():
-    import datetime as dt
-
-    from ledgerlink.plans import analysis
-
     first, last = (dt.date.fromisoformat(d) for d in DATA_MONTHS)
     return analysis.month_starts(first, last)
 
 
 def monthly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Keys per status for each month June-November 2024, each month on its own period."""
-    from ledgerlink.plans import analysis
-
     return analysis.monthly_reconciliation(_sources(spark, folder), DEFAULT, _months())
 
 
 def empty_extract_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Per month June-November 2024: downstream rows and whether the batch compares."""
-    from ledgerlink.plans import analysis
-
     return analysis.empty_extract_guard(_sources(spark, folder), DEFAULT, _months())
 
 
 def reconcile_all_products(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored product code: downstream keys of the period and how many match the GL."""
-    from ledgerlink.plans import analysis
-
     return analysis.reconcile_all_products(_sources(spark, folder), DEFAULT)
 
 
 # ---- staging, reports on disk and whole batches -------------------------------------
 
 def _fresh_root(spark: SparkSession, job: str) -> str:
-    import uuid
-
-    from ledgerlink.session import work_path
-
     return work_path(spark, job, uuid.uuid4().hex)
 
 
 def staged_extract_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The downstream extract staged as ';' CSV with BOM and read back as strings."""
-    from ledgerlink.plans.batch import BatchPaths
-    from ledgerlink.sources import staging
-
     paths = BatchPaths(_fresh_root(spark, "staging"), DEFAULT.batch_id)
     staging.stage_extract(spark, extract.downstream_extract(_sources(spark, folder), DEFAULT), paths.staged_downstream)
     return staging.read_staged(spark, paths.staged_downstream)
@@ -441,10 +388,6 @@ def staged_extract_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_key_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Both staged extracts checked for their key column from the header alone."""
-    from ledgerlink.plans.batch import BatchPaths
-    from ledgerlink.plans.staged_checks import key_column_check
-    from ledgerlink.sources import staging
-
     src = _sources(spark, folder)
     paths = BatchPaths(_fresh_root(spark, "staging"), DEFAULT.batch_id)
     staging.stage_extract(spark, extract.gl_extract(src, DEFAULT), paths.staged_gl)
@@ -454,9 +397,6 @@ def require_key_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Both reports written as ',' CSV files and read back as strings."""
-    from ledgerlink.plans.batch import BatchPaths
-    from ledgerlink.sources import staging
-
     cmp = _comparison(spark, folder)
     paths = BatchPaths(_fresh_root(spark, "reports"), DEFAULT.batch_id)
     staging.write_report(spark, cmp.downstream_to_gl(), paths.downstream_to_gl)
@@ -468,16 +408,12 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_batch(spark: SparkSession, folder: str) -> DataFrame:
     """A whole batch: stage both extracts, compare, write reports, summary and digest; counts row."""
-    from ledgerlink.plans import batch
-
     return batch.reconcile_batch(spark, _sources(spark, folder), DEFAULT, _fresh_root(spark, "batches"))
 
 
 # ---- statistics, sampling, graphs and lasting tables ------------------------------------
 
 def _stripped_reference_keys(src):
-    from ledgerlink.functions.text import strip_whitespace
-
     gl = src.journal.select(F.lit("gl").alias("side"), strip_whitespace("reference_no").alias("key"))
     h = joins.union_event_histories(src.event_history_external, src.event_history_externals)
     h = h.withColumn("_req", parse_fields("request_data", ("nomor_referensi",))).where(F.col("_req.valid"))
@@ -487,16 +423,12 @@ def _stripped_reference_keys(src):
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct stripped references per side over the whole tables."""
-    from ledgerlink.operators.stats import approx_distinct
-
     keys = _stripped_reference_keys(_sources(spark, folder))
     return keys.groupBy("side").agg(approx_distinct(keys, F.col("key"), 0.01).cast("double").alias("distinct_estimate"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile posting amount per product."""
-    from ledgerlink.operators.stats import approx_quantiles
-
     src = _sources(spark, folder)
     p = joins.account_posting_join(src.gl_posting, src.account_created).where(F.col("amount").isNotNull())
     q3 = p.groupBy("product_id").agg(approx_quantiles("amount").alias("_q"))
@@ -505,25 +437,18 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 accounts with the most postings."""
-    from ledgerlink.operators.stats import top_counts
-
     top = top_counts(_sources(spark, folder).gl_posting, "account_id", 20, "postings")
     return top.select("account_id", F.col("postings").cast("double").alias("postings_estimate"))
 
 
 def sampled_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample (seed 42) of settlement-account journal lines."""
-    from ledgerlink.operators.stats import bernoulli_sample
-
     lines = filters.account_filter(_sources(spark, folder).journalitem, DEFAULT.account)
     return bernoulli_sample(lines, 0.01, 42)
 
 
 def forward_reference_chains(spark: SparkSession, folder: str) -> DataFrame:
     """References linked through forward references, grouped into chains named by their smallest key."""
-    from ledgerlink.functions.text import strip_whitespace
-    from ledgerlink.operators.components import connected_components
-
     src = _sources(spark, folder)
     gl = src.journal.select(strip_whitespace("reference_no").alias("src"), strip_whitespace("reference_no_fwd").alias("dst"))
     h = joins.union_event_histories(src.event_history_external, src.event_history_externals)
@@ -538,24 +463,18 @@ def forward_reference_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_breaks_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Breaks of June-November 2024 merged month by month into a lasting table."""
-    from ledgerlink.plans.breaks import upsert_months
-
     return upsert_months(spark, _sources(spark, folder), DEFAULT, _months(), _fresh_root(spark, "open_breaks"))
 
 
 # ---- streaming ------------------------------------------------------------------------------
 
 def _history_streams(folder: str):
-    from ledgerlink.streaming.jobs import HistoryStreams
-
     base = folder.rstrip("/")
     return HistoryStreams(f"{base}/event_history_external.parquet*", f"{base}/event_history_externals.parquet*")
 
 
 def streaming_downstream_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The downstream extract built continuously from the two history streams."""
-    from ledgerlink.streaming.jobs import run_downstream_extract
-
     src, root = _sources(spark, folder), _fresh_root(spark, "streaming_extract")
     return run_downstream_extract(spark, _history_streams(folder), src.gl_posting, src.account_created, DEFAULT,
                                   f"{root}/extract", f"{root}/quarantine", f"{root}/_checkpoint")
@@ -563,8 +482,6 @@ def streaming_downstream_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_reconciliation_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed downstream reference's status against the fixed GL extract."""
-    from ledgerlink.streaming.jobs import run_reconciliation_status
-
     src, root = _sources(spark, folder), _fresh_root(spark, "streaming_status")
     return run_reconciliation_status(spark, _history_streams(folder), src.gl_posting, src.account_created,
                                      extract.gl_extract(src, DEFAULT), DEFAULT, f"{root}/status", f"{root}/_checkpoint")
@@ -572,16 +489,12 @@ def streaming_reconciliation_status(spark: SparkSession, folder: str) -> DataFra
 
 def streaming_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per day counted as the history streams arrive."""
-    from ledgerlink.streaming.jobs import run_daily_request_counts
-
     root = _fresh_root(spark, "streaming_daily")
     return run_daily_request_counts(spark, _history_streams(folder), f"{root}/counts", f"{root}/_checkpoint")
 
 
 def streaming_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable request payloads appended to their own table as the streams arrive."""
-    from ledgerlink.streaming.jobs import run_json_quarantine
-
     root = _fresh_root(spark, "streaming_quarantine")
     return run_json_quarantine(spark, _history_streams(folder), f"{root}/quarantine", f"{root}/_checkpoint")
 
@@ -590,14 +503,10 @@ def streaming_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Settlement lines valued in the period but posted after it, and whether they explain a break."""
-    from ledgerlink.plans import analysis
-
     src, gl, ds = _extracts(spark, folder)
     return analysis.late_postings(src, reports.compare(gl, ds), DEFAULT)
 
 
 def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Journal lines stored more than once, with their number of copies."""
-    from ledgerlink.plans import analysis
-
     return analysis.double_posted_lines(_sources(spark, folder))
