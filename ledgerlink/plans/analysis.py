@@ -104,12 +104,17 @@ def sequence_number(first_rows: DataFrame) -> DataFrame:
     return numbered.select("No", "key", "request_datetime")
 
 
-def newest_first(ds: DataFrame) -> DataFrame:
-    """Downstream rows with ``pos`` 1..N, request time never increasing as pos grows."""
-    order = [sort_spec("request_datetime", descending=True), sort_spec("event_id"), sort_spec("nomor_referensi")]
-    return number_rows(ds.select("request_datetime", "event_id", "nomor_referensi"), order, "pos").select(
-        "pos", "request_datetime", "event_id", "nomor_referensi"
-    )
+def newest_first(ds: DataFrame, seed: int = 17) -> DataFrame:
+    """Downstream rows with ``pos`` 1..N, request time never increasing as pos grows.
+
+    Stored copies of one row tie on every sort column; a random last term
+    spreads them over the range partitions instead of one task.  Tied rows
+    are identical in the output, so which copy gets which position is moot.
+    """
+    rows = ds.select("request_datetime", "event_id", "nomor_referensi").withColumn("_spread", F.rand(seed))
+    order = [sort_spec("request_datetime", descending=True), sort_spec("event_id"), sort_spec("nomor_referensi"),
+             sort_spec("_spread")]
+    return number_rows(rows, order, "pos").select("pos", "request_datetime", "event_id", "nomor_referensi")
 
 
 def match_status_table(cmp: Comparison) -> DataFrame:

@@ -107,3 +107,17 @@ def test_all_products_matched_never_exceeds_keys(spark, sf001):
     d2g = cmp.downstream_rows().collect()
     assert one["downstream_keys"] == len(d2g)
     assert one["matched"] == sum(1 for r in d2g if r["Status_Compare"] == Status.MATCHED)
+
+
+def test_newest_first_positions(spark, sf001):
+    from ledgerlink.plans import analysis
+
+    src = load_sources(spark, sf001)
+    ds = extract.downstream_extract(src)
+    copies = ds.unionByName(ds).unionByName(ds)  # every row stored three times
+    got = sorted(tuple(r) for r in analysis.newest_first(copies).collect())
+    assert [r[0] for r in got] == list(range(1, len(got) + 1))
+    times = [r[1] for r in got]
+    assert times == sorted(times, reverse=True)
+    assert collections.Counter(r[1:] for r in got) == collections.Counter(
+        (r[0], r[1], r[2]) for r in copies.select("request_datetime", "event_id", "nomor_referensi").collect())
