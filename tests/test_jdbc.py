@@ -44,3 +44,26 @@ def test_downstream_query_in_database_equals_extract(spark, sf0001):
     expected = extract.downstream_extract(load_sources(spark, sf0001), ReconParams())
     assert got.dtypes == expected.dtypes
     assert _bag(got) == _bag(expected)
+
+
+def test_whole_batch_over_jdbc_equals_files(spark, sf0001, scratch):
+    from ledgerlink.plans.batch import reconcile_batch
+    from ledgerlink.sources.jdbc import PARTITION_COLUMNS, load_jdbc_sources
+
+    url = _load(spark, sf0001, list(PARTITION_COLUMNS))
+    # Text loads into Derby as CLOB, which Derby cannot compare with a literal, so filters stay in Spark here.
+    sources = load_jdbc_sources(spark, url, DERBY, 3, push_down=False)
+    over_jdbc = reconcile_batch(spark, sources, ReconParams(), f"{scratch}/jdbc").first()
+    from_files = reconcile_batch(spark, load_sources(spark, sf0001), ReconParams(), f"{scratch}/files").first()
+    assert over_jdbc == from_files
+
+
+def test_command_line_batch(spark, sf0001, scratch, capsys):
+    import json
+
+    from ledgerlink.__main__ import main
+
+    main(["--tables", sf0001, "--root", scratch])
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["batch_id"] == "batch-0001"
+    assert counts["matched"] + counts["downstream_only"] == counts["downstream_to_gl_rows"]
