@@ -1,6 +1,6 @@
 """Run one reconciliation batch from the command line.
 
-    spark-submit -m ledgerlink --tables /data/recon --root /shared/recon \
+    python -m ledgerlink --tables /data/recon --root /shared/recon \
         --start 2024-08-01 --end 2024-09-01 --account 2110399 \
         --products saver_wadiah_ib hajj_plan --batch-id batch-0001
 
