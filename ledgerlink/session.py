@@ -13,12 +13,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the pipelines are tuned for: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast of small sides), UTC session time, and no UI.
+# splitting, runtime broadcast of small sides), UTC session time, RocksDB
+# streaming state (the status stream keeps one entry per distinct reference),
+# and no UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
