@@ -114,15 +114,22 @@ def alias_reference_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(copies)
 
 
-def downstream_extract_parts(src: Sources, params: ReconParams = ReconParams()) -> DownstreamExtract:
-    scoped = downstream_scope(src, params)
-    quarantine = scoped.where(~F.col("_req.valid")).select(
+def quarantine_rows(scoped: DataFrame) -> DataFrame:
+    """In-scope rows whose request JSON cannot be read, with the raw payload."""
+    return scoped.where(~F.col("_req.valid")).select(
         "history", "event_id", "request_datetime", "response_datetime", "request_data",
         F.col("_posting_event_id").alias("posting_event_id"), "account_id",
     )
+
+
+def split_scope(scoped: DataFrame) -> DownstreamExtract:
     rows = shape_downstream(scoped)
     assert tuple(rows.columns) == DOWNSTREAM_COLUMNS
-    return DownstreamExtract(rows, quarantine)
+    return DownstreamExtract(rows, quarantine_rows(scoped))
+
+
+def downstream_extract_parts(src: Sources, params: ReconParams = ReconParams()) -> DownstreamExtract:
+    return split_scope(downstream_scope(src, params))
 
 
 def downstream_extract(src: Sources, params: ReconParams = ReconParams()) -> DataFrame:
