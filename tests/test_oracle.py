@@ -8,6 +8,7 @@ import pytest
 
 from ledgerlink.plans import queries as q
 from ledgerlink.plans import reconcile_sql as sql
+from ledgerlink.plans import source_sql
 from tests import oracle
 
 CASES = {
@@ -37,6 +38,28 @@ CASES = {
     "matched_amount_differences": (q.matched_amount_differences, sql.MATCHED_AMOUNT_DIFFERENCES_SQL),
     "late_postings": (q.late_postings, sql.LATE_POSTINGS_SQL),
     "double_posted_lines": (q.double_posted_lines, sql.DOUBLE_POSTED_LINES_SQL),
+    "journal_line_join": (q.journal_line_join, source_sql.JOURNAL_LINE_JOIN_SQL),
+    "journal_projection": (q.journal_projection, source_sql.JOURNAL_PROJECTION_SQL),
+    "period_half_open": (q.period_half_open, source_sql.PERIOD_HALF_OPEN_SQL),
+    "account_filter": (q.account_filter, source_sql.ACCOUNT_FILTER_SQL),
+    "product_filter": (q.product_filter, source_sql.PRODUCT_FILTER_SQL),
+    "union_event_histories": (q.union_event_histories, source_sql.UNION_EVENT_HISTORIES_SQL),
+    "period_closed": (q.period_closed, source_sql.PERIOD_CLOSED_SQL),
+    "account_posting_join": (q.account_posting_join, source_sql.ACCOUNT_POSTING_JOIN_SQL),
+    "posting_event_join": (q.posting_event_join, source_sql.POSTING_EVENT_JOIN_SQL),
+    "debit_credit_split": (q.debit_credit_split, source_sql.DEBIT_CREDIT_SPLIT_SQL),
+    "json_reference_fields": (q.json_reference_fields, source_sql.JSON_REFERENCE_FIELDS_SQL),
+    "parse_locale_amount": (q.parse_locale_amount_query, source_sql.PARSE_LOCALE_AMOUNT_SQL),
+    "request_json_quarantine": (q.request_json_quarantine, source_sql.REQUEST_JSON_QUARANTINE_SQL),
+    "null_tokens": (q.null_tokens_query, source_sql.NULL_TOKENS_SQL),
+    "normalize_key": (q.normalize_key_query, source_sql.NORMALIZE_KEY_SQL),
+    "pad_branch_code": (q.pad_branch_code_query, source_sql.PAD_BRANCH_CODE_SQL),
+    "format_report_date": (q.format_report_date_query, source_sql.FORMAT_REPORT_DATE_SQL),
+    "orphan_postings": (q.orphan_postings, source_sql.ORPHAN_POSTINGS_SQL),
+    "orphan_journal_lines": (q.orphan_journal_lines, source_sql.ORPHAN_JOURNAL_LINES_SQL),
+    "unbalanced_journals": (q.unbalanced_journals, source_sql.UNBALANCED_JOURNALS_SQL),
+    "cross_history_duplicates": (q.cross_history_duplicates, source_sql.CROSS_HISTORY_DUPLICATES_SQL),
+    "posting_direction_anomalies": (q.posting_direction_anomalies, source_sql.POSTING_DIRECTION_ANOMALIES_SQL),
 }
 
 
