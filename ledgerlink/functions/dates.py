@@ -27,6 +27,11 @@ def as_timestamp_ntz(c) -> Column:
     return _col(c).try_cast("timestamp_ntz")
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, built from its text so no time zone is involved."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, with no time zone involved."""
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))

@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.dates import ntz_literal
+
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def period_half_open(df: DataFrame, column: str, start: dt.datetime, end: dt.datetime) -> DataFrame:

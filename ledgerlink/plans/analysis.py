@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.config import ReconParams, Status
+from ledgerlink.functions.dates import ntz_literal
 from ledgerlink.functions.json import parse_fields
 from ledgerlink.functions.text import comparison_key, fold_key, null_tokens, strip_whitespace
 from ledgerlink.operators.compare import with_status
@@ -148,7 +149,7 @@ def reconciliation_counts(gl: DataFrame, ds: DataFrame, params: ReconParams) ->
     counted over ``struct(key)`` so that the null key counts once.
     """
     g = gl.select(F.lit(True).alias("_gl"), comparison_key("REFERENCE_NO").alias("k"), F.lit(False).alias("_at_end"))
-    at_end = F.col("request_datetime") == F.lit(params.end).cast("timestamp_ntz")
+    at_end = F.col("request_datetime") == ntz_literal(params.end)
     d = ds.select(F.lit(False).alias("_gl"), comparison_key("nomor_referensi").alias("k"), F.coalesce(at_end, F.lit(False)).alias("_at_end"))
     is_gl, is_ds = F.col("_gl"), ~F.col("_gl")
     out = g.unionByName(d).agg(
@@ -415,8 +416,8 @@ def late_postings(src: Sources, cmp: Comparison, params: ReconParams) -> DataFra
     """
     lines = extract.journal_projection(extract.journal_lines(src.journal, src.journalitem.where(
         F.col("fl_account") == F.lit(params.account))))
-    start = F.lit(params.start).cast("timestamp_ntz")
-    end = F.lit(params.end).cast("timestamp_ntz")
+    start = ntz_literal(params.start)
+    end = ntz_literal(params.end)
     late = lines.where((F.col("TRANSACTION_DATE") >= start) & (F.col("TRANSACTION_DATE") < end) & (F.col("JOURNALDATE") >= end))
     late = late.select(
         "JOURNAL_NO", comparison_key("REFERENCE_NO").alias("key"), "TRANSACTION_DATE", "JOURNALDATE",
