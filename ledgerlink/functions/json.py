@@ -5,7 +5,8 @@ decoded text, a number its literal as written, an absent key or JSON null gives
 null, and a repeated key its last value.  A payload that is not exactly one JSON
 object is flagged invalid instead of failing the job.
 
-``from_json`` does the parsing on the JVM.  It rewrites number literals
+``from_json`` does the parsing on the JVM; a bracket-wrapped length check
+rejects anything after the first object.  It rewrites number literals
 (``1.50`` reads back as ``1.5``), so for values that start like a number the
 literal is taken from the raw text: the last top-level ``"key": <number>`` in
 the payload.
@@ -52,11 +53,16 @@ def parse_fields(raw, keys=REFERENCE_FIELDS) -> Column:
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     parsed = F.from_json(raw, _schema(keys), _STRICT_JSON)
+    # from_json reads the first value and ignores what follows it, so the text
+    # wrapped in brackets must also be a one-element array: that rejects a
+    # second object or any other trailing value.
+    one_value = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
     valid = (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
         & raw.rlike(r"^[ \t\n\r]*\{")
         & raw.rlike(r"\}[ \t\n\r]*$")
+        & one_value
     )
     fields = []
     for k in keys:

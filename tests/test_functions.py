@@ -110,6 +110,10 @@ def test_html_row_escapes_in_order(spark):
         ("{'nomor_referensi':'R1'}", (None, None, None, False)),
         ('{"nomor_referensi":"R1"} x', (None, None, None, False)),
         ('{"nomor_referensi":NaN}', (None, None, None, False)),
+        ('{"nomor_referensi":"R1"}{"keterangan":"x"}', (None, None, None, False)),
+        ('{"nomor_referensi":"R1"},{"keterangan":"x"}', (None, None, None, False)),
+        ('{"nomor_referensi":"R1"}]', (None, None, None, False)),
+        (' {"keterangan":"}{"} \n', (None, None, "}{", True)),
         ("", (None, None, None, False)),
     ],
 )
