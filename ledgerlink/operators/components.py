@@ -35,9 +35,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             propagated.select(F.col("node").alias("_n"), F.col("label").alias("_l")), F.col("p.label") == F.col("_n"), "left"
         ).select(F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce("_l", F.col("p.label"))).alias("label"))
         new_labels = jump.checkpoint(eager=True)
-        changed = new_labels.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        moved = new_labels.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         labels = new_labels
-        if changed == 0:
+        if moved.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", "label", "size")
