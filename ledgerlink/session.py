@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 # Settings the pipelines are tuned for: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast of small sides), UTC session time, RocksDB
 # streaming state (the status stream keeps one entry per distinct reference),
-# and no UI.
+# removal of a run's checkpoint files once nothing refers to them, and no UI.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
