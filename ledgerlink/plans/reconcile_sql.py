@@ -97,14 +97,14 @@ gl_surv AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY JOURNALDATE ASC NULLS LAST, JOURNAL_NO ASC NULLS LAST,
              fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST,
-             AMOUNT_DEBIT ASC NULLS FIRST, AMOUNT_CREDIT ASC NULLS FIRST) AS rn
+             AMOUNT_DEBIT ASC NULLS LAST, AMOUNT_CREDIT ASC NULLS LAST) AS rn
     FROM glk) WHERE rn = 1
 ),
 ds_surv AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY request_datetime DESC NULLS LAST,
              fwd ASC NULLS LAST, branch ASC NULLS LAST, descr ASC NULLS LAST,
-             amount ASC NULLS FIRST, event_id ASC NULLS FIRST) AS rn
+             amount ASC NULLS LAST, event_id ASC NULLS LAST) AS rn
     FROM dsk) WHERE rn = 1
 ),
 d2g AS (

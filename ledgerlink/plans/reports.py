@@ -98,14 +98,18 @@ def gl_side(gl: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) ->
     if number is not None:
         order.append(OrderTerm(number, "number"))
     order += [OrderTerm(c) for n, c in (("REFERENCE_NO_FWD", fwd), ("BRANCH_CODE", branch), ("DESCRIPTION", desc)) if _present(gl, n)]
+    debit = _typed(gl, "AMOUNT_DEBIT", "decimal(18,2)") if _present(gl, "AMOUNT_DEBIT") else F.lit(None).cast("decimal(18,2)")
+    credit = _typed(gl, "AMOUNT_CREDIT", "decimal(18,2)") if _present(gl, "AMOUNT_CREDIT") else F.lit(None).cast("decimal(18,2)")
+    # Lines that still tie differ at most in amounts: the smaller debit, then credit, wins (nulls last).
+    order += [OrderTerm(debit, "number"), OrderTerm(credit, "number")]
     payload = {
         "fwd": fwd,
         "branch": branch,
         "desc": desc,
         "at": date if date is not None else F.lit(None).cast("timestamp_ntz"),
         "number": number if number is not None else F.lit(None).cast("bigint"),
-        "debit": _typed(gl, "AMOUNT_DEBIT", "decimal(18,2)") if _present(gl, "AMOUNT_DEBIT") else F.lit(None).cast("decimal(18,2)"),
-        "credit": _typed(gl, "AMOUNT_CREDIT", "decimal(18,2)") if _present(gl, "AMOUNT_CREDIT") else F.lit(None).cast("decimal(18,2)"),
+        "debit": debit,
+        "credit": credit,
     }
     key = comparison_key(F.col(f"`{find_column(gl, GL_KEY)}`").cast("string"))
     return gl.select(*by, key.alias("key"), survivor_struct(order, payload).alias("g"))
@@ -121,13 +125,17 @@ def downstream_side(ds: DataFrame, text_nulls: bool = True, by: tuple[str, ...]
     if at is not None:
         order.append(OrderTerm(at, "time", descending=True))
     order += [OrderTerm(c) for n, c in (("NOMOR_REFERENSI_FWD", fwd), ("BRANCH_CODE", branch), ("KETERANGAN", desc)) if _present(ds, n)]
+    amount = _typed(ds, "AMOUNT", "decimal(18,2)") if _present(ds, "AMOUNT") else F.lit(None).cast("decimal(18,2)")
+    event_id = _text(ds, "EVENT_ID", None, text_nulls)
+    # Rows that still tie (an event's principal and fee postings): the smaller amount, then event id, wins (nulls last).
+    order += [OrderTerm(amount, "number"), OrderTerm(event_id)]
     payload = {
         "fwd": fwd,
         "branch": branch,
         "desc": desc,
         "at": at if at is not None else F.lit(None).cast("timestamp_ntz"),
-        "amount": _typed(ds, "AMOUNT", "decimal(18,2)") if _present(ds, "AMOUNT") else F.lit(None).cast("decimal(18,2)"),
-        "event_id": _text(ds, "EVENT_ID", None, text_nulls),
+        "amount": amount,
+        "event_id": event_id,
     }
     key = comparison_key(F.col(f"`{find_column(ds, DOWNSTREAM_KEY)}`").cast("string"))
     return ds.select(*by, key.alias("key"), survivor_struct(order, payload).alias("d"))
