@@ -209,34 +209,54 @@ def matched_amount_differences(cmp: Comparison) -> DataFrame:
     return k.where(F.col("downstream_amount").isNull() | (F.col("downstream_amount") != F.col("gl_amount")))
 
 
+def _swap_signatures(df: DataFrame, key: str) -> DataFrame:
+    """One fixed-size row per adjacent position of each key: what a swap there keeps and moves.
+
+    Two keys of one length are one adjacent swap apart exactly when, at some
+    position i, their text before i and after i+1 is equal and the characters
+    at i, i+1 are the same pair in opposite order.  The row carries the length,
+    i, hashes of the text before and after, and the unordered pair; equal
+    signatures are candidates, checked exactly afterwards.
+    """
+    n = F.char_length(key)
+    c = F.col(key)
+    sig = F.transform(
+        F.sequence(F.lit(1), n - 1),
+        lambda i: F.struct(
+            i.alias("pos"),
+            F.xxhash64(F.substring(c, F.lit(1), i - 1)).alias("before"),
+            F.xxhash64(F.substring(c, i + 2, n)).alias("after"),
+            F.least(F.substring(c, i, F.lit(1)), F.substring(c, i + 1, F.lit(1))).alias("lo"),
+            F.greatest(F.substring(c, i, F.lit(1)), F.substring(c, i + 1, F.lit(1))).alias("hi"),
+        ),
+    )
+    rows = df.where(n >= 2).select(key, n.alias("len"), F.explode(sig).alias("s"))
+    return rows.select(key, "len", "s.*").where(F.col("lo") != F.col("hi"))
+
+
 def near_miss_references(cmp: Comparison) -> DataFrame:
     """Pairs of downstream-only and GL-only keys equal up to case/white space, or one adjacent swap.
 
-    Both tests are equi-joins: on the folded form, and on each of the
-    len-1 adjacent-swap variants of the downstream key, so no pair of keys is
-    ever enumerated.
+    Both tests are equi-joins: on the folded form, and on per-position swap
+    signatures (see _swap_signatures), so no pair of keys is enumerated and
+    each key contributes rows proportional to its length, not its square.
     """
     d = cmp.keys.where(F.col("d").isNotNull() & F.col("g").isNull() & F.col("key").isNotNull()).select(F.col("key").alias("downstream_key"))
     g = cmp.keys.where(F.col("g").isNotNull() & F.col("d").isNull() & F.col("key").isNotNull()).select(F.col("key").alias("gl_key"))
     folded = d.withColumn("_f", fold_key("downstream_key")).join(
         g.withColumn("_f", fold_key("gl_key")), "_f").select("downstream_key", "gl_key", F.lit("case_or_space").alias("kind"))
-    n = F.char_length("downstream_key")
-    swaps = F.when(
-        n >= 2,
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.concat(
-                F.substring("downstream_key", F.lit(1), i - 1),
-                F.substring("downstream_key", i + 1, F.lit(1)),
-                F.substring("downstream_key", i, F.lit(1)),
-                F.substring("downstream_key", i + 2, n),
-            ),
-        ),
+    sig_cols = ["len", "pos", "before", "after", "lo", "hi"]
+    candidates = _swap_signatures(d, "downstream_key").join(_swap_signatures(g, "gl_key"), sig_cols)
+    i = F.col("pos")
+    swapped_key = F.concat(
+        F.substring("downstream_key", F.lit(1), i - 1),
+        F.substring("downstream_key", i + 1, F.lit(1)),
+        F.substring("downstream_key", i, F.lit(1)),
+        F.substring("downstream_key", i + 2, F.col("len")),
     )
-    variants = d.select("downstream_key", F.explode(swaps).alias("gl_key")).distinct()
-    swapped = variants.join(g, "gl_key").select("downstream_key", "gl_key", F.lit("adjacent_swap").alias("kind"))
+    swapped = candidates.where(swapped_key == F.col("gl_key")).select("downstream_key", "gl_key").distinct()
     swapped = swapped.join(folded.select("downstream_key", "gl_key"), ["downstream_key", "gl_key"], "left_anti")
-    return folded.unionByName(swapped)
+    return folded.unionByName(swapped.withColumn("kind", F.lit("adjacent_swap")))
 
 
 def period_boundary_breaks(src: Sources, cmp: Comparison, params: ReconParams, days_after: int = 7, days_before: int = 7) -> DataFrame:
