@@ -455,3 +455,20 @@ def double_posted_lines(src: Sources) -> DataFrame:
     cols = ["fl_journal", "fl_account", "amount_debit", "amount_credit", "description"]
     counted = src.journalitem.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
+
+
+def break_exposure(cmp: Comparison) -> DataFrame:
+    """Money at stake in unreconciled references, per day of the survivor and direction.
+
+    A downstream-only key counts its survivor's amount, a GL-only key its
+    survivor line's debit plus credit; null amounts add 0.
+    """
+    zero = F.lit(0).cast("decimal(18,2)")
+    ds = cmp.keys.where(F.col("d").isNotNull() & F.col("g").isNull()).select(
+        F.to_date("d.at").alias("day"), F.lit(Status.DOWNSTREAM_ONLY).alias("Status_Compare"),
+        F.coalesce(F.col("d.amount"), zero).alias("_amount"))
+    gl = cmp.keys.where(F.col("g").isNotNull() & F.col("d").isNull()).select(
+        F.to_date("g.at").alias("day"), F.lit(Status.GL_ONLY).alias("Status_Compare"),
+        (F.coalesce(F.col("g.debit"), zero) + F.coalesce(F.col("g.credit"), zero)).alias("_amount"))
+    return ds.unionByName(gl).groupBy("day", "Status_Compare").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("_amount").cast("decimal(28,2)").alias("amount"))

@@ -510,3 +510,8 @@ def late_postings(spark: SparkSession, folder: str) -> DataFrame:
 def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Journal lines stored more than once, with their number of copies."""
     return analysis.double_posted_lines(_sources(spark, folder))
+
+
+def break_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreconciled references and their amounts per day and direction."""
+    return analysis.break_exposure(_comparison(spark, folder))

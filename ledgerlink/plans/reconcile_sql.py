@@ -287,3 +287,14 @@ WHERE i.fl_account = '2110399'
 DOUBLE_POSTED_LINES_SQL = """
 SELECT fl_journal, fl_account, amount_debit, amount_credit, description, count(*) AS copies
 FROM journalitem GROUP BY ALL HAVING count(*) > 1"""
+
+BREAK_EXPOSURE_SQL = BASE + """
+SELECT day, Status_Compare, count(*) AS keys, CAST(sum(amt) AS DECIMAL(28,2)) AS amount FROM (
+  SELECT CAST(d.request_datetime AS DATE) AS day, 'Tidak Cocok, Ada di Downstream namun tidak ada di GL' AS Status_Compare,
+         coalesce(d.amount, 0) AS amt
+  FROM ds_surv d WHERE NOT EXISTS (SELECT 1 FROM glk g WHERE g.key IS NOT DISTINCT FROM d.key)
+  UNION ALL
+  SELECT CAST(g.JOURNALDATE AS DATE), 'Tidak Cocok, Ada di GL namun tidak ada di Downstream',
+         coalesce(g.AMOUNT_DEBIT, 0) + coalesce(g.AMOUNT_CREDIT, 0)
+  FROM gl_surv g WHERE NOT EXISTS (SELECT 1 FROM dsk d WHERE d.key IS NOT DISTINCT FROM g.key))
+GROUP BY day, Status_Compare"""

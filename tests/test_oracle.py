@@ -38,6 +38,7 @@ CASES = {
     "matched_amount_differences": (q.matched_amount_differences, sql.MATCHED_AMOUNT_DIFFERENCES_SQL),
     "late_postings": (q.late_postings, sql.LATE_POSTINGS_SQL),
     "double_posted_lines": (q.double_posted_lines, sql.DOUBLE_POSTED_LINES_SQL),
+    "break_exposure": (q.break_exposure, sql.BREAK_EXPOSURE_SQL),
     "journal_line_join": (q.journal_line_join, source_sql.JOURNAL_LINE_JOIN_SQL),
     "journal_projection": (q.journal_projection, source_sql.JOURNAL_PROJECTION_SQL),
     "period_half_open": (q.period_half_open, source_sql.PERIOD_HALF_OPEN_SQL),
