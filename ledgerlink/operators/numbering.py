@@ -35,7 +35,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "No", partitions
     """``df`` with a bigint column ``name`` numbering its rows 1..N in ``order``.
 
     With ``group``, numbering restarts at 1 for each value of that column, so
-    several outputs can be numbered in one shuffle.  ``order`` must be a total
+    several outputs can be numbered in one shuffle.  The result keeps the
+    range partitioning: each partition holds consecutive numbers in order, so
+    it can be written out in order without sorting again.  ``order`` must be a total
     order over the rows (within a group) for the numbering to be unique; rows
     that tie get consecutive numbers in an unspecified order.
     """

@@ -399,8 +399,8 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Both reports written as ',' CSV files and read back as strings."""
     cmp = _comparison(spark, folder)
     paths = BatchPaths(_fresh_root(spark, "reports"), DEFAULT.batch_id)
-    staging.write_report(spark, cmp.downstream_to_gl(), paths.downstream_to_gl)
-    staging.write_report(spark, cmp.gl_to_downstream(), paths.gl_to_downstream)
+    staging.write_report(spark, cmp.downstream_to_gl(), paths.downstream_to_gl, in_no_order=True)
+    staging.write_report(spark, cmp.gl_to_downstream(), paths.gl_to_downstream, in_no_order=True)
     d2g = staging.read_report(spark, paths.downstream_to_gl).select(F.lit("downstream_to_gl").alias("report"), "*")
     g2d = staging.read_report(spark, paths.gl_to_downstream).select(F.lit("gl_to_downstream").alias("report"), "*")
     return d2g.unionByName(g2d)
