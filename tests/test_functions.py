@@ -133,3 +133,13 @@ def test_periods_half_open_and_closed(spark):
     closed = sorted(r[0] for r in period_closed(df, "t", dt.datetime(2024, 8, 1), end).collect())
     assert half == [4, 5]
     assert closed == [1, 4, 5]
+
+
+def test_parse_iso_date_then_format(spark):
+    from ledgerlink.functions.dates import parse_iso_date
+
+    df = spark.createDataFrame([("2024-08-01",), ("2024-8-1",)], "s string")
+    assert [r[0] for r in df.select(format_report_date(parse_iso_date("s"))).collect()] == ["01-08-2024", "01-08-2024"]
+    bad = spark.createDataFrame([("2024-02-30",)], "s string")
+    with pytest.raises(Exception):
+        bad.select(parse_iso_date("s")).collect()
