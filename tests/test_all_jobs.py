@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 
 import pytest
 
@@ -24,3 +26,8 @@ def test_job_runs(spark, sf0001, name):
     df = getattr(queries, name)(spark, sf0001)
     rows = df.collect()
     assert all(len(r) == len(df.columns) for r in rows)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain()
+    for slow in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert slow not in plan.getvalue(), slow
