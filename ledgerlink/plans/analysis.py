@@ -145,23 +145,29 @@ def gl_anti_join(gl: DataFrame, ds: DataFrame) -> DataFrame:
 def reconciliation_counts(gl: DataFrame, ds: DataFrame, params: ReconParams) -> DataFrame:
     """Row, null-key and distinct-key counts of both extracts, and downstream rows at the end time.
 
-    Both extracts are stacked and counted in one aggregation; distinct keys are
-    counted over ``struct(key)`` so that the null key counts once.
+    Both extracts are stacked once and grouped by key (map-side partial
+    aggregation; the null key is one group) into per-key row counts and side
+    flags; one more aggregate sums those.  This reads each extract once and,
+    unlike two distinct aggregates, does not duplicate rows.
     """
-    g = gl.select(F.lit(True).alias("_gl"), comparison_key("REFERENCE_NO").alias("k"), F.lit(False).alias("_at_end"))
-    at_end = F.col("request_datetime") == ntz_literal(params.end)
-    d = ds.select(F.lit(False).alias("_gl"), comparison_key("nomor_referensi").alias("k"), F.coalesce(at_end, F.lit(False)).alias("_at_end"))
-    is_gl, is_ds = F.col("_gl"), ~F.col("_gl")
-    out = g.unionByName(d).agg(
-        F.count_if(is_gl).alias("gl_rows"),
-        F.count_if(is_gl & F.col("k").isNull()).alias("gl_null_keys"),
-        F.count_distinct(F.when(is_gl, F.struct("k"))).alias("gl_distinct_keys"),
-        F.count_if(is_ds).alias("downstream_rows"),
-        F.count_if(is_ds & F.col("k").isNull()).alias("downstream_null_keys"),
-        F.count_distinct(F.when(is_ds, F.struct("k"))).alias("downstream_distinct_keys"),
-        F.count_if(F.col("_at_end")).alias("downstream_at_end"),
+    g = gl.select(F.lit(1).alias("_g"), F.lit(0).alias("_d"), comparison_key("REFERENCE_NO").alias("k"),
+                  F.lit(False).alias("_at_end"))
+    at_end = F.coalesce(F.col("request_datetime") == ntz_literal(params.end), F.lit(False))
+    d = ds.select(F.lit(0).alias("_g"), F.lit(1).alias("_d"), comparison_key("nomor_referensi").alias("k"),
+                  at_end.alias("_at_end"))
+    per_key = g.unionByName(d).groupBy("k").agg(
+        F.sum("_g").alias("_gl_rows"), F.sum("_d").alias("_ds_rows"), F.count_if("_at_end").alias("_at_end"))
+    null_key = F.col("k").isNull()
+    out = per_key.agg(
+        F.sum("_gl_rows").alias("gl_rows"),
+        F.sum(F.when(null_key, F.col("_gl_rows"))).alias("gl_null_keys"),
+        F.count_if(F.col("_gl_rows") > 0).alias("gl_distinct_keys"),
+        F.sum("_ds_rows").alias("downstream_rows"),
+        F.sum(F.when(null_key, F.col("_ds_rows"))).alias("downstream_null_keys"),
+        F.count_if(F.col("_ds_rows") > 0).alias("downstream_distinct_keys"),
+        F.sum("_at_end").alias("downstream_at_end"),
     )
-    return out.select(*[F.col(c).cast("long").alias(c) for c in out.columns])
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns])
 
 
 def daily_reconciliation_counts(cmp: Comparison) -> DataFrame:
