@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import os
+import random
 
 import duckdb
 import pytest
@@ -83,6 +84,20 @@ def test_components_against_union_find(spark):
     assert got == _union_find(edges)
 
 
+@pytest.mark.parametrize("order", ["shuffled", "smallest beside largest"])
+def test_component_rounds_stay_few_for_any_key_order(spark, order):
+    keys = list(range(2001))
+    if order == "shuffled":
+        random.Random(1).shuffle(keys)
+    else:
+        keys = [0, *reversed(keys[1:])]
+    rounds = []
+    edges = spark.createDataFrame(list(zip(keys, keys[1:])), "src long, dst long")
+    got = connected_components(edges, on_round=rounds.append).groupBy("label", "size").count().collect()
+    assert [tuple(r) for r in got] == [(0, 2001, 2001)]
+    assert len(rounds) <= 16
+
+
 def test_forward_reference_chains_on_tables(spark, sf0001):
     out = queries.forward_reference_chains(spark, sf0001).collect()
     roots = {r["key"]: (r["root"], r["size"]) for r in out}
