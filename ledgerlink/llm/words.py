@@ -156,14 +156,19 @@ class WordBlock:
     def text(self, i: int) -> bytes:
         return self.data[self.offsets[i]:self.offsets[i + 1]].tobytes()
 
-    def kept_words(self, i: int, keep: np.ndarray | None = None) -> bytes:
-        """The words of text i for which ``keep`` holds, joined by one space."""
-        a, b = self.first[i], self.first[i + 1]
-        start, end = self.start[a:b], self.end[a:b]
-        if keep is not None:
-            start, end = start[keep], end[keep]
-        raw = self.data
-        return b" ".join([raw[s:e].tobytes() for s, e in zip(start.tolist(), end.tolist())])
+    def join_words(self, keep: np.ndarray) -> list[bytes]:
+        """For each text, its words for which ``keep`` holds, joined by one space."""
+        kept = np.flatnonzero(keep)
+        last = np.ones(len(kept), bool)
+        last[:-1] = np.diff(self.doc[kept]) > 0
+        raw, steps = self.data.copy(), np.zeros(len(self.data) + 2, np.int8)
+        raw[self.end[kept[~last]]] = 0x20  # the byte behind a word that another one follows
+        steps[self.start[kept]] += 1
+        np.subtract.at(steps, self.end[kept] + ~last, 1)
+        taken = np.cumsum(steps[:len(raw)], dtype=np.int8) > 0
+        places = np.concatenate([[0], np.cumsum(taken)])[self.offsets]
+        out = raw[taken].tobytes()
+        return [out[s:e] for s, e in zip(places[:-1].tolist(), places[1:].tolist())]
 
 
 def covered(n: int, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
