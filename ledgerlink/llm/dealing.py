@@ -44,7 +44,7 @@ def contains(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def frequent_keys(documents: DataFrame, keys_of: Callable[[WordBlock], np.ndarray], at_least: int, most: int, lower: bool = False) -> tuple[int, np.ndarray]:
     """Number of words of all texts, and the (at most ``most``) commonest keys in ascending order.
 
-    A key counts in every Arrow batch that has it three times or more, so the count is a lower
+    A key counts in every Arrow batch that has it more than once, so the count is a lower
     bound; it only serves to spread work.
     """
 
@@ -57,7 +57,7 @@ def frequent_keys(documents: DataFrame, keys_of: Callable[[WordBlock], np.ndarra
                 n_words += len(block)
                 found.append(keys_of(block))
             keys, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            some = times > 2
+            some = times > 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(keys[some].view(np.int64), 0), mask=np.append(np.zeros(some.sum(), bool), True)),
                  pa.array(np.append(times[some], n_words).astype(np.int64))], names=["key", "n"])

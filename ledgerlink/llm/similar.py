@@ -7,8 +7,8 @@ as pivots would separate nothing.  So there are two kinds of regions:
 * **Around single shingles.**  A document lies nearest to the shingles that it has itself.  Its
   region is that of the first one in a fixed order, rare before common, and its window holds the
   next ones: the sets of two linked documents differ so little that their windows must share one.
-  Such a pair goes on only if its sizes and its 1024-bit parity sketches, which can only
-  understate the difference, allow the link.
+  Such a pair goes on only if its sizes and its sketches allow the link.  A sketch counts a set's
+  shingles in 256 classes, so two of them can only understate how much the sets differ.
 * **Around documents.**  Documents whose window reaches the commonest shingles resemble very many
   others.  Among these, pivots create Voronoi regions; a document also goes to every pivot that is
   not further than its own by 2r, as the triangle inequality asks; and documents far from all pivots
@@ -34,9 +34,9 @@ from ledgerlink.llm.words import WordBlock, mix, run_hash, run_sums, text_blocks
 from ledgerlink.operators.components import connected_components
 from ledgerlink.session import shared_dir
 
-COMMON_SHINGLES = 200_000
-SKETCH_BITS = 1024
-PIVOTS = 64
+COMMON_SHINGLES = 1_000_000
+CLASSES = 256  # of a sketch
+PIVOTS = 1024
 FAR = 0.6  # a document further than this from all pivots waits for new ones
 BLOCK = 512  # documents of a region that are compared in one go
 TASK_SHINGLES = 2_000_000
@@ -67,10 +67,10 @@ class ShingleSets:
         self.key = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.n.astype(np.uint64))
 
     def sketches(self) -> np.ndarray:
-        """One bit per class of shingles: whether their number is odd."""
+        """Number of shingles in each class, at most 255."""
         n_texts = len(self.n)
-        odd = np.bincount(self.doc * SKETCH_BITS + (self.values % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n_texts * SKETCH_BITS) & 1
-        return np.packbits(odd.astype(np.uint8).reshape(n_texts, SKETCH_BITS), axis=1)
+        counts = np.bincount(self.doc * CLASSES + (self.values % np.uint64(CLASSES)).astype(np.int64), minlength=n_texts * CLASSES)
+        return np.minimum(counts, 255).astype(np.uint8).reshape(n_texts, CLASSES)
 
 
 def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -155,13 +155,13 @@ def _pairs(percent: int):
 
 
 def _could_link(percent: int):
-    """Keeps pairs whose sketches differ in no more bits than linked sets may differ in values."""
+    """Keeps pairs whose sketches differ by no more than linked sets may."""
 
     def run(batches):
         for batch in batches:
             n, m = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(n), -1) for i in (4, 5))
-            fits = np.bitwise_count(one ^ other).sum(1, dtype=np.int64) <= n + m - 2 * least_overlap(n, m, percent)
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(n), CLASSES).astype(np.int16) for i in (4, 5))
+            fits = np.abs(one - other).sum(1, dtype=np.int64) <= n + m - 2 * least_overlap(n, m, percent)
             yield batch.select([0, 1]).filter(pa.array(fits))
 
     return run
@@ -192,6 +192,8 @@ def _join_regions(percent: int):
     def run(table: pa.Table) -> pa.Table:
         region, key, probe = table["region"].to_numpy(), table["key"].to_numpy(), table["probe"].to_numpy()
         order = np.lexsort((key, region))
+        again = np.append(False, (np.diff(region[order]) == 0) & (np.diff(key[order]) == 0))[:len(order)]
+        order = order[~again]
         bounds = np.flatnonzero(np.append(np.diff(region[order]) != 0, True)) + 1
         shingles = table["shingles"]
         links, start = [np.zeros((0, 2), np.int64)], 0
@@ -206,8 +208,8 @@ def _join_regions(percent: int):
     return run
 
 
-def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``key, shingles`` (eight bytes each) of the wanted sets."""
+def _with_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``wanted`` with the ``shingles`` (eight bytes each) of each ``key``; copies may repeat a row."""
 
     def run(batches):
         for batch in batches:
@@ -221,11 +223,38 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(s.key[one].view(np.int64)), pa.array([s.values[s.first[i]:s.first[i + 1]].tobytes() for i in one], pa.binary())], names=["key", "shingles"])
 
-    wanted = wanted.select("key").distinct().checkpoint()
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    found = documents.select("text").mapInArrow(run, "key long, shingles binary").join(wanted, "key", "left_semi")
-    return found.groupBy("key").agg(F.first("shingles").alias("shingles"))
+    return documents.select("text").mapInArrow(run, "key long, shingles binary").join(wanted, "key")
+
+
+class Pivots:
+    """Some documents' sets, indexed by shingle."""
+
+    def __init__(self, keys: list[int], sets: list[np.ndarray]):
+        self.keys, self.sizes = np.array(keys, np.int64), np.array([len(x) for x in sets], np.int64)
+        values = np.concatenate([np.zeros(0, np.int64), *sets])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def distances(self, values: np.ndarray) -> np.ndarray:
+        """Jaccard distance of a set to every pivot."""
+        start, end = np.searchsorted(self.values, values), np.searchsorted(self.values, values, "right")
+        count = end - start
+        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
+        overlap = np.bincount(self.owner[at], minlength=len(self.keys))
+        return 1 - overlap / (self.sizes + len(values) - overlap)
+
+
+def choose_pivots(keys: list[int], sets: list[np.ndarray]) -> Pivots:
+    """Those of the given documents that are not close to an earlier one."""
+    every, chosen = Pivots(keys, sets), []
+    covered = np.zeros(len(keys), bool)
+    for i in range(len(keys)):
+        if not covered[i]:
+            chosen.append(i)
+            covered |= every.distances(sets[i]) <= 0.5
+    return Pivots([keys[i] for i in chosen], [sets[i] for i in chosen])
 
 
 def _document_regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -233,26 +262,17 @@ def _document_regions(sets: DataFrame, percent: int) -> DataFrame:
     radius = 1 - percent / 100
     regions = []
     waiting = sets.select("key", "shingles")
-    while True:
-        sample = waiting.orderBy(F.xxhash64("key")).limit(PIVOTS).collect()
-        pivots: list[tuple[int, np.ndarray]] = []
-        for row in sample:
-            values = np.frombuffer(row["shingles"], np.int64)
-            if all(_distance(values, p) > 0.5 for _, p in pivots):
-                pivots.append((row["key"], values))
-        if not pivots:
-            break
+    while sample := waiting.orderBy(F.xxhash64("key")).limit(PIVOTS).collect():
+        pivots = choose_pivots([r["key"] for r in sample], [np.frombuffer(r["shingles"], np.int64) for r in sample])
 
         def place(batches, pivots=pivots):
             for batch in batches:
-                keys, near = [], []
-                for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    values = np.frombuffer(raw.as_buffer(), np.int64)
-                    distance = np.array([_distance(values, p) for _, p in pivots])
+                near = []
+                for raw in batch.column(1):
+                    distance = pivots.distances(np.frombuffer(raw.as_buffer(), np.int64))
                     own = distance.min()
-                    keys.append(key)
-                    near.append([pivots[i][0] for i in np.flatnonzero(distance <= min(own + 2 * radius, FAR + radius) + 1e-9)] + [None] * bool(own > FAR))
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(near, pa.list_(pa.int64()))], names=["key", "pivots"])
+                    near.append(pivots.keys[distance <= min(own + 2 * radius, FAR + radius) + 1e-9].tolist() + [None] * bool(own > FAR))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near, pa.list_(pa.int64()))], names=["key", "pivots"])
 
         placed = waiting.mapInArrow(place, "key long, pivots array<long>").select("key", F.explode("pivots").alias("pivot")).checkpoint()
         regions.append(placed.where("pivot is not null"))
@@ -269,12 +289,6 @@ def _document_regions(sets: DataFrame, percent: int) -> DataFrame:
     return blocked.select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "key", (F.col("own") <= F.col("other")).alias("probe"))
 
 
-def _distance(x: np.ndarray, y: np.ndarray) -> float:
-    """Jaccard distance of two sets of distinct values."""
-    overlap = len(np.intersect1d(x, y, assume_unique=True))
-    return 1 - overlap / max(1, len(x) + len(y) - overlap)
-
-
 def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to.
 
@@ -283,7 +297,7 @@ def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     spark = documents.sparkSession
     shared_dir(spark)
     documents = documents.select("doc_id", "text")
-    n_words, common = frequent_keys(documents, lambda block: ShingleSets(block, size).values, 50, COMMON_SHINGLES, lower=True)
+    n_words, common = frequent_keys(documents, lambda block: ShingleSets(block, size).values, 20, COMMON_SHINGLES, lower=True)
     kind = dict(documents.dtypes)["doc_id"]
     described = documents.mapInArrow(
         _describe(size, percent, common), f"doc_id {kind}, n_shingles long, key long, resembles_many boolean, sketch binary").checkpoint()
@@ -298,13 +312,12 @@ def group_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     around_sets = close.select(F.col("a").alias("region"), F.col("b").alias("key"), F.lit(False).alias("probe")).unionByName(
         close.select("a").distinct().select(F.col("a").alias("region"), F.col("a").alias("key"), F.lit(True).alias("probe")))
 
-    many = described.where("resembles_many").select("key")
-    sets = _sets_of(documents, around_sets.select("key").unionByName(many), size).checkpoint()
-    around_documents = _document_regions(sets.join(many.distinct(), "key", "left_semi").checkpoint(), percent)
-    regions = around_sets.unionByName(around_documents).join(sets, "key").checkpoint()
-    total = regions.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
-    links = (regions.groupBy(F.pmod(F.xxhash64("region"), F.lit(int(1 + total // TASK_SHINGLES * 4))).alias("task"))
-             .applyInArrow(_join_regions(percent), "src long, dst long"))
+    many = described.where("resembles_many").select("key").distinct().checkpoint()
+    around_documents = _document_regions(_with_sets(documents, many, size).groupBy("key").agg(F.first("shingles").alias("shingles")).checkpoint(), percent)
+    regions = around_sets.unionByName(around_documents).checkpoint()
+    total = regions.join(one, "key").agg(F.sum("n")).first()[0] or 0
+    task = F.pmod(F.xxhash64("region"), F.lit(1 + 4 * total // TASK_SHINGLES)).alias("task")
+    links = _with_sets(documents, regions, size).groupBy(task).applyInArrow(_join_regions(percent), "src long, dst long")
 
     groups = connected_components(links).select(F.col("node").alias("key"), "label")
     labelled = described.select("doc_id", "n_shingles", "key").join(groups, "key", "left").withColumn("label", F.coalesce("label", "key"))
