@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 def _as_datetime(value) -> dt.datetime:
@@ -24,22 +24,26 @@ class ReconParams:
 
     The GL period is half open (``start <= journal_date < end``); the downstream
     period includes both ends (``start <= request_datetime <= end``), as the
-    source systems define them.  ``products`` are matched exactly as stored.
+    source systems define them.  ``products`` are matched exactly as stored; None means every product.
     """
 
     start: dt.datetime = dt.datetime(2024, 8, 1)
     end: dt.datetime = dt.datetime(2024, 9, 1)
     account: str = "2110399"
-    products: tuple[str, ...] = ("saver_wadiah_ib", "hajj_plan")
+    products: tuple[str, ...] | None = ("saver_wadiah_ib", "hajj_plan")
     batch_id: str = "batch-0001"
     gl_end_inclusive: bool = False
     downstream_end_inclusive: bool = True
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         object.__setattr__(self, "start", _as_datetime(self.start))
         object.__setattr__(self, "end", _as_datetime(self.end))
-        object.__setattr__(self, "products", tuple(self.products))
+        if self.products is not None:
+            object.__setattr__(self, "products", tuple(self.products))
+
+    def as_text(self) -> dict[str, str]:
+        """Every parameter as text, in the form that is stored with a batch."""
+        return {k: str(v) for k, v in sorted(self.__dict__.items())}
 
     def with_period(self, start, end) -> "ReconParams":
         return replace(self, start=_as_datetime(start), end=_as_datetime(end))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "1970-01-01 00:00:00"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,4 +32,6 @@ def ntz_literal(value) -> Column:
 
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, with no time zone involved."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    c = _col(c)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

@@ -9,7 +9,7 @@ object is flagged invalid instead of failing the job.
 rejects anything after the first object.  It rewrites number literals
 (``1.50`` reads back as ``1.5``), so for values that start like a number the
 literal is taken from the raw text: the last top-level ``"key": <number>`` in
-the payload.
+the payload.  Nested objects and arrays are cut out of the text before that.
 """
 
 from __future__ import annotations
@@ -40,10 +40,26 @@ def _schema(keys) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_DEEPEST = 12
+
+
+def _container(depth: int) -> str:
+    """Pattern of an object or array with at most ``depth`` levels of others inside."""
+    inner = f"|{_container(depth - 1)}" if depth else ""
+    return rf'[{{\[](?:[^{{}}\[\]"]++|{_STRING}{inner})*+[}}\]]'
+
+
+def _top_level(raw: Column) -> Column:
+    """The object's text without nested objects and arrays."""
+    cut = F.regexp_replace(F.regexp_replace(raw, r"^[ \t\n\r]*\{", ""), rf"({_STRING})|{_container(_DEEPEST)}", "$1")
+    return F.when(raw.rlike(r"(?s)\{.*[{\[]"), cut).otherwise(raw)
+
+
 def _number_literal(raw: Column, key: str) -> Column:
     """Last top-level value token of ``key``: a number literal, or '"' for a string."""
     pattern = r'(?<!\\)"' + re.escape(key) + r'"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9eE.+\-]*|")'
-    return F.try_element_at(F.regexp_extract_all(raw, F.lit(pattern), 1), F.lit(-1))
+    return F.try_element_at(F.regexp_extract_all(_top_level(raw), F.lit(pattern), 1), F.lit(-1))
 
 
 def parse_fields(raw, keys=REFERENCE_FIELDS) -> Column:
@@ -67,8 +83,8 @@ def parse_fields(raw, keys=REFERENCE_FIELDS) -> Column:
     fields = []
     for k in keys:
         text = parsed[k]
-        literal = _number_literal(raw, k)
-        exact = F.when(text.rlike(r"^-?[0-9]") & (literal != '"'), literal).otherwise(text)
+        literal = F.when(text.rlike(r"^-?[0-9]"), _number_literal(raw, k))
+        exact = F.when(literal != '"', literal).otherwise(text)
         fields.append(F.when(valid, exact).alias(k))
     return F.struct(*fields, F.coalesce(valid, F.lit(False)).alias("valid"))
 

@@ -40,5 +40,7 @@ def account_filter(df: DataFrame, account: str, column: str = "fl_account") -> D
 
 
 def product_filter(df: DataFrame, products, column: str = "product_id") -> DataFrame:
-    """Accounts whose product code equals one of ``products`` exactly."""
+    """Accounts whose product code equals one of ``products`` exactly; None means any that is not null."""
+    if products is None:
+        return df.where(F.col(column).isNotNull())
     return df.where(F.col(column).isin(*products))

@@ -105,14 +105,13 @@ def sequence_number(first_rows: DataFrame) -> DataFrame:
     return numbered.select("No", "key", "request_datetime")
 
 
-def newest_first(ds: DataFrame, seed: int = 17) -> DataFrame:
+def newest_first(ds: DataFrame) -> DataFrame:
     """Downstream rows with ``pos`` 1..N, request time never increasing as pos grows.
 
-    Stored copies of one row tie on every sort column; a random last term
-    spreads them over the range partitions instead of one task.  Tied rows
-    are identical in the output, so which copy gets which position is moot.
+    Ties are broken by a hash of the whole row, which spreads them over range
+    partitions and is the same when a task runs again.
     """
-    rows = ds.select("request_datetime", "event_id", "nomor_referensi").withColumn("_spread", F.rand(seed))
+    rows = ds.withColumn("_spread", F.xxhash64(*ds.columns)).select("request_datetime", "event_id", "nomor_referensi", "_spread")
     order = [sort_spec("request_datetime", descending=True), sort_spec("event_id"), sort_spec("nomor_referensi"),
              sort_spec("_spread")]
     return number_rows(rows, order, "pos").select("pos", "request_datetime", "event_id", "nomor_referensi")
@@ -418,7 +417,7 @@ def empty_extract_guard(src: Sources, params: ReconParams, months: list[dt.datet
 
 def reconcile_all_products(src: Sources, params: ReconParams) -> DataFrame:
     """Per stored product code: distinct downstream keys and how many are matched in the GL."""
-    every = ReconParams(**{**params.__dict__, "products": ()})
+    every = ReconParams(**{**params.__dict__, "products": None})
     scoped = extract.downstream_scope(src, every)
     ds = extract.shape_downstream(scoped, keep=("product_id",))
     gl_keys = extract.gl_extract(src, params).select(comparison_key("REFERENCE_NO").alias("key"))

@@ -72,15 +72,18 @@ def downstream_scope(src: Sources, params: ReconParams = ReconParams()) -> DataF
 
     Columns: history, the raw history columns, the posting and account columns
     (with product_id), and ``_req`` (struct of the three reference fields plus
-    ``valid``).  Empty ``params.products`` means every non-null product.
+    ``valid``).  Each payload is parsed once, before the join, and its text
+    only travels on where it cannot be read.  ``params.products`` None means
+    every non-null product.
     """
     history = union_event_histories(src.event_history_external, src.event_history_externals)
     history = period(history, "request_datetime", params.start, params.end, params.downstream_end_inclusive)
-    accounts = src.account_created
-    accounts = product_filter(accounts, params.products) if params.products else accounts.where(F.col("product_id").isNotNull())
+    # A filter on the fields cannot move below the generator, where it would parse again.
+    history = history.select("*", F.explode(F.array(parse_fields("request_data", REFERENCE_FIELDS))).alias("_req"))
+    history = history.withColumn("request_data", F.when(~F.col("_req.valid"), F.col("request_data")))
+    accounts = product_filter(src.account_created, params.products)
     postings = account_posting_join(src.gl_posting, accounts)
-    joined = posting_event_join(history, postings, ["account_id", "amount", "jenis_mutasi", "branch_code", "product_id"])
-    return joined.withColumn("_req", parse_fields("request_data", REFERENCE_FIELDS))
+    return posting_event_join(history, postings, ["account_id", "amount", "jenis_mutasi", "branch_code", "product_id"])
 
 
 def shape_downstream(scoped: DataFrame, keep=()) -> DataFrame:

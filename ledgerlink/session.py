@@ -7,7 +7,6 @@ Only a local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,16 +57,3 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for outputs of the named job."""
     return "/".join([shared_dir(spark).rstrip("/"), *parts])
-
-
-def fs_path(path: str) -> str:
-    """Local filesystem path of a 'file:' URI or plain path (for tests and local runs)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(fs_path(path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import sys
 from decimal import Decimal
 
@@ -143,3 +144,19 @@ def test_parse_iso_date_then_format(spark):
     bad = spark.createDataFrame([("2024-02-30",)], "s string")
     with pytest.raises(Exception):
         bad.select(parse_iso_date("s")).collect()
+
+
+NESTED = [
+    '{"nomor_referensi":"123","x":{"nomor_referensi":9}}',
+    '{"x":{"nomor_referensi":9},"nomor_referensi":"123"}',
+    '{"x":[{"nomor_referensi":9.0},"} \\" {"],"nomor_referensi":1.50,"y":{"z":{"nomor_referensi":7}}}',
+    '{"nomor_referensi":1.50,"x":{"nomor_referensi":"a"}}',
+    '{"x":{"nomor_referensi":9}}',
+]
+
+
+def test_json_keys_of_nested_objects_are_not_the_request_fields(spark):
+    df = spark.createDataFrame([(t,) for t in NESTED], "raw string")
+    got = [r[0] for r in df.select(parse_fields("raw")["nomor_referensi"]).collect()]
+    expected = [json.loads(t, parse_float=str).get("nomor_referensi") for t in NESTED]
+    assert got == expected == ["123", "123", "1.50", "1.50", None]

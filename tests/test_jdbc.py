@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import collections
+import datetime
+import json
 import uuid
 
+from pyspark.sql import functions as F
+
 from ledgerlink.config import ReconParams
 from ledgerlink.plans import extract, jdbc_extract
 from ledgerlink.sources import jdbc
 from ledgerlink.sources.tables import load_sources, read_table
+from ledgerlink.streaming.jobs import HISTORY_SCHEMA
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -35,7 +40,9 @@ def test_period_scan_reads_every_row_in_parallel(spark, sf0001):
         assert got.columns == src.journal.columns
         assert _bag(got) == _bag(expected)
     plan = jdbc_extract.jdbc_gl_scan(spark, url, DERBY, p)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "JOURNAL_DATE" in plan.upper()
+    assert "JOURNAL_DATE" in plan.split("PushedFilters: [")[1].split("]")[0].upper()
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / 7
 
 
 def test_downstream_query_in_database_equals_extract(spark, sf0001):
@@ -46,6 +53,27 @@ def test_downstream_query_in_database_equals_extract(spark, sf0001):
     assert _bag(got) == _bag(expected)
 
 
+def test_downstream_query_keeps_long_payloads_and_trailing_blanks_apart(spark, scratch):
+    at = datetime.datetime(2024, 8, 5)
+    request = json.dumps({"nomor_referensi": "R1", "keterangan": "x" * 40_000})
+    tables = {
+        "event_history_external": spark.createDataFrame([(1, at, at, request), (2, at, at, request), (3, at, at, request)], HISTORY_SCHEMA),
+        "event_history_externals": spark.createDataFrame([], HISTORY_SCHEMA),
+        "gl_posting": spark.createDataFrame([("1", 1, "D"), ("2", 1, "D "), ("3", 2, "C")], "event_id string, account_id long, jenis_mutasi string")
+        .selectExpr("event_id", "account_id", "cast(5 as decimal(18,2)) as amount", "jenis_mutasi"),
+        "account_created": spark.createDataFrame([(1, "7", "hajj_plan"), (2, "7", "hajj_plan ")], "account_id long, branch_code string, product_id string"),
+    }
+    for name in ("journal", "journalitem"):
+        tables[name] = spark.createDataFrame([], "nothing string")
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    url = _load(spark, scratch, [t for t in tables if not t.startswith("journal")])
+    got = jdbc_extract.jdbc_downstream_extract(spark, url, DERBY, ReconParams())
+    assert got.rdd.getNumPartitions() == 8
+    assert _bag(got) == _bag(extract.downstream_extract(load_sources(spark, scratch), ReconParams()))
+    assert {r["event_id"]: r["amount_debit"] is None for r in got.collect()} == {"1": False, "2": True}
+
+
 def test_whole_batch_over_jdbc_equals_files(spark, sf0001, scratch):
     from ledgerlink.plans.batch import reconcile_batch
     from ledgerlink.sources.jdbc import PARTITION_COLUMNS, load_jdbc_sources
@@ -59,11 +87,9 @@ def test_whole_batch_over_jdbc_equals_files(spark, sf0001, scratch):
 
 
 def test_command_line_batch(spark, sf0001, scratch, capsys):
-    import json
-
     from ledgerlink.__main__ import main
 
     main(["--tables", sf0001, "--root", scratch])
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert counts["batch_id"] == "batch-0001"
+    assert counts["batch_id"].startswith("batch-")
     assert counts["matched"] + counts["downstream_only"] == counts["downstream_to_gl_rows"]

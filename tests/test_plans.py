@@ -42,3 +42,12 @@ def test_comparison_shuffles_once_on_the_key(spark, sf0001):
     plan = _plan(keys)
     assert plan.count("hashpartitioning(key") == 1
     assert "partial_min" in plan
+
+
+def test_requests_are_parsed_once_and_before_the_join(spark, sf0001):
+    plan = queries.downstream_extract(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") + plan.count("jsontostructs") > 0
+    generators = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert len(generators) == 1
+    assert all("from_json" not in line and "jsontostructs" not in line for line in plan.splitlines() if "Generate explode" not in line)
+    assert plan.index("Join") < plan.index("Generate explode")

@@ -87,3 +87,12 @@ def test_status_and_quarantine_and_daily_counts(spark, arrivals, scratch):
     assert _bag(daily) == _bag(hist.groupBy(F.to_date("request_datetime").alias("day")).agg(F.count(F.lit(1)).alias("requests")))
     quarantined = run_json_quarantine(spark, streams, j("q"), j("ck3"))
     assert _bag(quarantined) == _bag(analysis.request_json_quarantine(src))
+
+
+def test_a_batch_stopped_before_its_rename_is_not_read(spark, scratch):
+    from ledgerlink.streaming.jobs import _publish_batch, _read_batches
+
+    df = spark.range(3).selectExpr("id as n")
+    df.write.parquet(f"{scratch}/.attempt-1-batch=0")  # fully written, never renamed
+    _publish_batch(spark, scratch, 0, df)
+    assert sorted(r["n"] for r in _read_batches(spark, scratch, "n long").collect()) == [0, 1, 2]
