@@ -6,7 +6,9 @@
    that differ in at most ``DIFFERENT_BITS`` agree in all but so many blocks, so lines are joined on
    every such choice of blocks.  More lines get more and smaller blocks and so longer keys: that
    changes the work, not the pairs.
-3. Pairs are verified by the edit distance of their normalised text.
+3. Pairs are verified by the edit distance of their normalised text.  Of a group with close
+   fingerprints only as many pairs are tried as connect it.  Where one of these fails, all pairs
+   between the parts that it leaves are tried as well, so no link is lost.
 4. Of each connected group of lines, one occurrence stays: the earliest.
 
 Lines of fewer than ``min_words`` words always stay.  Copies meet in their Arrow batch first, so a
@@ -138,32 +140,46 @@ def _deal_prints(masks: list[np.uint64], buckets: int):
     def run(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            key, prints = dealt(table, "key"), dealt(table, "print").view(np.uint64)
+            key, prints, part = dealt(table, "key"), dealt(table, "print").view(np.uint64), dealt(table, "part")
             joins = np.concatenate([mix((prints & m) + np.uint64(i)) for i, m in enumerate(masks)])
             bucket = (joins % np.uint64(buckets)).astype(np.int64)
             if len(bucket):
-                yield deal({"join": (bucket, joins.view(np.int64)), "key": (bucket, np.tile(key, len(masks))), "print": (bucket, np.tile(prints.view(np.int64), len(masks)))})
+                yield deal({"join": (bucket, joins.view(np.int64)), "key": (bucket, np.tile(key, len(masks))), "print": (bucket, np.tile(prints.view(np.int64), len(masks))), "part": (bucket, np.tile(part, len(masks)))})
 
     return run
 
 
-def _close_prints(table: pa.Table) -> pa.Table:
-    """Pairs of lines in a bucket whose fingerprints are close."""
-    join, key, prints = (dealt(table, x) for x in ("join", "key", "print"))
-    _, back, times = np.unique(join, return_inverse=True, return_counts=True)
-    some = times[back] > 1
-    join, key, prints = join[some], key[some], prints[some].view(np.uint64)
-    order = np.lexsort((key, prints, join))
-    join, key, prints = join[order], key[order], prints[order]
-    found = [np.zeros((0, 2), np.int64)]
-    for step in range(1, len(join)):
-        i = np.flatnonzero(join[step:] == join[:-step])
-        if not len(i):
-            break
-        i = i[np.bitwise_count(prints[i] ^ prints[i + step]) <= DIFFERENT_BITS]
-        found.append(np.sort(np.column_stack([key[i], key[i + step]]), axis=1))
-    both = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": both[:, 0], "b": both[:, 1]})
+def _close_prints(connect: bool):
+    """Pairs of lines of different parts whose fingerprints are close; enough to ``connect`` them, or all."""
+
+    def run(table: pa.Table) -> pa.Table:
+        join, key, prints, part = (dealt(table, x) for x in ("join", "key", "print", "part"))
+        _, back, times = np.unique(join, return_inverse=True, return_counts=True)
+        some = times[back] > 1
+        order = np.lexsort((key[some], prints[some], join[some]))
+        join, key, prints, part = join[some][order], key[some][order], prints[some][order].view(np.uint64), part[some][order]
+        group = np.arange(len(key))
+        found = [np.zeros((0, 2), np.int64)]
+        for step in range(1, len(join)):
+            i = np.flatnonzero(join[step:] == join[:-step])
+            if not len(i):
+                break
+            i = i[(part[i] != part[i + step]) & (group[i] != group[i + step])]
+            i = i[np.bitwise_count(prints[i] ^ prints[i + step]) <= DIFFERENT_BITS]
+            if connect:
+                new = []
+                for a in i.tolist():
+                    if group[a] != group[a + step]:
+                        new.append(a)
+                        first = np.searchsorted(join, join[a])
+                        own = group[first:np.searchsorted(join, join[a], "right")]
+                        own[own == group[a + step]] = group[a]
+                i = np.array(new, np.int64)
+            found.append(np.sort(np.column_stack([key[i], key[i + step]]), axis=1))
+        both = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+    return run
 
 
 def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -203,10 +219,28 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     firsts = texts.mapInArrow(_deal_lines(min_words, buckets), _DEALT).groupBy("bucket").applyInArrow(_first_of_each, _DEALT).checkpoint()
 
     masks = block_masks(n_lines)
-    pairs = (firsts.select("key", "print").mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>")
-             .groupBy("bucket").applyInArrow(_close_prints, "a long, b long").distinct().checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    groups = connected_components(_similar(pairs, _texts_of(texts, wanted), percent)).select(F.col("node").alias("key"), "label")
+
+    def close(rows: DataFrame, connect: bool) -> DataFrame:
+        dealt_prints = rows.mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>, part array<long>")
+        return dealt_prints.groupBy("bucket").applyInArrow(_close_prints(connect), "a long, b long").distinct().checkpoint()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        return _similar(pairs, _texts_of(texts, wanted), percent).checkpoint()
+
+    pairs = close(firsts.select("key", "print", F.col("key").alias("part")), connect=True)
+    links = verified(pairs)
+    failed = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).exceptAll(links).checkpoint()
+    if not failed.isEmpty():
+        # All lines that were connected through a failed pair, with the part that still holds together.
+        whole = connected_components(pairs, "a", "b").select(F.col("node").alias("key"), F.col("label").alias("whole"))
+        broken = failed.join(whole, F.col("src") == F.col("key")).select("whole").distinct()
+        parts = connected_components(links).select(F.col("node").alias("key"), F.col("label").alias("part"))
+        prints = firsts.select(F.explode(F.arrays_zip("key", "print")).alias("x")).select("x.*")
+        again = whole.join(broken, "whole", "left_semi").join(parts, "key", "left").join(prints, "key")
+        more = close(again.select(F.array("key").alias("key"), F.array("print").alias("print"), F.array(F.coalesce("part", "key")).alias("part")), connect=False)
+        links = links.unionByName(verified(more))
+    groups = connected_components(links).select(F.col("node").alias("key"), "label")
     grouped = firsts.select(F.explode(F.arrays_zip("key", "id", "place")).alias("x")).select("x.*").join(groups, "key")
     stays = grouped.groupBy("label").agg(F.min(F.struct("id", "place")).alias("stays"))
     alike = grouped.join(stays, "label").where(F.struct("id", "place") != F.col("stays")).select("id", "place")
