@@ -199,12 +199,39 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "key long, line string").join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
 
 
+def edit_distance(one: str, other: str, enough: int = 0) -> int:
+    """Edits between two texts; any number up to ``enough`` once there are certainly no more."""
+    a, b = (np.frombuffer(x.encode("utf-32-le", "replace"), np.uint32) for x in (one, other))
+    for _ in range(2):  # what both begin and end with needs no edit
+        n = min(len(a), len(b))
+        differs = np.flatnonzero(a[:n] != b[:n])
+        same = differs[0] if len(differs) else n
+        a, b = a[same:][::-1], b[same:][::-1]
+    if max(len(a), len(b)) <= enough:
+        return max(len(a), len(b))
+    places = np.arange(len(b) + 1)
+    row = places.copy()
+    for i, sign in enumerate(a.tolist()):
+        new = np.minimum(row[1:] + 1, row[:-1] + (b != sign))
+        row = np.minimum.accumulate(np.append(i + 1, new) - places) + places
+    return int(row[-1])
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            fits = []
+            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                allowed = max(len(one), len(other)) * (100 - percent) // 100
+                fits.append(edit_distance(one, other, allowed) <= allowed)
+            yield batch.select([0, 1]).rename_columns(["src", "dst"]).filter(pa.array(fits, pa.bool_()))
+
+    # Few rows, but each takes long: without this they would end up in one task.
+    n_pairs, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(n_pairs // 5000, min(n_pairs // 50, 4 * cores))
     side = lambda x: texts.select(F.col("key").alias(x), F.col("line").alias(f"line_{x}"))
-    longest = F.greatest(F.char_length("line_a"), F.char_length("line_b"))
-    allowed = F.floor(longest * (100 - percent) / 100).cast("int")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "line_a", "line_b").repartition(tasks, "a", "b")
+            .mapInArrow(run, "src long, dst long"))
 
 
 def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:

@@ -86,6 +86,11 @@ def test_repeated_lines(spark):
         (None, "a b c d e f", 1, 0, 9), (6, "kept", 2, 1, 9), (7, "", 2, 2, 9)}
 
 
+def test_edit_distance():
+    for one, other, expected in (("", "", 0), ("abc", "", 3), ("kitten", "sitting", 3), ("aaa", "aa", 1), ("née x", "nee y", 2), ("ab", "ba", 2)):
+        assert lines.edit_distance(one, other) == lines.edit_distance(other, one) == expected
+
+
 def test_fingerprint_blocks_find_every_close_pair():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 2**63, 200).astype(np.uint64)
