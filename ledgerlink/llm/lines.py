@@ -199,22 +199,36 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "key long, line string").join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
 
 
-def edit_distance(one: str, other: str, enough: int = 0) -> int:
-    """Edits between two texts; any number up to ``enough`` once there are certainly no more."""
-    a, b = (np.frombuffer(x.encode("utf-32-le", "replace"), np.uint32) for x in (one, other))
-    for _ in range(2):  # what both begin and end with needs no edit
-        n = min(len(a), len(b))
-        differs = np.flatnonzero(a[:n] != b[:n])
-        same = differs[0] if len(differs) else n
-        a, b = a[same:][::-1], b[same:][::-1]
-    if max(len(a), len(b)) <= enough:
-        return max(len(a), len(b))
-    places = np.arange(len(b) + 1)
-    row = places.copy()
-    for i, sign in enumerate(a.tolist()):
-        new = np.minimum(row[1:] + 1, row[:-1] + (b != sign))
-        row = np.minimum.accumulate(np.append(i + 1, new) - places) + places
-    return int(row[-1])
+def edit_distance(one: str, other: str, enough: int | None = None) -> int:
+    """Edits between two texts; with ``enough``, any number above it once there are certainly more.
+
+    A column of the edit table is kept as two whole numbers, whose bits say where it rises and falls
+    from one row to the next (Myers' bit-vector method), so a column costs a few operations.
+    """
+    if len(one) > len(other):
+        one, other = other, one
+    if enough is not None and len(other) - len(one) > enough:
+        return len(other) - len(one)
+    if not one:
+        return len(other)
+    places: dict[str, int] = {}
+    for i, sign in enumerate(one):
+        places[sign] = places.get(sign, 0) | 1 << i
+    last, every = 1 << len(one) - 1, (1 << len(one)) - 1
+    rises, falls, edits = every, 0, len(one)
+    for left, sign in zip(range(len(other) - 1, -1, -1), other):
+        equal = places.get(sign, 0)
+        level = ((equal & rises) + rises ^ rises) | equal
+        more, fewer = falls | every & ~(level | rises), rises & level
+        if more & last:
+            edits += 1
+            if enough is not None and edits - left > enough:
+                return edits - left
+        elif fewer & last:
+            edits -= 1
+        more, fewer, equal = more << 1 | 1, fewer << 1, equal | falls
+        rises, falls = (fewer | ~(equal | more)) & every, more & equal & every
+    return edits
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
