@@ -65,6 +65,13 @@ def line_hashes(block: WordBlock) -> np.ndarray:
     return run_hash(run_sums(block.hash), block.first[:-1], block.first[1:])
 
 
+def line_sizes(block: WordBlock) -> np.ndarray:
+    """Characters of each line's normalised text: its words, joined by one space."""
+    chars = np.concatenate([[0], np.cumsum(block.inside & ((block.data & 0xC0) != 0x80))])
+    words = np.concatenate([[0], np.cumsum(chars[block.end] - chars[block.start])])
+    return words[block.first[1:]] - words[block.first[:-1]] + np.maximum(block.counts - 1, 0)
+
+
 def simhash(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """64-bit fingerprints of the runs ``words[first:first + count]`` (count > 0)."""
     if not len(first):
@@ -96,31 +103,31 @@ def _deal_lines(min_words: int, buckets: int):
                 keys = line_hashes(block)[some]
                 _, one, back = np.unique(keys, return_index=True, return_inverse=True)
                 prints = simhash(block.hash, block.first[some[one]], block.counts[some[one]])[back]
-                parts.append((keys.view(np.int64), prints.view(np.int64), ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
+                parts.append((keys.view(np.int64), prints.view(np.int64), line_sizes(block)[some], ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
             if not parts:
                 continue
-            key, prints, id_, place = (np.concatenate(x) for x in zip(*parts))
+            key, prints, size, id_, place = (np.concatenate(x) for x in zip(*parts))
             if not len(key):
                 continue
             first = _earliest(key, id_, place)
             bucket = (mix(key[first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             other = (mix(place[~first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            yield deal({"key": (bucket, key[first]), "print": (bucket, prints[first]), "id": (bucket, id_[first]), "place": (bucket, place[first]),
+            yield deal({"key": (bucket, key[first]), "print": (bucket, prints[first]), "size": (bucket, size[first]), "id": (bucket, id_[first]), "place": (bucket, place[first]),
                         "gone_id": (other, id_[~first]), "gone_place": (other, place[~first])})
 
     return run
 
 
-_DEALT = "bucket long, key array<long>, print array<long>, id array<long>, place array<long>, gone_id array<long>, gone_place array<long>"
+_DEALT = "bucket long, key array<long>, print array<long>, size array<long>, id array<long>, place array<long>, gone_id array<long>, gone_place array<long>"
 
 
 def _first_of_each(table: pa.Table) -> pa.Table:
     """Of equal lines in a bucket the earliest stays, the others are gone."""
-    key, prints, ids, place = (dealt(table, x) for x in ("key", "print", "id", "place"))
+    key, prints, size, ids, place = (dealt(table, x) for x in ("key", "print", "size", "id", "place"))
     first = _earliest(key, ids, place)
     gone_id = np.concatenate([ids[~first], dealt(table, "gone_id")])
     same, gone = np.zeros(first.sum(), np.int64), np.zeros(len(gone_id), np.int64)
-    row = {"key": (same, key[first]), "print": (same, prints[first]), "id": (same, ids[first]), "place": (same, place[first]),
+    row = {"key": (same, key[first]), "print": (same, prints[first]), "size": (same, size[first]), "id": (same, ids[first]), "place": (same, place[first]),
            "gone_id": (gone, gone_id),
            "gone_place": (gone, np.concatenate([place[~first], dealt(table, "gone_place")]))}
     return pa.Table.from_batches([deal(row)])
@@ -140,24 +147,28 @@ def _deal_prints(masks: list[np.uint64], buckets: int):
     def run(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            key, prints, part = dealt(table, "key"), dealt(table, "print").view(np.uint64), dealt(table, "part")
+            key, prints, size, part = dealt(table, "key"), dealt(table, "print").view(np.uint64), dealt(table, "size"), dealt(table, "part")
             joins = np.concatenate([mix((prints & m) + np.uint64(i)) for i, m in enumerate(masks)])
             bucket = (joins % np.uint64(buckets)).astype(np.int64)
             if len(bucket):
-                yield deal({"join": (bucket, joins.view(np.int64)), "key": (bucket, np.tile(key, len(masks))), "print": (bucket, np.tile(prints.view(np.int64), len(masks))), "part": (bucket, np.tile(part, len(masks)))})
+                columns = {"key": key, "print": prints.view(np.int64), "size": size, "part": part}
+                yield deal({"join": (bucket, joins.view(np.int64))} | {name: (bucket, np.tile(x, len(masks))) for name, x in columns.items()})
 
     return run
 
 
-def _close_prints(connect: bool):
-    """Pairs of lines of different parts whose fingerprints are close; enough to ``connect`` them, or all."""
+def _close_prints(connect: bool, percent: int):
+    """Pairs of lines of different parts whose fingerprints are close; enough to ``connect`` them, or all.
+
+    Lines whose lengths alone need too many edits are no pair.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        join, key, prints, part = (dealt(table, x) for x in ("join", "key", "print", "part"))
+        join, key, prints, size, part = (dealt(table, x) for x in ("join", "key", "print", "size", "part"))
         _, back, times = np.unique(join, return_inverse=True, return_counts=True)
         some = times[back] > 1
         order = np.lexsort((key[some], prints[some], join[some]))
-        join, key, prints, part = join[some][order], key[some][order], prints[some][order].view(np.uint64), part[some][order]
+        join, key, prints, size, part = (x[some][order] for x in (join, key, prints.view(np.uint64), size, part))
         group = np.arange(len(key))
         found = [np.zeros((0, 2), np.int64)]
         for step in range(1, len(join)):
@@ -165,6 +176,7 @@ def _close_prints(connect: bool):
             if not len(i):
                 break
             i = i[(part[i] != part[i + step]) & (group[i] != group[i + step])]
+            i = i[np.abs(size[i] - size[i + step]) <= np.maximum(size[i], size[i + step]) * (100 - percent) // 100]
             i = i[np.bitwise_count(prints[i] ^ prints[i + step]) <= DIFFERENT_BITS]
             if connect:
                 new = []
@@ -262,14 +274,14 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     masks = block_masks(n_lines)
 
     def close(rows: DataFrame, connect: bool) -> DataFrame:
-        dealt_prints = rows.mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>, part array<long>")
-        return dealt_prints.groupBy("bucket").applyInArrow(_close_prints(connect), "a long, b long").distinct().checkpoint()
+        dealt_prints = rows.mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>, size array<long>, part array<long>")
+        return dealt_prints.groupBy("bucket").applyInArrow(_close_prints(connect, percent), "a long, b long").distinct().checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         return _similar(pairs, _texts_of(texts, wanted), percent).checkpoint()
 
-    pairs = close(firsts.select("key", "print", F.col("key").alias("part")), connect=True)
+    pairs = close(firsts.select("key", "print", "size", F.col("key").alias("part")), connect=True)
     links = verified(pairs)
     failed = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).exceptAll(links).checkpoint()
     if not failed.isEmpty():
@@ -277,9 +289,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
         whole = connected_components(pairs, "a", "b").select(F.col("node").alias("key"), F.col("label").alias("whole"))
         broken = failed.join(whole, F.col("src") == F.col("key")).select("whole").distinct()
         parts = connected_components(links).select(F.col("node").alias("key"), F.col("label").alias("part"))
-        prints = firsts.select(F.explode(F.arrays_zip("key", "print")).alias("x")).select("x.*")
+        prints = firsts.select(F.explode(F.arrays_zip("key", "print", "size")).alias("x")).select("x.*")
         again = whole.join(broken, "whole", "left_semi").join(parts, "key", "left").join(prints, "key")
-        more = close(again.select(F.array("key").alias("key"), F.array("print").alias("print"), F.array(F.coalesce("part", "key")).alias("part")), connect=False)
+        more = close(again.select(F.array("key").alias("key"), F.array("print").alias("print"), F.array("size").alias("size"), F.array(F.coalesce("part", "key")).alias("part")), connect=False)
         links = links.unionByName(verified(more))
     groups = connected_components(links).select(F.col("node").alias("key"), "label")
     grouped = firsts.select(F.explode(F.arrays_zip("key", "id", "place")).alias("x")).select("x.*").join(groups, "key")

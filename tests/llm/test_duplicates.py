@@ -91,6 +91,17 @@ def test_edit_distance():
         assert lines.edit_distance(one, other) == lines.edit_distance(other, one) == expected
 
 
+def test_edits_above_the_allowed_number_stay_above_it():
+    for one, other, edits in (("kitten", "sitting", 3), ("abcdef", "fedcba", 6), ("a" * 200, "b" * 150, 200), ("", "abc", 3)):
+        for enough in range(edits + 2):
+            assert (lines.edit_distance(one, other, enough) <= enough) == (edits <= enough)
+
+
+def test_line_sizes_count_normalised_characters():
+    block, _, _ = lines.normalised_lines(pa.array(["Née, x!\n\n  a  b ", "", "ß"]))
+    assert lines.line_sizes(block).tolist() == [5, 0, 3, 0, 1]
+
+
 def test_fingerprint_blocks_find_every_close_pair():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 2**63, 200).astype(np.uint64)
