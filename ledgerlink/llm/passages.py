@@ -13,7 +13,7 @@ goes.  The search is a relative Lempel-Ziv parse with the whole corpus as its re
 Blocks that are equal within an Arrow batch meet there: only the earliest goes on to the index, the
 others are known to be repeated.  The commonest anchors (a fixed number) are indexed window by
 window.  So a passage that a third of all documents share costs a row per batch, and no task gathers
-what stands around it.  Hashes have 64 bits (an anchor's) and 32 (a window's under its anchor).
+what stands around it.  Anchors and windows are told apart by 64-bit hashes.
 
 Ids are integers.  Defined cases: a null text or one without words has nothing removed; null ids
 come before all others; rows that share an id count as one document; an empty table gives an empty
@@ -53,7 +53,7 @@ class Factors:
     def __init__(self, block: WordBlock, size: int):
         n = len(block)
         self.text = self.start = self.count = np.zeros(0, np.int64)
-        self.anchor, self.window = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.anchor = self.window = np.zeros(0, np.uint64)
         if n < size:
             return
         sums = run_sums(block.hash)
@@ -72,7 +72,7 @@ class Factors:
         self.start = first - block.first[self.text]
         self.count = np.diff(np.append(opens, len(windows)))
         self.anchor = grams[anchor[first]]
-        self.window = (run_hash(sums, windows, windows + size) >> np.uint64(32)).astype(np.uint32)
+        self.window = run_hash(sums, windows, windows + size)
 
 
 def _spread(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def _index_rows(size: int, buckets: int, common: np.ndarray):
             if not len(id_):
                 continue
             begin = np.cumsum(count) - count
-            content = np.add.reduceat(mix(window.astype(np.uint64) + (_spread(count)[1].astype(np.uint64) << np.uint64(32))), begin)
+            content = np.add.reduceat(mix(window + (_spread(count)[1].astype(np.uint64) << np.uint64(32))), begin)
             known = _later(mix(content) ^ anchor ^ count.astype(np.uint64), id_, place >> 32)
 
             alone = contains(common, anchor)
@@ -121,14 +121,15 @@ def _index_rows(size: int, buckets: int, common: np.ndarray):
             rest = ~alone & ~known
             key = np.concatenate([anchor[rest], mix(anchor[owner[single]] + window[single])])
             bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
-            counts = np.concatenate([count[rest], np.ones(single.sum(), np.int64)])
+            # The key of a single window already has its hash: a count of 0 stands for it.
+            counts = np.concatenate([count[rest], np.zeros(single.sum(), np.int64)])
             of_known = (mix(place[known].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             yield deal({
                 "key": (bucket, key.view(np.int64)),
                 "id": (bucket, np.concatenate([id_[rest], id_[owner[single]]])),
                 "place": (bucket, np.concatenate([place[rest], place[owner[single]] + (step[single] << 32)])),
                 "count": (bucket, counts.astype(np.int8)),
-                "window": (np.repeat(bucket, counts), np.concatenate([window[whole], window[single]]).view(np.int32)),
+                "window": (np.repeat(bucket, counts), window[whole].view(np.int64)),
                 "known_id": (of_known, id_[known]), "known_place": (of_known, place[known]), "known_count": (of_known, count[known].astype(np.int8)),
             })
 
@@ -138,12 +139,15 @@ def _index_rows(size: int, buckets: int, common: np.ndarray):
 def _repeated(table: pa.Table) -> pa.Table:
     """The repeated stretches among the blocks of one bucket."""
     key, ids, place, count = (dealt(table, x) for x in ("key", "id", "place", "count"))
-    window = dealt(table, "window")
+    single = count == 0
+    count = np.where(single, 1, count).astype(np.int64)
+    owner, step = _spread(count)
+    window = np.zeros(len(owner), np.uint64)
+    window[~single[owner]] = dealt(table, "window").view(np.uint64)
     _, back, times = np.unique(key, return_inverse=True, return_counts=True)
     shared = times[back] > 1
-    owner, step = _spread(count.astype(np.int64))
     some = shared[owner]
-    owner, step, window = owner[some], step[some], window[some].view(np.uint32)
+    owner, step, window = owner[some], step[some], window[some]
     start = (place[owner] >> 32) + step
     later = np.flatnonzero(_later(mix(key[owner].view(np.uint64) + window), ids[owner], start))
     new = np.ones(len(later), bool)
@@ -163,7 +167,7 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.hash("text").alias("mark"), "doc_id", "text")
     n_words, common = frequent_keys(documents, lambda block: Factors(block, size).anchor, 100, COMMON_ANCHORS)
     index = keyed.select("id", "mark", "text").mapInArrow(_index_rows(size, 1 + n_words // WORDS_PER_BUCKET, common), (
-        "bucket long, key array<long>, id array<long>, place array<long>, count array<byte>, window array<int>, "
+        "bucket long, key array<long>, id array<long>, place array<long>, count array<byte>, window array<long>, "
         "known_id array<long>, known_place array<long>, known_count array<byte>"))
     stretches = index.groupBy("bucket").applyInArrow(_repeated, "id long, mark int, start int, count int")
     per_text = stretches.groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))

@@ -8,11 +8,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink.llm import lines, passages, similar
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Nine words; the middle five have so small a hash that windows around them gather there.
+SHARED = "river cloud north sun star wood bird rain rain"
 
 
 def groups_by_brute_force(rows, size, percent):
@@ -68,6 +71,14 @@ def test_repeated_passages(documents, corpus):
     assert Counter(tuple(r) for r in passages.remove_repeats(documents).collect()) == expected
 
 
+@pytest.mark.parametrize("common", [passages.COMMON_ANCHORS, 0])
+def test_different_text_around_a_shared_passage_stays(spark, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON_ANCHORS", common)
+    around = [F.hex(F.xxhash64("id", F.lit(i))) for i in range(11)]
+    texts = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *around, F.lit(SHARED)).alias("text"))
+    assert passages.remove_repeats(texts).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def _different_bits(one, other):
     block, _, _ = lines.normalised_lines(pa.array([one, other]))
     a, b = lines.simhash(block.hash, block.first[:-1], block.counts)
