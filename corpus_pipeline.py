@@ -17,11 +17,15 @@ from ledgerlink.session import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without a letter go.  A missing ``lang`` is filled in."""
+    """Documents in a language; those without a letter go.  A missing ``lang`` is filled in.
+
+    Without labels to learn from, the language stays ``und`` and the documents stay too.
+    """
     network = language.fit_network(docs, ~jobs.held_out())
     found = language.identify(docs.select(F.struct("*").alias("row"), "text"), network, id_column="row")
     lang = F.coalesce("row.lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    written = (F.col("lang_pred") != language.UNKNOWN) | F.col("row.text").rlike(r"\p{L}")
+    return found.where(written).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
