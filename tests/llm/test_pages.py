@@ -45,6 +45,17 @@ def test_content_without_article_markup_is_found_by_the_wrapper(spark):
         assert r["text"] == f"Story {r['page_id']}\n" + " ".join([f"text of {r['page_id']}"] * 20)
 
 
+def texts_of(spark, pages):
+    df = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in html.extract_text(df).orderBy("page_id").collect()]
+
+
+def test_class_names_of_whole_pages_and_parts_of_names_hide_nothing(spark):
+    bodies = ["<body class='single no-sidebar comments-open'><article class='post comments'>a<div class='no-sidebar'>b</div><div class='wide sidebar'>c</div></article>",
+              "<body id=header><main role='banner'>d<p id=comments>e</p></main>"]
+    assert texts_of(spark, [("http://h/", b) for b in bodies]) == ["a\nb", "d"]
+
+
 def test_wrappers_are_union_free_expressions():
     fold = html.fold("<ul> <li> # </li> <li> # </li> <li> # </li> </ul>".split())
     assert fold == ["<ul>", "(<li> # </li>)+", "</ul>"]
