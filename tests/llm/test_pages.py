@@ -33,7 +33,7 @@ def test_articles(spark):
     pages = [(i, "http://h/" + str(i), PAGE.format(body=b), 1) for i, b in bodies.items()] + [(4, None, None, 1), (5, "http://h/5", "", 1), (None, "http://h/6", "<article>only", 1)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, host int")
     got = {r["page_id"]: r["text"] for r in html.extract_text(df).collect()}
-    assert got == {1: "One & two\na bc d\ne", 2: "Two\nx <y>", 3: "", 4: "", 5: "", None: "only"}
+    assert got == {1: "One & two\na bc d\ne", 2: "Two\nx <y>", 3: "no article here", 4: "", 5: "", None: "only"}
     assert html.extract_text(df.limit(0)).count() == 0
 
 
@@ -50,6 +50,15 @@ def texts_of(spark, pages):
     return [r["text"] for r in html.extract_text(df).orderBy("page_id").collect()]
 
 
+def test_every_template_of_a_host_keeps_its_text(spark):
+    one = "<body><div>Menu</div><div><p>Story {0}</p><p>{0} is long enough</p></div>"
+    other = "<body><p>Menu</p><table><tr><td>Row {0}</td></tr></table>"
+    bodies = ["<article>Marked</article>", *(one.format(i) for i in "abc"), *(other.format(i) for i in "de")]
+    expected = ["Marked", *(f"Story {i}\n{i} is long enough" for i in "abc"), "Row d", "Row e"]
+    assert texts_of(spark, [("http://h/", b) for b in bodies]) == expected
+    assert texts_of(spark, [(None, b) for b in bodies]) == expected
+
+
 def test_class_names_of_whole_pages_and_parts_of_names_hide_nothing(spark):
     bodies = ["<body class='single no-sidebar comments-open'><article class='post comments'>a<div class='no-sidebar'>b</div><div class='wide sidebar'>c</div></article>",
               "<body id=header><main role='banner'>d<p id=comments>e</p></main>"]
