@@ -59,6 +59,13 @@ def test_every_template_of_a_host_keeps_its_text(spark):
     assert texts_of(spark, [(None, b) for b in bodies]) == expected
 
 
+def test_only_text_that_all_pages_have_in_one_place_belongs_to_the_template(spark):
+    page = "<body><div><h2>News</h2><p>{0}</p>{1}<h3>Share this</h3></div>"
+    bodies = [page.format("one", ""), page.format("News", "<ul><li>only here</li></ul>"), page.format("two", "")]
+    assert texts_of(spark, [("http://h/", b) for b in bodies]) == ["one", "News\nonly here", "two"]
+    assert texts_of(spark, [("http://h/", bodies[0])] * 2) == ["News\none\nShare this"] * 2
+
+
 def test_class_names_of_whole_pages_and_parts_of_names_hide_nothing(spark):
     bodies = ["<body class='single no-sidebar comments-open'><article class='post comments'>a<div class='no-sidebar'>b</div><div class='wide sidebar'>c</div></article>",
               "<body id=header><main role='banner'>d<p id=comments>e</p></main>"]
