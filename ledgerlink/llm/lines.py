@@ -11,7 +11,9 @@
    between the parts that it leaves are tried as well, so no link is lost.
 4. Of each connected group of lines, one occurrence stays: the earliest.
 
-Lines of fewer than ``min_words`` words always stay.  Copies meet in their Arrow batch first, so a
+Lines of fewer than ``min_words`` words always stay.  In scripts written without spaces, two Chinese
+or Japanese characters count as a word, or four Thai, Lao, Tibetan, Burmese or Khmer ones, and the
+SimHash also takes each pair of neighbouring characters.  Copies meet in their Arrow batch first, so a
 line that a third of all documents share costs a row per batch.  A pair of lines that differ in more
 bits is not found: with one changed word in fifty that is about every second pair.
 
@@ -46,6 +48,11 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[ord("0"):ord("9") + 1] = ord("0")
 
+# Scripts written without spaces: first and last character, and quarters of a word that one stands for.
+UNSPACED = ((0x0E00, 0x109F, 1), (0x1780, 0x17FF, 1), (0x3040, 0x30FF, 2), (0x3400, 0x4DBF, 2), (0x4E00, 0x9FFF, 2), (0xF900, 0xFAFF, 2), (0xFF66, 0xFF9D, 2))
+_UNSPACED_LEAD = np.zeros(256, bool)
+_UNSPACED_LEAD[[0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0]] = True
+
 
 def normalised_lines(texts: pa.Array) -> tuple[WordBlock, np.ndarray, np.ndarray]:
     """The words of every line, and each line's text and number in it."""
@@ -60,6 +67,37 @@ def normalised_lines(texts: pa.Array) -> tuple[WordBlock, np.ndarray, np.ndarray
     return WordBlock(plain, _SIGNS), text, np.arange(len(lines)) - (offsets[:-1] - offsets[0])[text]
 
 
+def unspaced_characters(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and part of a word (in quarters) of each character of a script written without spaces."""
+    lead = np.flatnonzero(_UNSPACED_LEAD[block.data])
+    end = lead + np.where(block.data[lead] == 0xF0, 4, 3)
+    lead, end = lead[end <= len(block.data)], end[end <= len(block.data)]
+    a, b, c = (block.data[lead + i].astype(np.int64) for i in range(3))
+    code = np.where(a == 0xF0, (b & 63) << 12 | (c & 63) << 6, (a & 15) << 12 | (b & 63) << 6 | c & 63)
+    part = np.zeros(len(code), np.int64)
+    for first, last, quarters in UNSPACED:
+        part[(a != 0xF0) & (code >= first) & (code <= last)] = quarters
+    part[(a == 0xF0) & (code >= 0x20000)] = 2  # rare Chinese characters
+    some = part > 0
+    return lead[some], end[some], part[some]
+
+
+def line_units(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What lines are fingerprinted by: hashes, the first of each line, and each line's length in words."""
+    start, end, part = unspaced_characters(block)
+    if not len(start):
+        return block.hash, block.first, block.counts
+    line = np.searchsorted(block.offsets, start, "right") - 1
+    pair_end = end.copy()
+    joined = (end[:-1] == start[1:]) & (line[:-1] == line[1:])
+    pair_end[:-1][joined] = end[1:][joined]
+    owner = np.concatenate([block.doc, line])
+    order = np.argsort(owner, kind="stable")
+    units = np.concatenate([block.hash, block.bytes_hash(start, pair_end)])[order]
+    length = block.counts + np.bincount(line, part, minlength=len(block.counts)).astype(np.int64) // 4
+    return units, np.searchsorted(owner[order], np.arange(len(block.counts) + 1)), length
+
+
 def line_hashes(block: WordBlock) -> np.ndarray:
     """One hash per line, from its words in order."""
     return run_hash(run_sums(block.hash), block.first[:-1], block.first[1:])
@@ -99,10 +137,11 @@ def _deal_lines(min_words: int, buckets: int):
             parts = []
             for a, b in text_blocks(texts):
                 block, text, number = normalised_lines(texts.slice(a, b - a))
-                some = np.flatnonzero(block.counts >= min_words)
+                units, first_unit, length = line_units(block)
+                some = np.flatnonzero((length >= min_words) & (block.counts > 0))
                 keys = line_hashes(block)[some]
                 _, one, back = np.unique(keys, return_index=True, return_inverse=True)
-                prints = simhash(block.hash, block.first[some[one]], block.counts[some[one]])[back]
+                prints = simhash(units, first_unit[some[one]], np.diff(first_unit)[some[one]])[back]
                 parts.append((keys.view(np.int64), prints.view(np.int64), line_sizes(block)[some], ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
             if not parts:
                 continue

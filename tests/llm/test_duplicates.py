@@ -97,6 +97,20 @@ def test_repeated_lines(spark):
         (None, "a b c d e f", 1, 0, 9), (6, "kept", 2, 1, 9), (7, "", 2, 2, 9)}
 
 
+def test_long_lines_without_spaces_are_compared(spark):
+    chinese, thai, short = "今天天气很好我们一起去公园散步吧", "วันนี้อากาศดีมากเราไปเดินเล่นกันเถอะ", "阅读更多"
+    text = "\n".join([chinese, thai, short])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{short}\nkept")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(docs).collect()} == {1: text, 2: short, 3: f"{short}\nkept"}
+
+
+def test_characters_without_spaces_are_fingerprinted_in_pairs():
+    block, _, _ = lines.normalised_lines(pa.array(["ab 天气好", "好", "née “x” 𠀀𠀁"]))
+    units, first, length = lines.line_units(block)
+    assert first.tolist() == [0, 5, 7, 12] and length.tolist() == [3, 1, 4]
+    assert units[2] == lines.normalised_lines(pa.array(["天气"]))[0].hash[0]
+
+
 def test_edit_distance():
     for one, other, expected in (("", "", 0), ("abc", "", 3), ("kitten", "sitting", 3), ("aaa", "aa", 1), ("née x", "nee y", 2), ("ab", "ba", 2)):
         assert lines.edit_distance(one, other) == lines.edit_distance(other, one) == expected
