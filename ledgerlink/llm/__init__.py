@@ -2,6 +2,6 @@
 
 Each module is one operator on a table of texts: packing, quality rules, web archives,
 near-duplicate joins, page extraction, language-model scores, benchmark decontamination,
-language identification, and line and passage de-duplication.  ``jobs`` applies them to the
-tables ``documents`` and ``pages`` of a folder.
+language identification, line, passage and exact de-duplication, short codes for vectors, and
+repair of conversations.  ``jobs`` applies them to the tables of a folder.
 """

@@ -1,4 +1,4 @@
-"""Ready-made jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` of a folder.
+"""Ready-made jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` of a folder.
 
 Each takes ``(spark, folder)``, applies one operator to the whole table and returns a compact
 result: ids, counts and digests of what the operator produced.
@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import archive, decontamination, html, language, lines, packing, passages, pseudo_likelihood, quality, similar
+from ledgerlink.llm import archive, copies, decontamination, html, language, lines, packing, passages, pseudo_likelihood, quality, similar, vector_codes
 from ledgerlink.session import work_path
 
 
@@ -91,3 +91,14 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with the error of each and of its label."""
+    coded = vector_codes.add_label_errors(vector_codes.compress(table(spark, folder, "embeddings")))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one of equal text that stays: that with the largest id."""
+    return copies.find_copies(table(spark, folder, "documents"))
