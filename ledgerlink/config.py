@@ -6,8 +6,8 @@ import datetime as dt
 from dataclasses import dataclass, replace
 
 
-def _as_datetime(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
+def _as_datetime(value) -> dt.datetime | None:
+    if value is None or isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
@@ -24,11 +24,12 @@ class ReconParams:
 
     The GL period is half open (``start <= journal_date < end``); the downstream
     period includes both ends (``start <= request_datetime <= end``), as the
-    source systems define them.  ``products`` are matched exactly as stored; None means every product.
+    source systems define them.  A period without ``start`` or ``end`` is open on that side.
+    ``products`` are matched exactly as stored; None means every product.
     """
 
-    start: dt.datetime = dt.datetime(2024, 8, 1)
-    end: dt.datetime = dt.datetime(2024, 9, 1)
+    start: dt.datetime | None = dt.datetime(2024, 8, 1)
+    end: dt.datetime | None = dt.datetime(2024, 9, 1)
     account: str = "2110399"
     products: tuple[str, ...] | None = ("saver_wadiah_ib", "hajj_plan")
     batch_id: str = "batch-0001"
@@ -48,6 +49,9 @@ class ReconParams:
     def with_period(self, start, end) -> "ReconParams":
         return replace(self, start=_as_datetime(start), end=_as_datetime(end))
 
+    def at_any_time(self) -> "ReconParams":
+        return replace(self, start=None, end=None)
+
     def with_products(self, products) -> "ReconParams":
         return replace(self, products=tuple(products))
 

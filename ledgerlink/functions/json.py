@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlink.functions.amounts import parse_locale_amount
+
 REFERENCE_FIELDS = ("nomor_referensi", "nomor_referensi_fwd", "keterangan")
 _CORRUPT = "_corrupt_record"
 
@@ -89,6 +91,21 @@ def parse_fields(raw, keys=REFERENCE_FIELDS) -> Column:
     return F.struct(*fields, F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
+def parse_amount(raw, key: str) -> Column:
+    """Struct of a field's ``amount``, whether it is ``present`` (not absent or null), and ``valid``.
+
+    JSON text is read as ``parse_locale_amount`` does; a JSON number is its own value, rounded half
+    up to two places; anything else is 0.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    fields = parse_fields(raw, (key,))
+    text = fields[key]
+    number = F.when(text.rlike(r"^-?[0-9]"), _number_literal(raw, key))
+    exact = F.coalesce(number.try_cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    amount = F.when(number != '"', exact).otherwise(parse_locale_amount(text))
+    return F.struct(amount.alias("amount"), text.isNotNull().alias("present"), fields["valid"].alias("valid"))
+
+
 def is_json_object(raw) -> Column:
     """True when the text is exactly one complete JSON object."""
     raw = F.col(raw) if isinstance(raw, str) else raw

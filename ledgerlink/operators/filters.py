@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.dates import ntz_literal
@@ -30,8 +30,17 @@ def period_closed(df: DataFrame, column: str, start: dt.datetime, end: dt.dateti
     return df.where((c >= _ts(start)) & (c <= _ts(end)))
 
 
+def in_period(column: str, start: dt.datetime | None, end: dt.datetime | None, end_inclusive: bool) -> Column:
+    """Whether a time lies in a period; a limit that is None holds for every time."""
+    c = F.col(column)
+    after = c >= _ts(start) if start else F.lit(True)
+    before = F.lit(True) if not end else c <= _ts(end) if end_inclusive else c < _ts(end)
+    return after & before
+
+
 def period(df: DataFrame, column: str, start, end, end_inclusive: bool) -> DataFrame:
-    return (period_closed if end_inclusive else period_half_open)(df, column, start, end)
+    """Rows of a period, which may be open on either side."""
+    return df.where(in_period(column, start, end, end_inclusive))
 
 
 def account_filter(df: DataFrame, account: str, column: str = "fl_account") -> DataFrame:

@@ -87,8 +87,11 @@ def _months_frame(spark, labels: list[str]) -> DataFrame:
 # ---- comparison-derived reports -------------------------------------------------
 
 def keep_first_per_key(ds: DataFrame) -> DataFrame:
-    """One row per normalised downstream key: its newest request, fixed tie order, raw values."""
-    side = downstream_side(ds, text_nulls=False)
+    """One row per normalised downstream key, as the report shows it: its newest request, with a fixed tie order.
+
+    Spellings of a missing value are null before rows are compared.
+    """
+    side = downstream_side(ds)
     best = side.groupBy("key").agg(F.min("d").alias("d"))
     return best.select(
         "key",
@@ -169,6 +172,23 @@ def reconciliation_counts(gl: DataFrame, ds: DataFrame, params: ReconParams) ->
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns])
 
 
+def unmatched_rows(gl: DataFrame, ds: DataFrame) -> DataFrame:
+    """Keys without a counterpart when a missing reference matches nothing, with the rows they have.
+
+    The null key is then a break on each side that has it, instead of hiding those of the other side.
+    """
+    g = gl.select(comparison_key("REFERENCE_NO").alias("key"), F.lit(1).alias("_g"), F.lit(0).alias("_d"))
+    d = ds.select(comparison_key("nomor_referensi").alias("key"), F.lit(0).alias("_g"), F.lit(1).alias("_d"))
+    per_key = g.unionByName(d).groupBy("key").agg(F.sum("_g").alias("_g"), F.sum("_d").alias("_d"))
+
+    def open_on(side: str, other: str, status: str) -> Column:
+        return F.when((F.col(side) > 0) & (F.col("key").isNull() | (F.col(other) == 0)),
+                      F.struct(F.lit(status).alias("Status_Compare"), F.col(side).alias("rows")))
+
+    sides = F.array_compact(F.array(open_on("_d", "_g", Status.DOWNSTREAM_ONLY), open_on("_g", "_d", Status.GL_ONLY)))
+    return per_key.select("key", F.inline(sides))
+
+
 def daily_reconciliation_counts(cmp: Comparison) -> DataFrame:
     """Report rows per day of their survivor's time and status."""
     ds = cmp.downstream_rows().select(F.to_date("_at").alias("day"), "Status_Compare")

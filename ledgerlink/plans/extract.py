@@ -1,9 +1,9 @@
 """The two extracts of a reconciliation: GL lines and downstream postings.
 
 Both are lazy DataFrames.  Filters sit directly on the scanned columns so they
-reach the parquet reader, and the JSON of a request is parsed only after the
-period, product and join have cut the rows down, so a malformed payload outside
-the scope cannot affect a run.
+reach the parquet reader.  The JSON of a request is parsed once, when its time is
+in the period, and a payload that cannot be read is set aside.  Staging and
+writing are the work of ``plans.batch``.
 """
 
 from __future__ import annotations
@@ -67,21 +67,21 @@ class DownstreamExtract:
     quarantine: DataFrame
 
 
-def downstream_scope(src: Sources, params: ReconParams = ReconParams()) -> DataFrame:
+def downstream_scope(src: Sources, params: ReconParams = ReconParams(), accounts: DataFrame | None = None) -> DataFrame:
     """In-scope history x posting x account rows with the parsed request fields.
 
     Columns: history, the raw history columns, the posting and account columns
     (with product_id), and ``_req`` (struct of the three reference fields plus
     ``valid``).  Each payload is parsed once, before the join, and its text
     only travels on where it cannot be read.  ``params.products`` None means
-    every non-null product.
+    every non-null product; ``accounts`` replaces the accounts of the products.
     """
     history = union_event_histories(src.event_history_external, src.event_history_externals)
     history = period(history, "request_datetime", params.start, params.end, params.downstream_end_inclusive)
     # A filter on the fields cannot move below the generator, where it would parse again.
     history = history.select("*", F.explode(F.array(parse_fields("request_data", REFERENCE_FIELDS))).alias("_req"))
     history = history.withColumn("request_data", F.when(~F.col("_req.valid"), F.col("request_data")))
-    accounts = product_filter(src.account_created, params.products)
+    accounts = product_filter(src.account_created, params.products) if accounts is None else accounts
     postings = account_posting_join(src.gl_posting, accounts)
     return posting_event_join(history, postings, ["account_id", "amount", "jenis_mutasi", "branch_code", "product_id"])
 

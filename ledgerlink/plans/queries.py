@@ -23,7 +23,7 @@ from ledgerlink.functions.text import comparison_key, normalize_key, null_tokens
 from ledgerlink.operators import filters, joins
 from ledgerlink.operators.components import connected_components
 from ledgerlink.operators.stats import approx_distinct, approx_quantiles, bernoulli_sample, top_counts
-from ledgerlink.plans import analysis, batch, extract, reports
+from ledgerlink.plans import amount_checks, analysis, batch, causes, corrections, extract, reports
 from ledgerlink.plans.batch import BatchPaths
 from ledgerlink.plans.breaks import upsert_months
 from ledgerlink.plans.staged_checks import key_column_check
@@ -515,3 +515,43 @@ def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
 def break_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Unreconciled references and their amounts per day and direction."""
     return analysis.break_exposure(_comparison(spark, folder))
+
+
+# ---- explaining and correcting breaks ---------------------------------------------------------
+
+def described_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References missing from the ledger that the text of a journal without a known one names."""
+    _, gl, ds = _extracts(spark, folder)
+    return corrections.described_references(gl, reports.compare(gl, ds))
+
+
+def swapped_digit_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger references that are a missing downstream one with two digits exchanged, on the same day and amount."""
+    _, gl, ds = _extracts(spark, folder)
+    return corrections.swapped_digit_references(gl, ds, reports.compare(gl, ds))
+
+
+def break_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The most likely cause of every reference that fails to reconcile."""
+    return causes.break_causes(_sources(spark, folder), DEFAULT)
+
+
+def null_keys_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreconciled references when rows without a reference match nothing."""
+    _, gl, ds = _extracts(spark, folder)
+    return analysis.unmatched_rows(gl, ds)
+
+
+def fee_leg_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Events posted in several legs, and whether those add up to the requested amount."""
+    return amount_checks.fee_leg_postings(_sources(spark, folder))
+
+
+def nominal_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per product and day whose amount differs from their request's."""
+    return amount_checks.nominal_amount_check(spark, _sources(spark, folder), f"{_fresh_root(spark, 'nominal_amounts')}/postings")
+
+
+def reversed_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger references with debits and credits, netted, and whether they hide a break."""
+    return amount_checks.reversed_references(_sources(spark, folder), DEFAULT)

@@ -206,12 +206,7 @@ GL_ANTI_JOIN_SQL = BASE + """
 SELECT JOURNAL_NO, JOURNALDATE, REFERENCE_NO, """ + _key("REFERENCE_NO") + """ AS key, DESCRIPTION
 FROM gl WHERE NOT EXISTS (SELECT 1 FROM dsk d WHERE d.key IS NOT DISTINCT FROM """ + _key("gl.REFERENCE_NO") + ")"
 
-KEEP_FIRST_PER_KEY_SQL = BASE + """
-SELECT key, request_datetime, nomor_referensi_fwd, branch_code, keterangan FROM (
-  SELECT """ + _key("nomor_referensi") + """ AS key, request_datetime, nomor_referensi_fwd, branch_code, keterangan,
-         row_number() OVER (PARTITION BY """ + _key("nomor_referensi") + """ ORDER BY request_datetime DESC NULLS LAST,
-           nomor_referensi_fwd ASC NULLS LAST, branch_code ASC NULLS LAST, keterangan ASC NULLS LAST) AS rn
-  FROM ds) WHERE rn = 1"""
+KEEP_FIRST_PER_KEY_SQL = BASE + "SELECT key, request_datetime, fwd AS nomor_referensi_fwd, branch AS branch_code, descr AS keterangan FROM ds_surv"
 
 SEQUENCE_NUMBER_SQL = (
     "SELECT row_number() OVER (ORDER BY request_datetime DESC NULLS LAST, key ASC NULLS LAST) AS No, key, "

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerlink.plans import breaks_sql
 from ledgerlink.plans import queries as q
 from ledgerlink.plans import reconcile_sql as sql
 from ledgerlink.plans import source_sql
@@ -39,6 +40,13 @@ CASES = {
     "late_postings": (q.late_postings, sql.LATE_POSTINGS_SQL),
     "double_posted_lines": (q.double_posted_lines, sql.DOUBLE_POSTED_LINES_SQL),
     "break_exposure": (q.break_exposure, sql.BREAK_EXPOSURE_SQL),
+    "described_references": (q.described_references, breaks_sql.DESCRIBED_REFERENCES_SQL),
+    "swapped_digit_references": (q.swapped_digit_references, breaks_sql.SWAPPED_DIGIT_REFERENCES_SQL),
+    "break_causes": (q.break_causes, breaks_sql.BREAK_CAUSES_SQL),
+    "null_keys_unmatched": (q.null_keys_unmatched, breaks_sql.UNMATCHED_ROWS_SQL),
+    "fee_leg_postings": (q.fee_leg_postings, breaks_sql.FEE_LEG_POSTINGS_SQL),
+    "nominal_amount_check": (q.nominal_amount_check, breaks_sql.NOMINAL_AMOUNT_CHECK_SQL),
+    "reversed_references": (q.reversed_references, breaks_sql.REVERSED_REFERENCES_SQL),
     "journal_line_join": (q.journal_line_join, source_sql.JOURNAL_LINE_JOIN_SQL),
     "journal_projection": (q.journal_projection, source_sql.JOURNAL_PROJECTION_SQL),
     "period_half_open": (q.period_half_open, source_sql.PERIOD_HALF_OPEN_SQL),
