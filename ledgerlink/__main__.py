@@ -4,9 +4,10 @@
         --start 2024-08-01 --end 2024-09-01 --account 2110399 \
         --products saver_wadiah_ib hajj_plan --batch-id batch-0001
 
-Tables are read from ``<tables>/<name>.parquet`` or over JDBC with --jdbc-url.  The ledger may
-live in a database of its own (--gl-jdbc-url); --jdbc-options and --gl-jdbc-options name JSON files
-with the connection's options, such as driver, user and password.  Outputs go under
+Tables are read from ``<tables>/<name>.parquet``, or over JDBC with --database.  The ledger may live
+in a database of its own (--gl-database).  Both name JSON files with the fields of
+``sources.jdbc.Database``: url, options such as driver, user and password, and table names.
+Outputs go under
 ``<root>/<batch-id>/``.  Each run gets a new batch id; give one to resume a stopped batch.
 """
 
@@ -19,25 +20,20 @@ import uuid
 from ledgerlink.config import ReconParams
 from ledgerlink.plans.batch import reconcile_batch
 from ledgerlink.session import build_session
-from ledgerlink.sources.jdbc import load_jdbc_sources
+from ledgerlink.sources.jdbc import Database, read_databases
 from ledgerlink.sources.tables import load_sources
 
 
-def _options(path: str | None) -> dict:
-    if not path:
-        return {}
+def _database(path: str) -> Database:
     with open(path, encoding="utf-8") as f:
-        return json.load(f)
+        return Database(**json.load(f))
 
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="ledgerlink", description="Reconcile a GL period against downstream postings.")
     p.add_argument("--tables", help="folder holding <table>.parquet for the six source tables")
-    p.add_argument("--jdbc-url", help="read the source tables from this JDBC URL instead")
-    p.add_argument("--jdbc-driver", help="JDBC driver class")
-    p.add_argument("--jdbc-options", help="JSON file with further options of the connection")
-    p.add_argument("--gl-jdbc-url", help="read the ledger tables from this JDBC URL")
-    p.add_argument("--gl-jdbc-options", help="JSON file with the options of the ledger's connection")
+    p.add_argument("--database", help="JSON file that describes the database to read from instead")
+    p.add_argument("--gl-database", help="JSON file that describes the database of the ledger tables")
     p.add_argument("--root", required=True, help="shared folder for staged extracts, reports and summaries")
     p.add_argument("--start", default="2024-08-01")
     p.add_argument("--end", default="2024-09-01")
@@ -46,14 +42,14 @@ def main(argv=None) -> None:
     p.add_argument("--batch-id", default=None)
     p.add_argument("--skip-if-downstream-empty", action="store_true")
     args = p.parse_args(argv)
-    if not (args.tables or args.jdbc_url):
-        p.error("give --tables or --jdbc-url")
+    if not (args.tables or args.database):
+        p.error("give --tables or --database")
 
     spark = build_session()
-    if args.jdbc_url:
-        props = {**({"driver": args.jdbc_driver} if args.jdbc_driver else {}), **_options(args.jdbc_options)}
-        gl_props = {**props, **_options(args.gl_jdbc_options)} if args.gl_jdbc_url else None
-        src = load_jdbc_sources(spark, args.jdbc_url, props, gl_url=args.gl_jdbc_url, gl_properties=gl_props)
+    if args.database:
+        downstream = _database(args.database)
+        gl = _database(args.gl_database) if args.gl_database else downstream
+        src = read_databases(spark, gl, downstream)
     else:
         src = load_sources(spark, args.tables)
     params = ReconParams(start=args.start, end=args.end, account=args.account, products=tuple(args.products),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.config import ReconParams, Status
@@ -196,6 +196,34 @@ def daily_reconciliation_counts(cmp: Comparison) -> DataFrame:
     return ds.unionByName(gl).groupBy("day", "Status_Compare").agg(F.count(F.lit(1)).alias("keys"))
 
 
+def daily_open_backlog(gl: DataFrame, ds: DataFrame) -> DataFrame:
+    """How many references still wait for their counterpart at the end of each day.
+
+    A reference appears on each side on the day of its earliest row there, and waits from the earlier
+    day to the later one.  Null keys are left out.
+    """
+    g = gl.select(comparison_key("REFERENCE_NO").alias("key"), F.to_date("JOURNALDATE").alias("posted"))
+    d = ds.select(comparison_key("nomor_referensi").alias("key"), F.to_date("request_datetime").alias("requested"))
+    keys = g.unionByName(d, allowMissingColumns=True).where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.min("posted").alias("posted"), F.min("requested").alias("requested"))
+    waits = ~F.col("posted").eqNullSafe(F.col("requested"))
+    first = F.least("posted", "requested")
+
+    def change(own: str) -> Column:
+        """What a key does to the counts on the day when it appears on one side."""
+        opens = waits & (F.col(own) == first)
+        clears = waits & ~opens
+        one = lambda condition: F.coalesce(condition.cast("long"), F.lit(0).cast("long"))
+        return F.when(F.col(own).isNotNull(), F.struct(
+            F.col(own).alias("day"), one(opens).alias("opened"), one(clears).alias("cleared"),
+            (one(opens) if own == "requested" else -one(clears)).alias("_ledger"), (one(opens) if own == "posted" else -one(clears)).alias("_downstream")))
+
+    days = keys.select(F.inline(F.array_compact(F.array(change("posted"), change("requested"))))).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("opened", "cleared", "_ledger", "_downstream")])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each day of the calendar
+    return days.select("day", F.sum("_ledger").over(so_far).alias("awaiting_ledger"), F.sum("_downstream").over(so_far).alias("awaiting_downstream"), "opened", "cleared")
+
+
 def mismatch_by_branch(cmp: Comparison) -> DataFrame:
     """Unreconciled keys per printed branch code and direction."""
     ds = cmp.downstream_rows().where(F.col("Status_Compare") == Status.DOWNSTREAM_ONLY).select(
@@ -358,7 +386,7 @@ def history_with_validity(src: Sources) -> DataFrame:
 
 
 def request_json_quarantine(src: Sources) -> DataFrame:
-    """Every stored history row whose payload is not exactly one JSON object."""
+    """Every stored history row whose payload is not exactly one JSON object; the extracts leave these out."""
     h = history_with_validity(src)
     return h.where(~F.col("_req.valid")).select("history", "event_id", "request_datetime", "request_data")
 
@@ -497,3 +525,21 @@ def break_exposure(cmp: Comparison) -> DataFrame:
         (F.coalesce(F.col("g.debit"), zero) + F.coalesce(F.col("g.credit"), zero)).alias("_amount"))
     return ds.unionByName(gl).groupBy("day", "Status_Compare").agg(
         F.count(F.lit(1)).alias("keys"), F.sum("_amount").cast("decimal(28,2)").alias("amount"))
+
+
+def settlement_accounts(src: Sources) -> DataFrame:
+    """Ledger accounts on which each product's references are posted, most shared references first.
+
+    References of all dates are compared as sets: each key is reduced to one row per product and per
+    account before they meet.
+    """
+    requests = extract.downstream_scope(src, ReconParams(products=None).at_any_time()).where("_req.valid")
+    of_products = requests.select("product_id", comparison_key(F.col("_req.nomor_referensi")).alias("key")).where("key != ''").distinct()
+    of_accounts = extract.journal_lines(src.journal, src.journalitem).select("fl_account", comparison_key("reference_no").alias("key")).where("key != ''").distinct()
+    shared = of_products.join(of_accounts, "key").groupBy("product_id", "fl_account").agg(F.count(F.lit(1)).alias("shared_keys"))
+    sizes = of_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_keys"))
+    products = src.account_created.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("shared_keys"), "fl_account")
+    return products.join(sizes, "product_id", "left").join(shared, "product_id", "left").select(
+        "product_id", "fl_account", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("shared_keys", "product_keys")],
+    ).withColumn("rank", F.row_number().over(best_first))

@@ -28,21 +28,9 @@ from ledgerlink.sources.tables import Sources
 SCHEMA = "key string, Status_Compare string, first_month string, closed_month string"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = staging._fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("state-") and st.isDirectory():
-            out.append(int(name.split("-", 1)[1]))
-    return sorted(out)
-
-
 def read_breaks(spark: SparkSession, root: str) -> DataFrame:
     """The current version of the table (empty when nothing was merged yet)."""
-    versions = _versions(spark, root)
+    versions = staging.versions(spark, root)
     if not versions:
         return spark.createDataFrame([], SCHEMA)
     return spark.read.parquet(f"{root.rstrip('/')}/state-{versions[-1]:06d}")
@@ -88,7 +76,7 @@ def upsert_months(spark: SparkSession, src: Sources, params: ReconParams, months
     for month in [m.strftime("%Y-%m") for m in months]:
         current = read_breaks(spark, root)
         nxt = merge_month(current, inputs, month)
-        versions = _versions(spark, root)
+        versions = staging.versions(spark, root)
         seq = (versions[-1] + 1) if versions else 1
         staging.publish(spark, f"{root.rstrip('/')}/state-{seq:06d}", lambda tmp, df=nxt: df.write.parquet(tmp))
     return read_breaks(spark, root)

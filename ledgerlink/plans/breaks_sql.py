@@ -103,3 +103,43 @@ SELECT key, count(DISTINCT journal_no) AS journals, CAST(sum(d) AS DECIMAL(28,2)
        CAST(sum(d) - sum(c) AS DECIMAL(29,2)) AS net, sum(d) = sum(c) AS cancelled,
        key IN (SELECT key FROM requested WHERE key IS NOT NULL) AS in_downstream
 FROM lines WHERE key IS NOT NULL GROUP BY key HAVING bool_or(d <> 0) AND bool_or(c <> 0)"""
+
+FORWARD_REFERENCE_MATCHES_SQL = _EVIDENCE + f"""
+SELECT d.fwd AS forward_reference, d.key AS downstream_key, g.key AS gl_key, count(DISTINCT d.event_id) AS events, count(DISTINCT g.JOURNAL_NO) AS journals
+FROM (SELECT * REPLACE (trim(fwd, {_WS}) AS fwd) FROM dsk WHERE coalesce(key, '') = '' OR key IN (SELECT key FROM missing)) d
+JOIN (SELECT * REPLACE (trim(fwd, {_WS}) AS fwd) FROM glk WHERE coalesce(key, '') = '' OR key IN (SELECT key FROM unknown)) g ON d.fwd = g.fwd AND d.fwd <> ''
+GROUP BY ALL"""
+
+SETTLEMENT_ACCOUNTS_SQL = f"""
+WITH {HISTORY.strip()},
+p AS (SELECT DISTINCT product_id, {_key(_json_field('nomor_referensi'))} AS key FROM hist h
+      JOIN gl_posting g ON CAST(h.event_id AS VARCHAR) = g.event_id JOIN account_created a ON a.account_id = g.account_id WHERE {VALID} AND product_id IS NOT NULL),
+l AS (SELECT DISTINCT fl_account, {_key('reference_no')} AS key FROM journal JOIN journalitem ON journal_no = fl_journal),
+s AS (SELECT product_id, fl_account, count(*) AS n FROM p JOIN l USING (key) WHERE key <> '' GROUP BY ALL)
+SELECT product_id, fl_account, coalesce(n, 0) AS shared_keys, (SELECT count(*) FROM p WHERE key <> '' AND p.product_id = a.product_id) AS product_keys,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY n DESC, fl_account) AS INTEGER) AS rank
+FROM (SELECT DISTINCT product_id FROM account_created WHERE product_id IS NOT NULL) a LEFT JOIN s USING (product_id)"""
+
+# The same comparison over all dates.
+_EVER = BASE.replace("AND j.journal_date >= TIMESTAMP '2024-08-01 00:00:00' AND j.journal_date < TIMESTAMP '2024-09-01 00:00:00'", "").replace(
+    "AND h.request_datetime BETWEEN TIMESTAMP '2024-08-01 00:00:00' AND TIMESTAMP '2024-09-01 00:00:00'", "")
+
+DAILY_OPEN_BACKLOG_SQL = _EVER + """,
+k AS (SELECT coalesce(d.key, g.key) AS key, r, p FROM (SELECT key, min(CAST(request_datetime AS DATE)) AS r FROM dsk WHERE key IS NOT NULL GROUP BY key) d
+      FULL JOIN (SELECT key, min(CAST(JOURNALDATE AS DATE)) AS p FROM glk WHERE key IS NOT NULL GROUP BY key) g ON d.key = g.key),
+days AS (SELECT r AS day FROM k WHERE r IS NOT NULL UNION SELECT p FROM k WHERE p IS NOT NULL)
+SELECT day, count(*) FILTER (WHERE r <= day AND (p IS NULL OR p > day)) AS awaiting_ledger, count(*) FILTER (WHERE p <= day AND (r IS NULL OR r > day)) AS awaiting_downstream,
+       count(*) FILTER (WHERE least(r, p) = day AND r IS DISTINCT FROM p) AS opened, count(*) FILTER (WHERE greatest(r, p) = day AND r < p OR greatest(r, p) = day AND p < r) AS cleared
+FROM days, k GROUP BY day"""
+
+REFERENCE_REGISTER_SQL = _EVER + f"""
+SELECT coalesce(d.key, g.key) AS key,
+       CASE WHEN d.here IS NULL THEN '{_GL_ONLY}' WHEN g.here THEN 'Cocok' ELSE '{_DS_ONLY}' END AS Status_Compare,
+       d.request_datetime, d.fwd AS nomor_referensi_fwd, d.branch AS branch_code, d.descr AS keterangan, g.JOURNALDATE AS journal_date, g.JOURNAL_NO AS journal_no
+FROM (SELECT *, true AS here FROM ds_surv) d FULL JOIN (SELECT *, true AS here FROM gl_surv) g ON d.key IS NOT DISTINCT FROM g.key"""
+
+TWO_SIDED_STATUS_SQL = BASE + f"""
+SELECT coalesce(d.key, g.key) AS key,
+       CASE WHEN first_request IS NULL THEN '{_GL_ONLY}' WHEN first_posted IS NULL THEN '{_DS_ONLY}' ELSE 'Cocok' END AS Status_Compare, first_request, first_posted
+FROM (SELECT key, min(request_datetime) AS first_request FROM dsk GROUP BY key) d
+FULL JOIN (SELECT key, min(JOURNALDATE) AS first_posted FROM glk GROUP BY key) g ON d.key IS NOT DISTINCT FROM g.key"""

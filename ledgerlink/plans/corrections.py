@@ -69,3 +69,26 @@ def swapped_digit_references(gl: DataFrame, ds: DataFrame, cmp: Comparison) -> D
     matched = cmp.keys.where(F.col("g").isNotNull() & F.col("d").isNotNull()).select(F.col("key").alias("_matched"))
     return pairs.join(matched, F.col("gl_key") == F.col("_matched"), "left").select(
         "gl_key", "downstream_key", "day", "amount", F.col("_matched").isNotNull().alias("gl_matched"))
+
+
+def open_side(rows: DataFrame, key: str, cmp: Comparison) -> DataFrame:
+    """Extract rows with their key as ``key`` where that is missing, empty or a break."""
+    broken = cmp.keys.where((F.col("g").isNull() | F.col("d").isNull()) & F.col("key").isNotNull()).select(F.col("key").alias("_broken"))
+    keyed = rows.withColumn("key", comparison_key(key))
+    return keyed.join(broken, F.col("key") == F.col("_broken"), "left").where(
+        F.col("_broken").isNotNull() | F.col("key").isNull() | (F.col("key") == "")).drop("_broken")
+
+
+def forward_reference_matches(gl: DataFrame, ds: DataFrame, cmp: Comparison) -> DataFrame:
+    """Open references of both sides that carry the same forward reference, with the events and journals behind.
+
+    A missing or mistyped reference is found by the second one.  Rows are counted per reference and
+    forward reference before the sides meet.
+    """
+    def counted(rows: DataFrame, key: str, forward: str, name: str, number: str, ids: str) -> DataFrame:
+        forwards = open_side(rows, key, cmp).select(comparison_key(forward).alias("forward_reference"), F.col("key").alias(name), number).where("forward_reference != ''")
+        return forwards.groupBy("forward_reference", name).agg(F.count_distinct(number).alias(ids))
+
+    requests = counted(ds, "nomor_referensi", "nomor_referensi_fwd", "downstream_key", "event_id", "events")
+    lines = counted(gl, "REFERENCE_NO", "REFERENCE_NO_FWD", "gl_key", "JOURNAL_NO", "journals")
+    return requests.join(lines, "forward_reference").select("forward_reference", "downstream_key", "gl_key", "events", "journals")

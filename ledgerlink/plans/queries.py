@@ -26,16 +26,19 @@ from ledgerlink.operators.stats import approx_distinct, approx_quantiles, bernou
 from ledgerlink.plans import amount_checks, analysis, batch, causes, corrections, extract, reports
 from ledgerlink.plans.batch import BatchPaths
 from ledgerlink.plans.breaks import upsert_months
+from ledgerlink.plans.register import Register, merge_history, register_rows
 from ledgerlink.plans.staged_checks import key_column_check
 from ledgerlink.session import work_path
 from ledgerlink.sources import staging
 from ledgerlink.sources.tables import load_sources
 from ledgerlink.streaming.jobs import (
     HistoryStreams,
+    LedgerStreams,
     run_daily_request_counts,
     run_downstream_extract,
     run_json_quarantine,
     run_reconciliation_status,
+    run_two_sided_status,
 )
 
 DEFAULT = ReconParams()
@@ -321,8 +324,11 @@ def daily_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored request whose JSON payload cannot be read."""
-    return analysis.request_json_quarantine(_sources(spark, folder))
+    """Every stored request whose JSON payload cannot be read, written to a table of their own."""
+    table = f"{_fresh_root(spark, 'quarantine')}/requests"
+    rows = analysis.request_json_quarantine(_sources(spark, folder))
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,3 +561,38 @@ def nominal_amount_check(spark: SparkSession, folder: str) -> DataFrame:
 def reversed_references(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger references with debits and credits, netted, and whether they hide a break."""
     return amount_checks.reversed_references(_sources(spark, folder), DEFAULT)
+
+
+def forward_reference_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreconciled references of both sides that share a forward reference."""
+    _, gl, ds = _extracts(spark, folder)
+    return corrections.forward_reference_matches(gl, ds, reports.compare(gl, ds))
+
+
+def settlement_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger accounts on which each product settles, by shared references."""
+    return analysis.settlement_accounts(_sources(spark, folder))
+
+
+# ---- all dates --------------------------------------------------------------------------------
+
+def daily_open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """References that wait for their counterpart at the end of each day."""
+    _, gl, ds = _extracts(spark, folder, DEFAULT.at_any_time())
+    return analysis.daily_open_backlog(gl, ds)
+
+
+def daily_reference_register(spark: SparkSession, folder: str) -> DataFrame:
+    """A register of every reference's status and rows, built by merging one day after the other."""
+    root = _fresh_root(spark, "register")
+    register = Register(spark, f"{root}/register")
+    merge_history(register, _sources(spark, folder), DEFAULT, f"{root}/days")
+    return register_rows(register.comparison())
+
+
+def streaming_two_sided_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reference's status while ledger and request rows both stream in."""
+    src, root, base = _sources(spark, folder), _fresh_root(spark, "two_sided_status"), folder.rstrip("/")
+    ledger = LedgerStreams(f"{base}/journal.parquet*", f"{base}/journalitem.parquet*")
+    return run_two_sided_status(spark, ledger, _history_streams(folder), src.gl_posting, src.account_created, DEFAULT,
+                                Register(spark, f"{root}/register"), f"{root}/_checkpoint")

@@ -63,12 +63,12 @@ def require_key_columns(gl: DataFrame, downstream: DataFrame) -> None:
         raise MissingKeyColumn(f"key column(s) missing from the extract: {', '.join(missing)}")
 
 
-def _text(df: DataFrame, name: str, default: str | None, text_nulls: bool) -> Column:
+def _text(df: DataFrame, name: str, default: str | None) -> Column:
     c = find_column(df, name)
     if c is None:
         return F.lit(default).cast("string")
     col = F.col(f"`{c}`").cast("string")
-    return null_tokens(col) if text_nulls else col
+    return null_tokens(col)
 
 
 def _typed(df: DataFrame, name: str, sql_type: str) -> Column | None:
@@ -85,13 +85,13 @@ def _present(df: DataFrame, name: str) -> bool:
     return find_column(df, name) is not None
 
 
-def gl_side(gl: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+def gl_side(gl: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, g)`` rows of the GL extract; ``g`` is the survivor struct of each row."""
     date = _typed(gl, "JOURNALDATE", "timestamp_ntz")
     number = _typed(gl, "JOURNAL_NO", "bigint")
-    fwd = _text(gl, "REFERENCE_NO_FWD", ABSENT_FWD_DEFAULT, text_nulls)
-    branch = _text(gl, "BRANCH_CODE", ABSENT_BRANCH_DEFAULT, text_nulls)
-    desc = _text(gl, "DESCRIPTION", ABSENT_DESCRIPTION_DEFAULT, text_nulls)
+    fwd = _text(gl, "REFERENCE_NO_FWD", ABSENT_FWD_DEFAULT)
+    branch = _text(gl, "BRANCH_CODE", ABSENT_BRANCH_DEFAULT)
+    desc = _text(gl, "DESCRIPTION", ABSENT_DESCRIPTION_DEFAULT)
     order = []
     if date is not None:
         order.append(OrderTerm(date, "time"))
@@ -115,18 +115,18 @@ def gl_side(gl: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) ->
     return gl.select(*by, key.alias("key"), survivor_struct(order, payload).alias("g"))
 
 
-def downstream_side(ds: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+def downstream_side(ds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, d)`` rows of the downstream extract; ``d`` is the survivor struct of each row."""
     at = _typed(ds, "REQUEST_DATETIME", "timestamp_ntz")
-    fwd = _text(ds, "NOMOR_REFERENSI_FWD", ABSENT_FWD_DEFAULT, text_nulls)
-    branch = _text(ds, "BRANCH_CODE", ABSENT_BRANCH_DEFAULT, text_nulls)
-    desc = _text(ds, "KETERANGAN", ABSENT_DESCRIPTION_DEFAULT, text_nulls)
+    fwd = _text(ds, "NOMOR_REFERENSI_FWD", ABSENT_FWD_DEFAULT)
+    branch = _text(ds, "BRANCH_CODE", ABSENT_BRANCH_DEFAULT)
+    desc = _text(ds, "KETERANGAN", ABSENT_DESCRIPTION_DEFAULT)
     order = []
     if at is not None:
         order.append(OrderTerm(at, "time", descending=True))
     order += [OrderTerm(c) for n, c in (("NOMOR_REFERENSI_FWD", fwd), ("BRANCH_CODE", branch), ("KETERANGAN", desc)) if _present(ds, n)]
     amount = _typed(ds, "AMOUNT", "decimal(18,2)") if _present(ds, "AMOUNT") else F.lit(None).cast("decimal(18,2)")
-    event_id = _text(ds, "EVENT_ID", None, text_nulls)
+    event_id = _text(ds, "EVENT_ID", None)
     # Rows that still tie (an event's principal and fee postings): the smaller amount, then event id, wins (nulls last).
     order += [OrderTerm(amount, "number"), OrderTerm(event_id)]
     payload = {
@@ -237,14 +237,14 @@ class Comparison:
         return d2g, g2d, summary
 
 
-def compare(gl: DataFrame, downstream: DataFrame, text_nulls: bool = True, by: tuple[str, ...] = ()) -> Comparison:
+def compare(gl: DataFrame, downstream: DataFrame, by: tuple[str, ...] = ()) -> Comparison:
     """Compare two extracts (typed or staged text); raises MissingKeyColumn first.
 
     ``by`` names scope columns present on both sides (a month, a product); keys
     are then compared within each scope value, all in one shuffle.
     """
     require_key_columns(gl, downstream)
-    return Comparison(key_table(gl_side(gl, text_nulls, by), downstream_side(downstream, text_nulls, by), by), by)
+    return Comparison(key_table(gl_side(gl, by), downstream_side(downstream, by), by), by)
 
 
 def mismatch_html(summary: DataFrame) -> DataFrame:
@@ -252,26 +252,29 @@ def mismatch_html(summary: DataFrame) -> DataFrame:
     return summary.select("No", html_row(F.col("Nomor_Referensi"), F.col("Status_Compare")).alias("html"))
 
 
-def reconciliation_digest(summary: DataFrame, params: ReconParams = ReconParams(), block_rows: int = 4096) -> DataFrame:
-    """One row: batch id, period labels, mismatch total and all mismatch rows as HTML.
+def digest_blocks(summary: DataFrame, block_rows: int = 4096) -> DataFrame:
+    """``(block, mismatches, rows_html)``: the mismatches as HTML, ``block_rows`` consecutive ones to a row."""
+    html = mismatch_html(summary).withColumn("block", F.floor((F.col("No") - 1) / block_rows))
+    return html.groupBy("block").agg(
+        F.count(F.lit(1)).alias("mismatches"), F.expr("listagg(html, '') WITHIN GROUP (ORDER BY No)").alias("rows_html"))
 
-    The HTML is concatenated in blocks of ``block_rows`` consecutive numbers in
-    parallel; only the final join of the block strings happens in one task,
-    which is the size of the output value itself.
-    """
-    html = mismatch_html(summary).withColumn("_block", F.floor((F.col("No") - 1) / block_rows))
-    blocks = html.groupBy("_block").agg(
-        F.expr("listagg(html, '') WITHIN GROUP (ORDER BY No)").alias("_html"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    whole = blocks.agg(
-        F.expr("listagg(_html, '') WITHIN GROUP (ORDER BY _block)").alias("_html"),
-        F.sum("_rows").alias("_rows"),
-    )
-    return whole.select(
+
+def digest_header(params: ReconParams, mismatches: Column) -> list[Column]:
+    """Columns that open a notification: batch, period and number of mismatches."""
+    return [
         F.lit(params.batch_id).alias("batch_id"),
         format_report_date(F.lit(params.start.date())).alias("period_start"),
         format_report_date(F.lit(params.end.date())).alias("period_end"),
-        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("mismatch_total"),
-        F.coalesce(F.col("_html"), F.lit(NO_MISMATCH_HTML)).alias("rows_html"),
-    )
+        F.coalesce(mismatches, F.lit(0)).cast("long").alias("mismatch_total"),
+    ]
+
+
+def reconciliation_digest(summary: DataFrame, params: ReconParams = ReconParams(), block_rows: int = 4096) -> DataFrame:
+    """One row: batch id, period labels, mismatch total and all mismatch rows as HTML.
+
+    The blocks are written in parallel; only joining them happens in one task, which is the size of the
+    output value itself.  Batches publish the blocks instead, so that no value grows with the data.
+    """
+    whole = digest_blocks(summary, block_rows).agg(
+        F.expr("listagg(rows_html, '') WITHIN GROUP (ORDER BY block)").alias("_html"), F.sum("mismatches").alias("_rows"))
+    return whole.select(*digest_header(params, F.col("_rows")), F.coalesce("_html", F.lit(NO_MISMATCH_HTML)).alias("rows_html"))

@@ -13,6 +13,9 @@ Restarts resume from the checkpoint folder.  Outputs are exactly once:
   under ``batch=<id>`` and skipped when a replayed batch finds them complete,
   so a batch that is re-run after a failure is never counted twice.
 
+* the two-sided status merges each batch into a register of all keys, where merging rows again
+  changes nothing.
+
 Each ``run_*`` function processes everything available (``availableNow``),
 then returns the output as a batch DataFrame.
 """
@@ -27,9 +30,11 @@ from pyspark.sql import functions as F
 from ledgerlink.config import DOWNSTREAM_COLUMNS, HISTORY_TABLES, ReconParams, Status
 from ledgerlink.functions.json import REFERENCE_FIELDS, parse_fields
 from ledgerlink.functions.text import comparison_key
-from ledgerlink.operators.filters import period, product_filter
+from ledgerlink.operators.filters import account_filter, period, product_filter
+from ledgerlink.operators.compare import with_status
 from ledgerlink.operators.joins import account_posting_join
 from ledgerlink.plans import extract
+from ledgerlink.plans.register import Register
 from ledgerlink.sources import staging
 
 HISTORY_SCHEMA = "event_id bigint, request_datetime timestamp_ntz, response_datetime timestamp_ntz, request_data string"
@@ -153,3 +158,57 @@ def run_reconciliation_status(spark: SparkSession, streams: HistoryStreams, post
     )
     _run(rows.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return spark.read.schema("Nomor_Referensi string, Status_Compare string").parquet(out)
+
+
+# ---- match status per reference while both sides stream in -----------------------------------------
+
+JOURNAL_SCHEMA = "journal_no bigint, journal_date timestamp_ntz, reference_no string"
+JOURNALITEM_SCHEMA = "fl_journal bigint, fl_account string"
+
+
+@dataclass(frozen=True)
+class LedgerStreams:
+    """Where journal headers and lines land: a folder or a glob of parquet files each."""
+
+    journal: str
+    journalitem: str
+    max_files_per_trigger: int | None = None
+
+
+def ledger_stream(spark: SparkSession, streams: LedgerStreams, params: ReconParams) -> DataFrame:
+    """``journal_date, reference_no`` of the account's lines in the period, as soon as both header and line are there.
+
+    Either may come first, however much earlier, so the join's state keeps the rows of the scope.
+    """
+    def read(schema: str, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if streams.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", streams.max_files_per_trigger)
+        return reader.parquet(path)
+
+    headers = period(read(JOURNAL_SCHEMA, streams.journal), "journal_date", params.start, params.end, params.gl_end_inclusive)
+    lines = account_filter(read(JOURNALITEM_SCHEMA, streams.journalitem), params.account)
+    return headers.join(lines, F.col("journal_no") == F.col("fl_journal")).select("journal_date", "reference_no")
+
+
+def run_two_sided_status(spark: SparkSession, ledger: LedgerStreams, requests: HistoryStreams, postings: DataFrame, accounts: DataFrame,
+                         params: ReconParams, register: Register, checkpoint: str) -> DataFrame:
+    """Every reference's status with its first request and posting, whatever order the rows arrive in.
+
+    Each batch is reduced to one row per key and merged into ``register``, which always has one current
+    row per key.
+    """
+    at = lambda column: F.struct(F.col(column).alias("at"))
+    posted = ledger_stream(spark, ledger, params).select(comparison_key("reference_no").alias("key"), at("journal_date").alias("g"))
+    requested = _scoped(history_stream(spark, requests), postings, accounts, params).where(F.col("_req.valid")).select(
+        comparison_key(F.col("_req.nomor_referensi")).alias("key"), at("request_datetime").alias("d"))
+    rows = posted.unionByName(requested, allowMissingColumns=True)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        register.merge(batch.groupBy("key").agg(F.min("g").alias("g"), F.min("d").alias("d")))
+
+    _run(rows.writeStream.foreachBatch(merge), checkpoint)
+    cmp = register.comparison()
+    if cmp is None:
+        return spark.createDataFrame([], "key string, Status_Compare string, first_request timestamp_ntz, first_posted timestamp_ntz")
+    return with_status(cmp.keys).select("key", "Status_Compare", F.col("d.at").alias("first_request"), F.col("g.at").alias("first_posted"))

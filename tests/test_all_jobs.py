@@ -10,9 +10,11 @@ import pytest
 
 from ledgerlink.plans import queries
 
+ELSEWHERE = {"daily_reference_register"}  # merges half a year day by day; test_register runs it on the same tables
+
 JOBS = sorted(
     name for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if not name.startswith("_") and fn.__module__ == queries.__name__
+    if not name.startswith("_") and name not in ELSEWHERE and fn.__module__ == queries.__name__
     and list(inspect.signature(fn).parameters) == ["spark", "folder"]
 )
 

@@ -7,6 +7,7 @@ import datetime
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.config import ReconParams
@@ -18,11 +19,11 @@ from ledgerlink.streaming.jobs import HISTORY_SCHEMA
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
-def _load(spark, folder, tables):
+def _load(spark, folder, tables, schema=None):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     for t in tables:
         df = read_table(spark, folder, t)
-        jdbc.write_table(df.toDF(*[c.upper() for c in df.columns]), url, t, DERBY)
+        jdbc.write_table(df.toDF(*[c.upper() for c in df.columns]), url, f"{schema}.{t}" if schema else t, DERBY)
     return url
 
 
@@ -76,11 +77,11 @@ def test_downstream_query_keeps_long_payloads_and_trailing_blanks_apart(spark, s
 
 def test_whole_batch_over_jdbc_equals_files(spark, sf0001, scratch):
     from ledgerlink.plans.batch import reconcile_batch
-    from ledgerlink.sources.jdbc import PARTITION_COLUMNS, load_jdbc_sources
 
-    url = _load(spark, sf0001, list(PARTITION_COLUMNS))
+    url = _load(spark, sf0001, list(jdbc.PARTITION_COLUMNS))
     # Text loads into Derby as CLOB, which Derby cannot compare with a literal, so filters stay in Spark here.
-    sources = load_jdbc_sources(spark, url, DERBY, 3, push_down=False)
+    database = jdbc.Database(url, DERBY, push_down=False, num_partitions=3)
+    sources = jdbc.read_databases(spark, database, database)
     over_jdbc = reconcile_batch(spark, sources, ReconParams(), f"{scratch}/jdbc").first()
     from_files = reconcile_batch(spark, load_sources(spark, sf0001), ReconParams(), f"{scratch}/files").first()
     assert over_jdbc == from_files
@@ -93,3 +94,34 @@ def test_command_line_batch(spark, sf0001, scratch, capsys):
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert counts["batch_id"].startswith("batch-")
     assert counts["matched"] + counts["downstream_only"] == counts["downstream_to_gl_rows"]
+
+
+def test_batch_over_two_databases(spark, sf0001, scratch):
+    from ledgerlink.plans.batch import BatchPaths, reconcile_batch, reconcile_databases
+    from ledgerlink.sources import staging
+    from ledgerlink.sources.tables import DOWNSTREAM_TABLES, GL_TABLES
+
+    gl, downstream = (
+        jdbc.Database(_load(spark, sf0001, names, schema), DERBY, {t: f"{schema}.{t}" for t in names}, push_down=False, num_partitions=2)
+        for names, schema in ((GL_TABLES, "ledger"), (DOWNSTREAM_TABLES, "core")))
+    runs = [reconcile_databases(spark, gl, downstream, "2024-08-01", "2024-09-01", scratch).first().asDict() for _ in range(2)]
+    first, second = (BatchPaths(scratch, run.pop("batch_id")) for run in runs)
+    assert first.batch_id != second.batch_id and uuid.UUID(first.batch_id).version == 4 and len(first.batch_id) == 36
+    assert runs[0] == runs[1]
+    assert (runs[0]["start_date"], runs[0]["end_date"]) == (datetime.date(2024, 8, 1), datetime.date(2024, 9, 1))
+    from_files = reconcile_batch(spark, load_sources(spark, sf0001), ReconParams(), f"{scratch}/files").first().asDict()
+    assert {k: runs[0][k] for k in from_files if k != "batch_id"} == {k: v for k, v in from_files.items() if k != "batch_id"}
+    for paths in (first, second):
+        for output in (paths.staged_gl, paths.staged_downstream, paths.downstream_to_gl, paths.gl_to_downstream, paths.summary, paths.digest_blocks, paths.digest):
+            assert staging.path_exists(spark, output)
+        blocks = spark.read.parquet(paths.digest_blocks)
+        assert blocks.agg(F.sum("mismatches")).first()[0] == runs[0]["mismatch_rows"] == spark.read.parquet(paths.digest).first()["mismatch_total"]
+
+    # A failed read on either side fails the run, and a wrong date stops it before it reads.
+    for sides in ((jdbc.Database(gl.url, DERBY), downstream), (gl, jdbc.Database(downstream.url, DERBY))):
+        with pytest.raises(Exception, match="(?i)does not exist"):
+            reconcile_databases(spark, *sides, "2024-08-01", "2024-09-01", scratch)
+    nowhere = jdbc.Database("jdbc:derby:memory:nowhere", DERBY)
+    for text in ("01-08-2024", "2024-08", "august"):
+        with pytest.raises(Exception, match="(?i)pars|dates"):
+            reconcile_databases(spark, nowhere, nowhere, text, "2024-09-01", scratch)

@@ -43,6 +43,10 @@ CASES = {
     "described_references": (q.described_references, breaks_sql.DESCRIBED_REFERENCES_SQL),
     "swapped_digit_references": (q.swapped_digit_references, breaks_sql.SWAPPED_DIGIT_REFERENCES_SQL),
     "break_causes": (q.break_causes, breaks_sql.BREAK_CAUSES_SQL),
+    "forward_reference_matches": (q.forward_reference_matches, breaks_sql.FORWARD_REFERENCE_MATCHES_SQL),
+    "settlement_accounts": (q.settlement_accounts, breaks_sql.SETTLEMENT_ACCOUNTS_SQL),
+    "daily_open_backlog": (q.daily_open_backlog, breaks_sql.DAILY_OPEN_BACKLOG_SQL),
+    "streaming_two_sided_status": (q.streaming_two_sided_status, breaks_sql.TWO_SIDED_STATUS_SQL),
     "null_keys_unmatched": (q.null_keys_unmatched, breaks_sql.UNMATCHED_ROWS_SQL),
     "fee_leg_postings": (q.fee_leg_postings, breaks_sql.FEE_LEG_POSTINGS_SQL),
     "nominal_amount_check": (q.nominal_amount_check, breaks_sql.NOMINAL_AMOUNT_CHECK_SQL),
