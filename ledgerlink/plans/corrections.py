@@ -7,11 +7,14 @@ sides must share, with an exact check behind; no reference is compared with all
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.text import WHITESPACE, comparison_key
+from ledgerlink.operators.pairing import pair_nearest
+from ledgerlink.plans.analysis import near_miss_references
 from ledgerlink.plans.reports import Comparison
+from ledgerlink.session import shared_dir
 
 
 def ledger_amount() -> Column:
@@ -92,3 +95,57 @@ def forward_reference_matches(gl: DataFrame, ds: DataFrame, cmp: Comparison) ->
     requests = counted(ds, "nomor_referensi", "nomor_referensi_fwd", "downstream_key", "event_id", "events")
     lines = counted(gl, "REFERENCE_NO", "REFERENCE_NO_FWD", "gl_key", "JOURNAL_NO", "journals")
     return requests.join(lines, "forward_reference").select("forward_reference", "downstream_key", "gl_key", "events", "journals")
+
+
+def open_row_pairs(gl: DataFrame, ds: DataFrame, cmp: Comparison) -> DataFrame:
+    """Open rows of both sides paired one to one by equal amount and nearest time.
+
+    Rows without a reference, or with one that fails to reconcile, find the counterpart that they
+    probably belong to.  Repeated rows count once; an amount of 0 or null pairs with nothing.
+    """
+    requests = open_side(ds, "nomor_referensi", cmp).select(
+        F.col("amount").cast("decimal(19,2)").alias("amount"), "event_id", F.col("request_datetime").alias("requested")).where("amount != 0").distinct()
+    postings = open_side(gl, "REFERENCE_NO", cmp).select(
+        ledger_amount().alias("amount"), F.col("JOURNAL_NO").alias("journal_no"), F.col("JOURNALDATE").alias("posted")).where("amount != 0").distinct()
+    return pair_nearest(requests, postings).select(
+        "event_id", F.col("requested").alias("request_datetime"), "journal_no", F.col("posted").alias("journal_date"), "amount")
+
+
+EVIDENCE = ("forward", "near_miss", "swapped_digits", "described", "amount_time")
+
+
+def proposed_corrections(gl: DataFrame, ds: DataFrame, cmp: Comparison) -> DataFrame:
+    """Downstream references proposed for each open ledger journal, by how much evidence speaks for them.
+
+    The open rows and keys are kept first, since all kinds of evidence read them.  Each kind is reduced to
+    pairs of journal and proposed key; stacked and grouped once, they give one row per pair with what
+    speaks for it.
+    """
+    shared_dir(gl.sparkSession)
+    cmp = Comparison(cmp.keys.where(F.col("g").isNull() | F.col("d").isNull()).checkpoint())
+    gl, ds = open_side(gl, "REFERENCE_NO", cmp).checkpoint(), open_side(ds, "nomor_referensi", cmp).checkpoint()
+    lines = open_side(gl, "REFERENCE_NO", cmp).select(
+        F.col("JOURNAL_NO").alias("journal_no"), F.col("key").alias("gl_key"), comparison_key("REFERENCE_NO_FWD").alias("forward_reference")).distinct()
+    journals = lines.select("journal_no", "gl_key").distinct()
+
+    def by_key(pairs: DataFrame) -> DataFrame:
+        return journals.join(pairs.select("gl_key", "downstream_key").distinct(), "gl_key")
+
+    forward = forward_reference_matches(gl, ds, cmp).select("forward_reference", F.col("gl_key").alias("_key"), "downstream_key")
+    requests = open_side(ds, "nomor_referensi", cmp).select(
+        F.col("key").alias("downstream_key"), "event_id", "request_datetime", F.col("amount").cast("decimal(19,2)").alias("amount")).distinct()
+    found = (
+        lines.join(forward, "forward_reference").where(F.col("gl_key").eqNullSafe(F.col("_key"))),
+        by_key(near_miss_references(cmp)),
+        by_key(swapped_digit_references(gl, ds, cmp)),
+        described_references(gl, cmp),
+        open_row_pairs(gl, ds, cmp).join(requests, ["event_id", "request_datetime", "amount"]).join(journals, "journal_no"),
+    )
+    stacked = None
+    for kind, pairs in zip(EVIDENCE, found):
+        part = pairs.select("journal_no", "gl_key", "downstream_key", *[F.lit(kind == name).alias(name) for name in EVIDENCE])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    proposals = stacked.where("downstream_key != ''").groupBy("journal_no", "gl_key", "downstream_key").agg(*[F.bool_or(name).alias(name) for name in EVIDENCE])
+    votes = sum((F.col(name).cast("int") for name in EVIDENCE), F.lit(0))
+    best_first = Window.partitionBy("journal_no").orderBy(F.desc("votes"), "downstream_key")
+    return proposals.withColumn("votes", votes).withColumn("rank", F.row_number().over(best_first))

@@ -569,6 +569,18 @@ def forward_reference_matches(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.forward_reference_matches(gl, ds, reports.compare(gl, ds))
 
 
+def open_row_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that references leave open, paired by equal amount and nearest time."""
+    _, gl, ds = _extracts(spark, folder)
+    return corrections.open_row_pairs(gl, ds, reports.compare(gl, ds))
+
+
+def proposed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """References proposed for ledger journals without a known one, ranked by the evidence."""
+    _, gl, ds = _extracts(spark, folder)
+    return corrections.proposed_corrections(gl, ds, reports.compare(gl, ds))
+
+
 def settlement_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger accounts on which each product settles, by shared references."""
     return analysis.settlement_accounts(_sources(spark, folder))
