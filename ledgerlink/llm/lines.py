@@ -299,6 +299,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "src long, dst long"))
 
 
+def _between_parts(links: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links of lines as links of the different parts that these belong to."""
+    side = lambda x: parts.select(F.col("key").alias(x), F.col("part").alias(f"part_{x}"))
+    return links.join(side("src"), "src").join(side("dst"), "dst").select(F.col("part_src").alias("src"), F.col("part_dst").alias("dst")).where("src != dst").distinct()
+
+
 def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
     """``documents`` with the repeated lines cut out of ``text``, and ``n_lines`` and ``n_removed``."""
     spark = documents.sparkSession
@@ -316,23 +322,22 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
         dealt_prints = rows.mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>, size array<long>, part array<long>")
         return dealt_prints.groupBy("bucket").applyInArrow(_close_prints(connect, percent), "a long, b long").distinct().checkpoint()
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        return _similar(pairs, _texts_of(texts, wanted), percent).checkpoint()
-
     pairs = close(firsts.select("key", "print", "size", F.col("key").alias("part")), connect=True)
-    links = verified(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    candidates = _texts_of(texts, wanted).checkpoint()
+    links = _similar(pairs, candidates, percent).checkpoint()
+    groups = connected_components(links).select(F.col("node").alias("key"), F.col("label").alias("part")).checkpoint()
     failed = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).exceptAll(links).checkpoint()
     if not failed.isEmpty():
-        # All lines that were connected through a failed pair, with the part that still holds together.
-        whole = connected_components(pairs, "a", "b").select(F.col("node").alias("key"), F.col("label").alias("whole"))
-        broken = failed.join(whole, F.col("src") == F.col("key")).select("whole").distinct()
-        parts = connected_components(links).select(F.col("node").alias("key"), F.col("label").alias("part"))
+        # Each candidate with the part that still holds together.  From here on parts are linked, not lines.
+        parts = wanted.join(groups, "key", "left").select("key", F.coalesce("part", "key").alias("part")).checkpoint()
+        broken = connected_components(_between_parts(failed, parts)).select(F.col("node").alias("part"))
         prints = firsts.select(F.explode(F.arrays_zip("key", "print", "size")).alias("x")).select("x.*")
-        again = whole.join(broken, "whole", "left_semi").join(parts, "key", "left").join(prints, "key")
-        more = close(again.select(F.array("key").alias("key"), F.array("print").alias("print"), F.array("size").alias("size"), F.array(F.coalesce("part", "key")).alias("part")), connect=False)
-        links = links.unionByName(verified(more))
-    groups = connected_components(links).select(F.col("node").alias("key"), "label")
+        again = parts.join(broken, "part", "left_semi").join(prints, "key")
+        more = close(again.select(*[F.array(c).alias(c) for c in ("key", "print", "size", "part")]), connect=False)
+        joined = connected_components(_between_parts(_similar(more, candidates, percent), parts)).select(F.col("node").alias("part"), "label")
+        groups = parts.join(joined, "part", "left").select("key", F.coalesce("label", "part").alias("part"))
+    groups = groups.withColumnRenamed("part", "label")
     grouped = firsts.select(F.explode(F.arrays_zip("key", "id", "place")).alias("x")).select("x.*").join(groups, "key")
     stays = grouped.groupBy("label").agg(F.min(F.struct("id", "place")).alias("stays"))
     alike = grouped.join(stays, "label").where(F.struct("id", "place") != F.col("stays")).select("id", "place")
