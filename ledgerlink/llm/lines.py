@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlink.llm.dealing import deal, dealt
+from ledgerlink.llm.dealing import contains, deal, dealt
 from ledgerlink.llm.words import WordBlock, mix, run_hash, run_sums, text_blocks, text_column
 from ledgerlink.operators.components import connected_components
 from ledgerlink.session import shared_dir
@@ -111,14 +111,26 @@ def line_sizes(block: WordBlock) -> np.ndarray:
 
 
 def simhash(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """64-bit fingerprints of the runs ``words[first:first + count]`` (count > 0)."""
+    """64-bit fingerprints of the runs ``words[first:first + count]`` (count > 0).
+
+    Bits are counted in byte-wide counters, eight to a number, so that differences of eight running sums
+    count all bits of a run; a run of more than 255 words is counted in pieces.
+    """
     if not len(first):
         return np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(len(first)), count)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + first[owner]
-    bits = np.unpackbits(mix(words[at]).view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, np.cumsum(count) - count, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > count[:, None], axis=1).view(np.uint64).ravel()
+    start = np.cumsum(count) - count
+    at = np.arange(count.sum()) + np.repeat(first - start, count)
+    mixed, sums = mix(words[at]), np.zeros((8, len(at) + 1), np.uint64)
+    for bit, total in enumerate(sums):
+        np.cumsum(mixed >> np.uint64(bit) & np.uint64(0x0101010101010101), out=total[1:])
+    pieces = -(-count // 255)
+    first_piece = np.cumsum(pieces) - pieces
+    begin = np.repeat(start, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first_piece, pieces))
+    end = np.minimum(begin + 255, np.repeat(start + count, pieces))
+    ones = np.ascontiguousarray((sums[:, end] - sums[:, begin]).T).view(np.uint8).reshape(-1, 8, 8).transpose(0, 2, 1)[:, :, ::-1].reshape(-1, 64)
+    if len(ones) > len(count):
+        ones = np.add.reduceat(ones, first_piece, axis=0, dtype=np.int32)
+    return np.packbits(ones > count[:, None] // 2, axis=1).view(np.uint64).ravel()
 
 
 def _earliest(keys: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -234,7 +246,12 @@ def _close_prints(connect: bool, percent: int):
 
 
 def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key, line``: normalised text of the wanted lines."""
+    """``key, line``: normalised text of the wanted lines.
+
+    Up to ``BROADCAST_ROWS`` keys go to the tasks, which then write no other lines; more are joined.
+    """
+    few = wanted.count() <= BROADCAST_ROWS
+    held = np.sort(wanted.toArrow()["key"].to_numpy().view(np.uint64)) if few else None
 
     def run(batches):
         for batch in batches:
@@ -242,12 +259,15 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             for a, b in text_blocks(texts):
                 block, _, _ = normalised_lines(texts.slice(a, b - a))
                 keys, one = np.unique(line_hashes(block), return_index=True)
-                lines = pa.array(block.join_words(np.ones(len(block), bool)), pa.binary()).take(pa.array(one))
+                if held is not None:
+                    some = contains(held, keys)
+                    keys, one = keys[some], one[some]
+                chosen = WordBlock(pa.array([block.text(i) for i in one], pa.large_binary()).cast(pa.large_string()), _SIGNS)
+                lines = pa.array(chosen.join_words(np.ones(len(chosen), bool)), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lines.cast(pa.string())], names=["key", "line"])
 
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return documents.select("text").mapInArrow(run, "key long, line string").join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    lines = documents.select("text").mapInArrow(run, "key long, line string")
+    return (lines if few else lines.join(wanted, "key", "left_semi")).groupBy("key").agg(F.first("line").alias("line"))
 
 
 def edit_distance(one: str, other: str, enough: int | None = None) -> int:

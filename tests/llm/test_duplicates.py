@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import lines, passages, similar
+from ledgerlink.llm.words import mix
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -85,6 +86,15 @@ def _different_bits(one, other):
     return int(np.bitwise_count(a ^ b))
 
 
+def test_fingerprints_take_the_majority_of_each_bit():
+    rng = np.random.default_rng(7)
+    words, count = rng.integers(0, 2**63, 3000).astype(np.uint64), np.array([1, 2, 7, 255, 256, 900])
+    first = np.array([5, 0, 40, 100, 101, 2000])
+    bits = np.unpackbits(mix(words).view(np.uint8).reshape(-1, 8), axis=1).astype(int)
+    expected = [np.packbits(2 * bits[a:a + n].sum(axis=0) > n).view(np.uint64)[0] for a, n in zip(first, count)]
+    assert lines.simhash(words, first, count).tolist() == expected
+
+
 def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank " * 4
     near = next(x for w in line.split() for x in [line.replace(w, w + "s", 1)] if 0 < _different_bits(line, x) <= lines.DIFFERENT_BITS)
