@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
+
+import pytest
 
 from ledgerlink.llm import archive, html
 
@@ -77,3 +80,11 @@ def test_wrappers_are_union_free_expressions():
     assert fold == ["<ul>", "(<li> # </li>)+", "</ul>"]
     one, other = ([[x, False] for x in t.split()] for t in ("<p> # </p> <hr>", "<p> # </p> <b> # </b> <hr>"))
     assert html.wrapper_text(html.merge(one, other)) == "<p> # </p> [<b>] [#] [</b>] <hr>"
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<p>" + "<b>x" * 250_000, "<p>" + "<i>x</i> " * 110_000, "<p>a</p>" + "<p " * 300_000])
+def test_broken_long_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    text = "".join(t for kind, _, t in html.read_page(page) if kind == "text")
+    assert time.process_time() - start < 20
+    assert text.count("x") == page.count("x")
