@@ -2,20 +2,21 @@
 
 1. Lines are normalised: capitals, digits and signs don't count.  Of lines that are then equal, the
    earliest (by document id, then place) stays.
-2. Each different line gets a 64-bit SimHash of its words.  Fingerprints are cut into blocks; two
-   that differ in at most ``DIFFERENT_BITS`` agree in all but so many blocks, so lines are joined on
-   every such choice of blocks.  More lines get more and smaller blocks and so longer keys: that
-   changes the work, not the pairs.
-3. Pairs are verified by the edit distance of their normalised text.  Of a group with close
-   fingerprints only as many pairs are tried as connect it.  Where one of these fails, all pairs
-   between the parts that it leaves are tried as well, so no link is lost.
+2. Each different line gets a 64-bit SimHash of its words, and its words are dealt to parts by their
+   hash.  The blocks to join on are made of whole parts: two parts of six for short lines, one of more
+   parts for long ones.  A changed word touches two parts at most, so by the pigeonhole principle lines
+   with few changes share a block.  Blocks of fingerprint bits would not do: lines that are 80% alike
+   differ in a dozen bits, and blocks short enough to survive that are shared by chance everywhere.
+3. Lines that share a block and whose fingerprints differ in at most ``DIFFERENT_BITS`` are verified by
+   the edit distance of their normalised text.  Of the lines of a block only as many pairs are tried as
+   connect them.  Where one of these fails, all pairs between the parts that it leaves are tried as well.
 4. Of each connected group of lines, one occurrence stays: the earliest.
 
 Lines of fewer than ``min_words`` words always stay.  In scripts written without spaces, two Chinese
 or Japanese characters count as a word, or four Thai, Lao, Tibetan, Burmese or Khmer ones, and the
 SimHash also takes each pair of neighbouring characters.  Copies meet in their Arrow batch first, so a
-line that a third of all documents share costs a row per batch.  A pair of lines that differ in more
-bits is not found: with one changed word in fifty that is about every second pair.
+line that a third of all documents share costs a few rows per batch.  Of all pairs of lines that are
+80% alike, well over nine in ten are found; most of the others are short and differ in several words.
 
 Ids are integers.  Defined cases: a null text has no lines and stays null; null ids come before all
 others; rows that share id and text count as one document; an empty table gives an empty result; all
@@ -37,7 +38,11 @@ from ledgerlink.llm.words import WordBlock, mix, run_hash, run_sums, text_blocks
 from ledgerlink.operators.components import connected_components
 from ledgerlink.session import shared_dir
 
-DIFFERENT_BITS = 3
+DIFFERENT_BITS = 18
+SHORT_LINE = 24  # words from which a line's blocks are single parts
+PARTS = 6  # of a short line; a long one has as many per SHORT_LINE words
+PARTS_USED = 2 * PARTS
+BLOCK_WORDS = 4  # least words of a block of a long line
 LINES_PER_BUCKET = 10_000
 BROADCAST_ROWS = 1_000_000
 NO_ID = -(2**63)
@@ -141,106 +146,160 @@ def _earliest(keys: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarra
     return out
 
 
+def block_keys(units: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of the lines ``units[first:first + count]``: the line's number and the block's hash, whatever the order of words.
+
+    Lines of nearly twice the length at which parts double also get the blocks of the next length, so
+    that they meet slightly longer ones.  Lines of a few words also have blocks that leave out one word.
+    """
+    start = np.cumsum(count) - count
+    words, line = mix(units[np.arange(count.sum()) + np.repeat(first - start, count)]), np.repeat(np.arange(len(count)), count)
+    found = []
+
+    def deal_words(lines: np.ndarray, parts: np.ndarray, used: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sum and number of the words in each of the first ``used`` parts of the chosen lines."""
+        some = np.flatnonzero(lines[line])
+        part = ((words[some] >> np.uint64(8)) % parts[line[some]]).astype(np.int64)
+        some, part = some[part < used], part[part < used]
+        slot, sums = line[some] * used + part, np.zeros(len(count) * used, np.uint64)
+        np.add.at(sums, slot, words[some])
+        return sums.reshape(-1, used), np.bincount(slot, minlength=len(sums)).reshape(-1, used)
+
+    short = count < SHORT_LINE
+    sums, times = deal_words(short, np.full(len(count), PARTS, np.uint64), PARTS)
+    for i, j in combinations(range(PARTS), 2):
+        chosen = np.flatnonzero(short & (times[:, i] + times[:, j] >= np.minimum(BLOCK_WORDS - 1, (count + 1) // 2)))
+        found.append((chosen, sums[chosen, i] + sums[chosen, j]))
+    few, whole = (count > 2) & (count < 8), sums.sum(axis=1, dtype=np.uint64)
+    left_out = np.flatnonzero(few[line])
+    found += [(np.flatnonzero(few), whole[few]), (line[left_out], whole[line[left_out]] - words[left_out])]
+
+    level = np.floor(np.log2(np.maximum(count, 1) / SHORT_LINE)).astype(np.int64)
+    above = np.floor(np.log2(np.maximum(count, 1) / SHORT_LINE / 0.85)).astype(np.int64)
+    for lines, height in ((~short, level), ((above > level) & (above >= 0), above)):
+        sums, times = deal_words(lines, (PARTS << np.maximum(height, 0)).astype(np.uint64), PARTS_USED)
+        chosen, part = np.nonzero(times >= BLOCK_WORDS)
+        found.append((chosen, sums[chosen, part]))
+    return np.concatenate([x for x, _ in found]), mix(np.concatenate([x for _, x in found]))
+
+
+def _earliest(keys: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which rows are the earliest of their key."""
+    order = np.lexsort((place, ids, keys))
+    out = np.zeros(len(keys), bool)
+    out[order[np.append(True, np.diff(keys[order]) != 0)[:len(order)]]] = True
+    return out
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _deal_lines(min_words: int, buckets: int):
+    """Lines dealt by their text, and their blocks dealt by the block's hash."""
+
     def run(batches):
         for batch in batches:
             texts = text_column(batch.column(2))
             ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            parts = []
+            places, blocks, known = [], [], np.zeros(0, np.uint64)
             for a, b in text_blocks(texts):
                 block, text, number = normalised_lines(texts.slice(a, b - a))
                 units, first_unit, length = line_units(block)
                 some = np.flatnonzero((length >= min_words) & (block.counts > 0))
                 keys = line_hashes(block)[some]
-                _, one, back = np.unique(keys, return_index=True, return_inverse=True)
-                prints = simhash(units, first_unit[some[one]], np.diff(first_unit)[some[one]])[back]
-                parts.append((keys.view(np.int64), prints.view(np.int64), line_sizes(block)[some], ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
-            if not parts:
-                continue
-            key, prints, size, id_, place = (np.concatenate(x) for x in zip(*parts))
-            if not len(key):
+                places.append((keys.view(np.int64), ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
+                new, one = np.unique(keys, return_index=True)
+                one = some[one[~contains(known, new)]]
+                known = np.union1d(known, new)
+                blocks.append(_blocks_of(line_hashes(block)[one], units, first_unit[one], np.diff(first_unit)[one], line_sizes(block)[one]))
+            if not sum(len(x) for x, *_ in places):
                 continue
+            key, id_, place = (np.concatenate(x) for x in zip(*places))
             first = _earliest(key, id_, place)
-            bucket = (mix(key[first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            other = (mix(place[~first].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            yield deal({"key": (bucket, key[first]), "print": (bucket, prints[first]), "size": (bucket, size[first]), "id": (bucket, id_[first]), "place": (bucket, place[first]),
-                        "gone_id": (other, id_[~first]), "gone_place": (other, place[~first])})
+            bucket, other = _bucket(key[first], buckets), _bucket(place[~first], buckets)
+            join, *columns = (np.concatenate(x) for x in zip(*blocks))
+            join_bucket = _bucket(join, buckets)
+            yield deal({"key": (bucket, key[first]), "id": (bucket, id_[first]), "place": (bucket, place[first]), "gone_id": (other, id_[~first]), "gone_place": (other, place[~first]),
+                        "join": (join_bucket, join)} | {name: (join_bucket, x) for name, x in zip(("line", "print", "size"), columns)})
 
     return run
 
 
-_DEALT = "bucket long, key array<long>, print array<long>, size array<long>, id array<long>, place array<long>, gone_id array<long>, gone_place array<long>"
+def _blocks_of(keys: np.ndarray, units: np.ndarray, first: np.ndarray, count: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash of each block of the lines, with the line's key, fingerprint and size."""
+    line, join = block_keys(units, first, count)
+    return join.view(np.int64), keys.view(np.int64)[line], simhash(units, first, count).view(np.int64)[line], size.astype(np.int32)[line]
 
 
-def _first_of_each(table: pa.Table) -> pa.Table:
-    """Of equal lines in a bucket the earliest stays, the others are gone."""
-    key, prints, size, ids, place = (dealt(table, x) for x in ("key", "print", "size", "id", "place"))
-    first = _earliest(key, ids, place)
-    gone_id = np.concatenate([ids[~first], dealt(table, "gone_id")])
-    same, gone = np.zeros(first.sum(), np.int64), np.zeros(len(gone_id), np.int64)
-    row = {"key": (same, key[first]), "print": (same, prints[first]), "size": (same, size[first]), "id": (same, ids[first]), "place": (same, place[first]),
-           "gone_id": (gone, gone_id),
-           "gone_place": (gone, np.concatenate([place[~first], dealt(table, "gone_place")]))}
-    return pa.Table.from_batches([deal(row)])
+_PLACES = "bucket long, key array<long>, id array<long>, place array<long>, gone_id array<long>, gone_place array<long>"
+_BLOCKS = "join array<long>, line array<long>, print array<long>, size array<int>"
 
 
-def block_masks(n_lines: int) -> list[np.uint64]:
-    """Masks of the block choices to join on; long enough that few lines share one by chance."""
-    for blocks in range(DIFFERENT_BITS + 1, 13):
-        if 64 * (blocks - DIFFERENT_BITS) // blocks >= np.log2(n_lines + 1) + 2:
-            break
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    parts = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
-    return [np.uint64(sum(chosen)) for chosen in combinations(parts, blocks - DIFFERENT_BITS)]
+def _meet(percent: int):
+    """Of equal lines in a bucket the earliest stays, the others are gone; lines that share a block are paired."""
 
-
-def _deal_prints(masks: list[np.uint64], buckets: int):
-    def run(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            key, prints, size, part = dealt(table, "key"), dealt(table, "print").view(np.uint64), dealt(table, "size"), dealt(table, "part")
-            joins = np.concatenate([mix((prints & m) + np.uint64(i)) for i, m in enumerate(masks)])
-            bucket = (joins % np.uint64(buckets)).astype(np.int64)
-            if len(bucket):
-                columns = {"key": key, "print": prints.view(np.int64), "size": size, "part": part}
-                yield deal({"join": (bucket, joins.view(np.int64))} | {name: (bucket, np.tile(x, len(masks))) for name, x in columns.items()})
+    def run(table: pa.Table) -> pa.Table:
+        key, ids, place = (dealt(table, x) for x in ("key", "id", "place"))
+        first = _earliest(key, ids, place)
+        line = dealt(table, "line")
+        a, b = close_pairs(dealt(table, "join"), line, dealt(table, "print"), dealt(table, "size"), line, percent, connect=True)
+        columns = {"key": key[first], "id": ids[first], "place": place[first], "gone_id": np.concatenate([ids[~first], dealt(table, "gone_id")]),
+                   "gone_place": np.concatenate([place[~first], dealt(table, "gone_place")]), "a": a, "b": b}
+        return pa.Table.from_batches([deal({name: (np.zeros(len(x), np.int64), x) for name, x in columns.items()})])
 
     return run
 
 
-def _close_prints(connect: bool, percent: int):
-    """Pairs of lines of different parts whose fingerprints are close; enough to ``connect`` them, or all.
+def close_pairs(join: np.ndarray, line: np.ndarray, prints: np.ndarray, size: np.ndarray, part: np.ndarray, percent: int, connect: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lines of different parts that share a block and have close fingerprints; enough to ``connect`` them, or all.
 
-    Lines whose lengths alone need too many edits are no pair.
+    Lines whose lengths alone need too many edits are no pair.  In each round one line of every block
+    meets all others of it that are not connected yet; lines already connected come first.
     """
+    order = np.lexsort((line, join))
+    order = order[np.append(True, (np.diff(join[order]) != 0) | (np.diff(line[order]) != 0))[:len(order)]]
+    join, line, prints, size, part = (x[order] for x in (join, line, prints, size, part))
+    seen, found = np.zeros(len(join), bool), [np.zeros((0, 2), np.int64)]
+    while len(join):
+        start = np.flatnonzero(np.append(True, join[1:] != join[:-1]))
+        count, at = np.diff(np.append(start, len(join))), np.arange(len(join))
+        lead = np.minimum.reduceat(np.where(seen, at, at + len(join)), start) % len(join)
+        of = np.repeat(lead, count)
+        near = np.flatnonzero(~seen & (part != part[of]) & (np.abs(size - size[of]) <= np.maximum(size, size[of]) * (100 - percent) // 100))
+        near = near[np.bitwise_count(prints[near].view(np.uint64) ^ prints[of[near]].view(np.uint64)) <= DIFFERENT_BITS]
+        found.append(np.column_stack([line[near], line[of[near]]]))
+        if connect:
+            seen[near] = True
+        rest = np.ones(len(join), bool)
+        rest[lead] = False
+        rest &= np.repeat((count > 2) & np.logical_or.reduceat(rest & ~seen, start), count)
+        join, line, prints, size, part, seen = (x[rest] for x in (join, line, prints, size, part, seen))
+    both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return both[:, 0], both[:, 1]
+
+
+def _deal_candidates(buckets: int):
+    """Blocks of normalised lines, given with their keys and parts."""
 
+    def run(batches):
+        for batch in batches:
+            keys, texts, part = batch.column(0).to_numpy().view(np.uint64), text_column(batch.column(1)), batch.column(2).to_numpy()
+            for a, b in text_blocks(texts):
+                block = WordBlock(texts.slice(a, b - a), _SIGNS)
+                units, first_unit, _ = line_units(block)
+                line, _ = block_keys(units, first_unit[:-1], np.diff(first_unit))
+                join, *columns = _blocks_of(keys[a:b], units, first_unit[:-1], np.diff(first_unit), line_sizes(block))
+                bucket = _bucket(join, buckets)
+                yield deal({name: (bucket, x) for name, x in zip(("join", "line", "print", "size", "part"), (join, *columns, part[a:b][line]))})
+
+    return run
+
+
+def _pairs_between_parts(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        join, key, prints, size, part = (dealt(table, x) for x in ("join", "key", "print", "size", "part"))
-        _, back, times = np.unique(join, return_inverse=True, return_counts=True)
-        some = times[back] > 1
-        order = np.lexsort((key[some], prints[some], join[some]))
-        join, key, prints, size, part = (x[some][order] for x in (join, key, prints.view(np.uint64), size, part))
-        group = np.arange(len(key))
-        found = [np.zeros((0, 2), np.int64)]
-        for step in range(1, len(join)):
-            i = np.flatnonzero(join[step:] == join[:-step])
-            if not len(i):
-                break
-            i = i[(part[i] != part[i + step]) & (group[i] != group[i + step])]
-            i = i[np.abs(size[i] - size[i + step]) <= np.maximum(size[i], size[i + step]) * (100 - percent) // 100]
-            i = i[np.bitwise_count(prints[i] ^ prints[i + step]) <= DIFFERENT_BITS]
-            if connect:
-                new = []
-                for a in i.tolist():
-                    if group[a] != group[a + step]:
-                        new.append(a)
-                        first = np.searchsorted(join, join[a])
-                        own = group[first:np.searchsorted(join, join[a], "right")]
-                        own[own == group[a + step]] = group[a]
-                i = np.array(new, np.int64)
-            found.append(np.sort(np.column_stack([key[i], key[i + step]]), axis=1))
-        both = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+        a, b = close_pairs(*(dealt(table, x) for x in ("join", "line", "print", "size", "part")), percent, connect=False)
+        return pa.table({"a": a, "b": b})
 
     return run
 
@@ -334,15 +393,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     texts = documents.select(id_.alias("id"), mark.alias("mark"), "text")
     n_lines = texts.agg(F.sum(F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
     buckets = 1 + n_lines // LINES_PER_BUCKET
-    firsts = texts.mapInArrow(_deal_lines(min_words, buckets), _DEALT).groupBy("bucket").applyInArrow(_first_of_each, _DEALT).checkpoint()
-
-    masks = block_masks(n_lines)
-
-    def close(rows: DataFrame, connect: bool) -> DataFrame:
-        dealt_prints = rows.mapInArrow(_deal_prints(masks, 4 * buckets), "bucket long, join array<long>, key array<long>, print array<long>, size array<long>, part array<long>")
-        return dealt_prints.groupBy("bucket").applyInArrow(_close_prints(connect, percent), "a long, b long").distinct().checkpoint()
+    met = texts.mapInArrow(_deal_lines(min_words, buckets), f"{_PLACES}, {_BLOCKS}").groupBy("bucket").applyInArrow(_meet(percent), f"{_PLACES}, a array<long>, b array<long>").checkpoint()
 
-    pairs = close(firsts.select("key", "print", "size", F.col("key").alias("part")), connect=True)
+    pairs = met.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.*").distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     candidates = _texts_of(texts, wanted).checkpoint()
     links = _similar(pairs, candidates, percent).checkpoint()
@@ -352,17 +405,17 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
         # Each candidate with the part that still holds together.  From here on parts are linked, not lines.
         parts = wanted.join(groups, "key", "left").select("key", F.coalesce("part", "key").alias("part")).checkpoint()
         broken = connected_components(_between_parts(failed, parts)).select(F.col("node").alias("part"))
-        prints = firsts.select(F.explode(F.arrays_zip("key", "print", "size")).alias("x")).select("x.*")
-        again = parts.join(broken, "part", "left_semi").join(prints, "key")
-        more = close(again.select(*[F.array(c).alias(c) for c in ("key", "print", "size", "part")]), connect=False)
+        again = candidates.join(parts.join(broken, "part", "left_semi"), "key").select("key", "line", "part")
+        more = (again.mapInArrow(_deal_candidates(buckets), f"bucket long, {_BLOCKS}, part array<long>").groupBy("bucket")
+                .applyInArrow(_pairs_between_parts(percent), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
         joined = connected_components(_between_parts(_similar(more, candidates, percent), parts)).select(F.col("node").alias("part"), "label")
         groups = parts.join(joined, "part", "left").select("key", F.coalesce("label", "part").alias("part"))
     groups = groups.withColumnRenamed("part", "label")
-    grouped = firsts.select(F.explode(F.arrays_zip("key", "id", "place")).alias("x")).select("x.*").join(groups, "key")
+    grouped = met.select(F.explode(F.arrays_zip("key", "id", "place")).alias("x")).select("x.*").join(groups, "key")
     stays = grouped.groupBy("label").agg(F.min(F.struct("id", "place")).alias("stays"))
     alike = grouped.join(stays, "label").where(F.struct("id", "place") != F.col("stays")).select("id", "place")
 
-    gone = firsts.select(F.explode(F.arrays_zip("gone_id", "gone_place")).alias("x")).select(F.col("x.gone_id").alias("id"), F.col("x.gone_place").alias("place"))
+    gone = met.select(F.explode(F.arrays_zip("gone_id", "gone_place")).alias("x")).select(F.col("x.gone_id").alias("id"), F.col("x.gone_place").alias("place"))
     per_text = (gone.unionByName(alike).select("id", F.shiftright("place", 32).cast("int").alias("line"), F.col("place").bitwiseAND(LOW_HALF).alias("mark"))
                 .groupBy("id", "mark").agg(F.collect_set("line").alias("gone")))
     lines = F.split("row.text", "\n")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -137,16 +139,55 @@ def test_line_sizes_count_normalised_characters():
     assert lines.line_sizes(block).tolist() == [5, 0, 3, 0, 1]
 
 
-def test_fingerprint_blocks_find_every_close_pair():
-    rng = np.random.default_rng(1)
-    prints = rng.integers(0, 2**63, 200).astype(np.uint64)
-    for n_lines in (10, 10**6, 10**9):
-        masks = lines.block_masks(n_lines)
-        for p in prints:
-            other = p
-            for bit in rng.choice(64, lines.DIFFERENT_BITS, replace=False):
-                other ^= np.uint64(1) << np.uint64(bit)
-            assert any(p & m == other & m for m in masks)
+def _changed_lines(shortest, longest, rate):
+    """Pairs of a made-up line and the same with some words replaced, dropped or added, at least 80% alike."""
+    rng = random.Random(longest)
+    word = lambda: "".join(rng.choice("abcdefghijklmno") for _ in range(rng.randint(2, 8)))
+    while True:
+        words = [word() for _ in range(rng.randint(shortest, longest))]
+        other = [x for w in words for x in ([w] if rng.random() > rate else rng.choice([[word()], [], [w, word()]]))]
+        one, other = " ".join(words), " ".join(other)
+        if one != other and lines.edit_distance(one, other) * 5 <= max(len(one), len(other)):
+            yield one, other
+
+
+@pytest.mark.parametrize("shortest, longest", [(8, 20), (21, 50), (51, 100), (101, 300)])
+def test_most_lines_that_are_80_percent_alike_are_found(spark, shortest, longest):
+    pairs = list(islice(_changed_lines(shortest, longest, 0.07), 400))
+    docs = spark.createDataFrame([(2 * i + k, text) for i, pair in enumerate(pairs) for k, text in enumerate(pair)], "doc_id long, text string")
+    removed = {r["doc_id"] for r in lines.remove_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert all(i % 2 for i in removed) and len(removed) >= 0.9 * len(pairs)
+
+
+def test_lines_that_differ_in_one_word_share_a_block():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmno") for _ in range(rng.randint(2, 8)))
+    texts = []
+    for n in [*range(5, 120), 500, 3000]:
+        words = [word() for _ in range(n)]
+        texts += [" ".join(words), " ".join([*words[:n // 3], word(), *words[n // 3 + 1:]])]
+    block, _, _ = lines.normalised_lines(pa.array(texts))
+    line, keys = lines.block_keys(block.hash, block.first[:-1], block.counts)
+    blocks = [set(keys[line == i].tolist()) for i in range(len(texts))]
+    assert all(blocks[i] & blocks[i + 1] for i in range(0, len(texts), 2))
+
+
+def test_pairs_of_a_block_connect_all_close_lines():
+    rng = np.random.default_rng(2)
+    join, line = rng.integers(0, 5, 300), np.arange(300)
+    prints = rng.integers(0, 2**63, 4)[rng.integers(0, 4, 300)] ^ (1 << rng.integers(0, 60, 300))
+    size = np.full(300, 50, np.int32)
+
+    def groups(a, b):
+        label = line.copy()
+        for x, y in zip(a, b):
+            label[label == label[x]] = label[y]
+        return {frozenset(np.flatnonzero(label == x).tolist()) for x in label}
+
+    some, every = (lines.close_pairs(join, line, prints, size, line, 80, connect) for connect in (True, False))
+    close = [(i, j) for i in range(300) for j in range(i) if join[i] == join[j] and int(prints[i] ^ prints[j]).bit_count() <= lines.DIFFERENT_BITS]
+    assert {(int(b), int(a)) for a, b in zip(*every)} == set(close)
+    assert len(some[0]) < 300 and groups(*some) == groups(*zip(*close))
 
 
 def test_empty_tables(no_documents):
