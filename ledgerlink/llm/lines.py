@@ -7,9 +7,10 @@
    parts for long ones.  A changed word touches two parts at most, so by the pigeonhole principle lines
    with few changes share a block.  Blocks of fingerprint bits would not do: lines that are 80% alike
    differ in a dozen bits, and blocks short enough to survive that are shared by chance everywhere.
-3. Lines that share a block and whose fingerprints differ in at most ``DIFFERENT_BITS`` are verified by
-   the edit distance of their normalised text.  Of the lines of a block only as many pairs are tried as
-   connect them.  Where one of these fails, all pairs between the parts that it leaves are tried as well.
+3. Lines that share a block and have close fingerprints (``DIFFERENT_BITS``, or ``LONG_LINE_BITS`` for
+   long ones) are verified by the edit distance of their normalised text.  Of the lines of a block only
+   as many pairs are tried as connect them.  Where one of these fails, all pairs between the parts that
+   it leaves are tried as well.
 4. Of each connected group of lines, one occurrence stays: the earliest.
 
 Lines of fewer than ``min_words`` words always stay.  In scripts written without spaces, two Chinese
@@ -39,6 +40,7 @@ from ledgerlink.operators.components import connected_components
 from ledgerlink.session import shared_dir
 
 DIFFERENT_BITS = 18
+LONG_LINE, LONG_LINE_BITS = 150, 14  # characters from which a line's fingerprint is steadier, and its bits
 SHORT_LINE = 24  # words from which a line's blocks are single parts
 PARTS = 6  # of a short line; a long one has as many per SHORT_LINE words
 PARTS_USED = 2 * PARTS
@@ -267,7 +269,7 @@ def close_pairs(join: np.ndarray, line: np.ndarray, prints: np.ndarray, size: np
         lead = np.minimum.reduceat(np.where(seen, at, at + len(join)), start) % len(join)
         of = np.repeat(lead, count)
         near = np.flatnonzero(~seen & (part != part[of]) & (np.abs(size - size[of]) <= np.maximum(size, size[of]) * (100 - percent) // 100))
-        near = near[np.bitwise_count(prints[near].view(np.uint64) ^ prints[of[near]].view(np.uint64)) <= DIFFERENT_BITS]
+        near = near[np.bitwise_count(prints[near].view(np.uint64) ^ prints[of[near]].view(np.uint64)) <= np.where(np.minimum(size[near], size[of[near]]) < LONG_LINE, DIFFERENT_BITS, LONG_LINE_BITS)]
         found.append(np.column_stack([line[near], line[of[near]]]))
         if connect:
             seen[near] = True
@@ -333,7 +335,9 @@ def edit_distance(one: str, other: str, enough: int | None = None) -> int:
     """Edits between two texts; with ``enough``, any number above it once there are certainly more.
 
     A column of the edit table is kept as two whole numbers, whose bits say where it rises and falls
-    from one row to the next (Myers' bit-vector method), so a column costs a few operations.
+    from one row to the next (Myers' bit-vector method), so a column costs a few operations.  Any way
+    through the table costs at least its diagonal's value less the difference in length, so texts that
+    have little in common are given up early.
     """
     if len(one) > len(other):
         one, other = other, one
@@ -358,16 +362,55 @@ def edit_distance(one: str, other: str, enough: int | None = None) -> int:
             edits -= 1
         more, fewer, equal = more << 1 | 1, fewer << 1, equal | falls
         rises, falls = (fewer | ~(equal | more)) & every, more & equal & every
+        if enough is not None and not left & 15:
+            column = len(other) - left
+            above = (1 << min(column, len(one))) - 1
+            least = column + (rises & above).bit_count() - (falls & above).bit_count() - len(other) + len(one)
+            if least > enough:
+                return least
     return edits
 
 
+def _equal_start(one: str, other: str) -> int:
+    """Length of the longest common beginning."""
+    least, most = 0, min(len(one), len(other))
+    while least < most:
+        middle = (least + most + 1) // 2
+        if one[least:middle] == other[least:middle]:
+            least = middle
+        else:
+            most = middle - 1
+    return least
+
+
+def edits_by_words(one: str, other: str, enough: int) -> int:
+    """Edits that certainly turn one text into the other, or a number above ``enough``.
+
+    Equal text is passed over; at a difference the rest of a word is replaced, dropped or added,
+    whichever is followed by most equal text.
+    """
+    edits = 0
+    while edits <= enough:
+        at = _equal_start(one, other)
+        one, other = one[at:], other[at:]
+        if not one or not other:
+            return edits + len(one) + len(other)
+        a, b = (x.find(" ") + 1 or len(x) for x in (one, other))
+        _, cost, i, j = max((_equal_start(one[i:], other[j:]), -max(i, j), i, j) for i, j in ((a, b), (a, 0), (0, b)))
+        one, other, edits = one[i:], other[j:], edits - cost
+    return edits
+
+
+def is_similar(one: str, other: str, percent: int) -> bool:
+    """Whether edits leave at least ``percent`` of the longer text's characters."""
+    allowed = max(len(one), len(other)) * (100 - percent) // 100
+    return edits_by_words(one, other, allowed) <= allowed or edit_distance(one, other, allowed) <= allowed
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            fits = []
-            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                allowed = max(len(one), len(other)) * (100 - percent) // 100
-                fits.append(edit_distance(one, other, allowed) <= allowed)
+            fits = [is_similar(one, other, percent) for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).rename_columns(["src", "dst"]).filter(pa.array(fits, pa.bool_()))
 
     # Few rows, but each takes long: without this they would end up in one task.

@@ -134,6 +134,16 @@ def test_edits_above_the_allowed_number_stay_above_it():
             assert (lines.edit_distance(one, other, enough) <= enough) == (edits <= enough)
 
 
+def test_similar_texts_are_those_with_few_edits():
+    rng = random.Random(1)
+    signs = lambda n: "".join(rng.choice("ab c") for _ in range(n))
+    for _ in range(3000):
+        one = signs(rng.randint(0, 70))
+        other = "".join(signs(1) if rng.random() < 0.2 else x for x in one)[rng.randint(0, 4):] + signs(rng.randint(0, 5))
+        longest = max(len(one), len(other))
+        assert lines.is_similar(one, other, 80) == (lines.edit_distance(one, other) <= longest * 20 // 100)
+
+
 def test_line_sizes_count_normalised_characters():
     block, _, _ = lines.normalised_lines(pa.array(["Née, x!\n\n  a  b ", "", "ß"]))
     assert lines.line_sizes(block).tolist() == [5, 0, 3, 0, 1]
