@@ -1,13 +1,16 @@
-"""Main text of web pages, by markup or by wrappers inferred from the pages of a host.
+"""Main text of web pages, by wrappers inferred from the pages of a host.
 
-A page that marks up its article (text in ``article`` or ``main``) has its content there.  The other
-pages of a host are told apart by template: the element that holds most of their text.  Pages of one
+The pages of a host are told apart by template: the element that holds most of their text.  Pages of one
 template give a *wrapper*, a union-free regular expression over a page's block tags and ``#`` for any
 text: what follows itself becomes a repeated group ``(...)+``, and where two pages differ, what only
 one has becomes optional, ``[...]``.  Each part of a wrapper knows the texts that all pages have
-there.  A page is matched against its wrapper; those texts belong to the template, all others are
+there.  Every page is matched against its wrapper; those texts belong to the template, all others are
 the page's content.  Where all pages of a template are equal, all text is content.
 
+Markup is a hint.  Where a page has text in ``article`` or ``main``, text elsewhere is not content, and
+text in there counts as the template's only if SURE different pages have it: pages of a small host may
+well share a paragraph.
+
 Wrappers are inferred page by page in each Arrow batch and then merged, so a host with a third of all
 pages costs a row per batch and template.  Slots in menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and comments are never content.
@@ -25,6 +28,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,6 +39,7 @@ from ledgerlink.session import shared_dir
 
 BROADCAST_CHARS = 1 << 24
 LONGEST_GROUP = 12
+SURE = 10  # different pages of a template that outweigh the markup of an article
 
 # Elements whose text is never part of the article.
 ASIDE = frozenset("head nav header footer aside form menu dialog button select textarea noscript template iframe object svg canvas".split())
@@ -60,6 +65,8 @@ _MARKED = re.compile(r"/(article|main)(/|$)")
 
 
 def _is_aside(name: str, attributes: str) -> bool:
+    if not attributes:
+        return name in ASIDE
     return name in ASIDE or name not in WHOLE and any(w in ASIDE_WORDS for value in _NAMED.findall(attributes) for w in value.strip("\"'").lower().split())
 
 
@@ -137,11 +144,11 @@ def fold_places(tokens: list[str]) -> tuple[list[str], list[int]]:
         while again:
             again = False
             for k in range(1, min(LONGEST_GROUP, len(out) - 1) + 1):
-                group = f"({' '.join(out[-k:])})+"
-                if out[-k - 1] == group:
+                before = out[-k - 1]
+                if before[-1] == "+" and before == f"({' '.join(out[-k:])})+":
                     del out[-k:], first[-k:]
-                elif k > 1 and out[-2 * k:-k] == out[-k:]:
-                    out[-2 * k:] = [group]
+                elif k > 1 and before == out[-1] and out[-2 * k:-k] == out[-k:]:
+                    out[-2 * k:] = [f"({' '.join(out[-k:])})+"]
                     del first[1 - 2 * k:]
                 else:
                     continue
@@ -171,43 +178,59 @@ def wrapper_text(wrapper: list) -> str:
     return " ".join(f"[{x}]" if optional else x for x, optional in wrapper)
 
 
+@lru_cache(1 << 14)
+def read_path(path: str) -> tuple[str, bool]:
+    """The blocks around the innermost one, and whether the path leads into a marked-up article."""
+    return "/".join([name for name in path.split("/") if name in BLOCKS][:-1]), bool(_MARKED.search(path))
+
+
 class Page:
     """The text blocks of a page with their places in its folded tokens."""
 
     def __init__(self, html: str):
-        tokens, self.texts, at, sizes = [], [], [], {}
+        tokens, self.texts, self.marked, at, sizes = [], [], [], [], {}
         for kind, value, text in read_page(html):
             if kind == "tag" and value.strip("</>") in BLOCKS:
                 tokens.append(value)
             elif kind == "text":
                 if value:
                     self.texts.append(text)
+                    around, marked = read_path(value)
+                    self.marked.append(marked)
                     at.append(len(tokens))
-                    path = [name for name in value.split("/") if name in BLOCKS]
-                    around = "/".join(path[:-1])
                     sizes[around] = sizes.get(around, 0) + len(text)
                 tokens.append("#")
         self.template = max(sorted(sizes), key=sizes.get, default="")
-        items, first = fold_places(tokens)
-        self.sums = [zlib.crc32(text.encode("utf-8", "replace")) for text in self.texts]
+        self.tokens, first = fold_places(tokens)
         self.items = [bisect_right(first, i) - 1 for i in at]
-        found: list[set[int]] = [set() for _ in items]
-        for item, text in zip(self.items, self.sums):
-            found[item].add(text)
-        self.wrapper = [[item, False, sorted(texts)] for item, texts in zip(items, found)]
 
-    def content(self, wrapper: list) -> str:
-        """The texts that the template of this page doesn't have itself."""
-        own: dict[int, list[int]] = {}
-        for kind, a, b, c, _ in align(self.wrapper, wrapper):
-            if kind == "equal":
-                own |= {i: wrapper[c + i - a][2] for i in range(a, b) if not wrapper[c + i - a][1]}
-        return "\n".join(text for text, crc, item in zip(self.texts, self.sums, self.items) if crc not in own.get(item, ()))
+    def wrapper(self) -> list:
+        """The wrapper of this page alone."""
+        found: list[set[int]] = [set() for _ in self.tokens]
+        for item, text in zip(self.items, self.texts):
+            found[item].add(checksum(text))
+        return [[token, False, sorted(texts)] for token, texts in zip(self.tokens, found)]
 
+    def parts(self) -> str:
+        """What ``content`` needs of a page."""
+        return json.dumps([self.tokens, self.items, self.marked, self.texts])
 
-def marked_text(html: str) -> str | None:
-    """The text in ``article`` and ``main``, one block per line; None if there is none."""
-    return "\n".join(text for kind, path, text in read_page(html) if kind == "text" and _MARKED.search(path)) or None
+
+def checksum(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
+def content(parts: str, wrapper: list, sure: bool) -> str:
+    """The texts of a page that its template doesn't have itself."""
+    tokens, items, marked, texts = json.loads(parts)
+    own: dict[int, list[int]] = {}
+    for kind, a, b, c, _ in align([[token] for token in tokens], wrapper):
+        if kind == "equal":
+            own |= {i: wrapper[c + i - a][2] for i in range(a, b) if not wrapper[c + i - a][1]}
+    hint = any(marked)
+    return "\n".join(
+        text for text, item, inside in zip(texts, items, marked)
+        if inside >= hint and (inside and not sure or not own.get(item) or checksum(text) not in own[item]))
 
 
 def host_of(url: Column) -> Column:
@@ -215,38 +238,39 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, template, wrapper``: a row per template of the pages that don't mark up their article.
+    """``host, template, wrapper, sure``: a row per template of all pages.
 
-    The wrapper is null if all pages of the template have the same text.
+    The wrapper is null if all pages of the template have the same text; ``sure`` tells whether SURE
+    pages or more have different ones.
     """
 
     def run(batches):
         for batch in batches:
-            found: dict[tuple[str, str], tuple[list, int | None]] = {}
+            found: dict[tuple[str, str], tuple[list, set[int]]] = {}
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                html = html.as_py() or ""
-                if any(kind == "text" and _MARKED.search(path) for kind, path, _ in read_page(html)):
-                    continue
-                page = Page(html)
-                key, text = (host, page.template), zlib.crc32(json.dumps(page.sums).encode())
-                known = found.get(key)
-                found[key] = (merge(known[0], page.wrapper), text if known[1] == text else None) if known else (page.wrapper, text)
+                page = Page(html.as_py() or "")
+                key, text = (host, page.template), checksum("\n".join(page.texts))
+                if key in found:
+                    wrapper, seen = found[key]
+                    found[key] = merge(wrapper, page.wrapper()), seen if len(seen) >= SURE else seen | {text}
+                else:
+                    found[key] = page.wrapper(), {text}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in found], pa.string()), pa.array([t for _, t in found], pa.string()),
-                 pa.array([json.dumps(w) for w, _ in found.values()], pa.string()), pa.array([t for _, t in found.values()], pa.int64())],
-                names=["host", "template", "wrapper", "same"])
+                 pa.array([json.dumps(w) for w, _ in found.values()], pa.string()), pa.array([sorted(t) for _, t in found.values()], pa.list_(pa.int64()))],
+                names=["host", "template", "wrapper", "seen"])
 
     def join(table: pa.Table) -> pa.Table:
         rows = sorted(set(table["wrapper"].to_pylist()))
         wrapper = json.loads(rows[0])
         for other in rows[1:]:
             wrapper = merge(wrapper, json.loads(other))
-        same = set(table["same"].to_pylist())
-        differ = len(same) > 1 or None in same
-        return pa.table({"host": table["host"][:1], "template": table["template"][:1], "wrapper": pa.array([json.dumps(wrapper) if differ else None], pa.string())})
+        seen = len({text for texts in table["seen"].to_pylist() for text in texts})
+        return pa.table({"host": table["host"][:1], "template": table["template"][:1],
+                         "wrapper": pa.array([json.dumps(wrapper) if seen > 1 else None], pa.string()), "sure": pa.array([seen >= SURE])})
 
-    found = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, template string, wrapper string, same long")
-    return found.groupBy("host", "template").applyInArrow(join, "host string, template string, wrapper string")
+    found = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, template string, wrapper string, seen array<long>")
+    return found.groupBy("host", "template").applyInArrow(join, "host string, template string, wrapper string, sure boolean")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -257,29 +281,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            texts, templates, rest = [], [], []
-            for i, html in enumerate(batch.column(2)):
-                html = html.as_py() or ""
-                text = marked_text(html)
-                texts.append(text)
-                templates.append(Page(html).template if text is None else f"#{i}")  # the number only spreads the rows
-                rest.append(html if text is None else None)
+            found = [Page(html.as_py() or "") for html in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(3), pa.array(texts, pa.string()), pa.array(templates, pa.string()), pa.array(rest, pa.string())],
-                names=["page_id", "url", "host", "text", "template", "html"])
+                [batch.column(0), batch.column(1), batch.column(3), pa.array([p.template for p in found], pa.string()), pa.array([p.parts() for p in found], pa.string())],
+                names=["page_id", "url", "host", "template", "parts"])
 
     def match(batches):
         for batch in batches:
-            texts = []
-            for text, html, wrapper in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
-                texts.append(Page(html).content(json.loads(wrapper or "[]")) if text is None else text)
+            known = {text: json.loads(text or "[]") for text in batch.column(3).unique().to_pylist()}
+            texts = [content(parts, known[wrapper], sure) for parts, wrapper, sure in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     found = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).mapInArrow(
-        read, f"page_id {kind}, url string, host string, text string, template string, html string")
-    size = wrappers.agg(F.sum(F.length("wrapper"))).first()[0]
-    if wrappers.isEmpty():
-        return found.select("page_id", "url", "text")
-    if (size or 0) <= BROADCAST_CHARS:
+        read, f"page_id {kind}, url string, host string, template string, parts string")
+    if (wrappers.agg(F.sum(F.length("wrapper"))).first()[0] or 0) <= BROADCAST_CHARS:
         wrappers = F.broadcast(wrappers)
-    return found.join(wrappers, ["host", "template"], "left").select("page_id", "url", "text", "html", "wrapper").mapInArrow(match, f"page_id {kind}, url string, text string")
+    return found.join(wrappers, ["host", "template"], "left").select("page_id", "url", "parts", "wrapper", "sure").mapInArrow(match, f"page_id {kind}, url string, text string")

@@ -69,6 +69,13 @@ def test_only_text_that_all_pages_have_in_one_place_belongs_to_the_template(spar
     assert texts_of(spark, [("http://h/", bodies[0])] * 2) == ["News\none\nShare this"] * 2
 
 
+def test_wrappers_also_decide_on_pages_that_mark_up_their_article(spark):
+    page = "<body><div>Stories {0}</div><article><h1>Story {0}</h1><p>text of {0}</p><h3>Share this</h3></article>"
+    bodies = [page.format(i) for i in range(html.SURE)]
+    assert texts_of(spark, [("http://h/", b) for b in bodies]) == [f"Story {i}\ntext of {i}" for i in range(html.SURE)]
+    assert texts_of(spark, [("http://h/", b) for b in bodies[1:]])[0] == "Story 1\ntext of 1\nShare this"  # too few pages to tell
+
+
 def test_class_names_of_whole_pages_and_parts_of_names_hide_nothing(spark):
     bodies = ["<body class='single no-sidebar comments-open'><article class='post comments'>a<div class='no-sidebar'>b</div><div class='wide sidebar'>c</div></article>",
               "<body id=header><main role='banner'>d<p id=comments>e</p></main>"]
