@@ -6,8 +6,10 @@ the most frequent words are classes of their own, the others share a class by th
 network predicts the class, and the word's share of its class comes from counts over the whole
 corpus, so a word's probability is the product of both.
 
-The network is trained in numpy on a bounded sample of places.  Counts and scores cover all words
-of all texts.
+Counts, training and scores cover all words of all texts.  The network is trained where the texts are:
+in each of a few rounds, every partition goes on from the shared weights with its own texts, and the mean
+of what the partitions arrive at, weighted by their words, is shared for the next round.  A small corpus
+is used in every round; a large one is dealt over the rounds, so that each text is learned from once.
 
 Defined cases: a null text or one without words has ``n_words`` 0, ``log_likelihood`` 0 and a null
 ``mean_log_likelihood``; rows may repeat and ids may be null; an empty table gives an empty result;
@@ -30,8 +32,13 @@ ENDINGS = 32  # classes of all other words
 BUCKETS = 8192  # counters per ending
 SIDE = 2  # words seen on each side
 HIDDEN = 32
-SAMPLE_TEXTS = 2_000
-PLACES_PER_TEXT = 200
+LEAST_ROUNDS, MOST_ROUNDS = 3, 6
+ROUND_WORDS = 2_000_000  # a round has as many at least, if the corpus does
+PARTITION_WORDS = 200_000  # fewer in a partition are too few steps to learn from
+BATCH_WORDS = 2048
+SMALL_BATCH_WORDS = 512  # where all words of a block would give fewer than SMALL_STEPS batches
+SMALL_STEPS = 32
+UNIT = 1 << 20  # weights are summed as whole numbers of 1 / UNIT, so that the order doesn't matter
 
 _CLASSES = FREQUENT + ENDINGS
 _EDGE = _CLASSES  # stands beyond both ends of a text
@@ -95,36 +102,38 @@ class WindowNetwork:
     dense_bias: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, rounds: int = 3, batch: int = 512, seed: int = 11) -> WindowNetwork:
+    def start(cls, seed: int = 11) -> WindowNetwork:
         rng = np.random.default_rng(seed)
         p = [rng.normal(0, 0.1, (2 * SIDE, _CLASSES + 1, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.1, (HIDDEN, _CLASSES)), np.zeros(_CLASSES)]
-        p = [a.astype(np.float32) for a in p]
-        m, v, t = [np.zeros_like(a) for a in p], [np.zeros_like(a) for a in p], 0
-        for _ in range(rounds):
-            order = rng.permutation(len(x))
-            for s in range(0, len(x), batch):
-                rows = order[s:s + batch]
-                xb, k = x[rows], len(rows)
-                hidden = np.tanh(sum(p[0][i][xb[:, i]] for i in range(2 * SIDE)) + p[1])
-                prob = np.exp(cls._log_softmax(hidden @ p[2] + p[3]))
-                prob[np.arange(k), y[rows]] -= 1
-                prob /= k
-                back = (prob @ p[2].T) * (1 - hidden**2)
-                one_hot = np.zeros((2 * SIDE, k, _CLASSES + 1), np.float32)
-                for i in range(2 * SIDE):
-                    one_hot[i, np.arange(k), xb[:, i]] = 1
-                grads = [one_hot.transpose(0, 2, 1) @ back, back.sum(0), hidden.T @ prob, prob.sum(0)]
-                t += 1
-                for i, g in enumerate(grads):
-                    m[i] = 0.9 * m[i] + 0.1 * g
-                    v[i] = 0.999 * v[i] + 0.001 * g * g
-                    p[i] -= (0.005 * (m[i] / (1 - 0.9**t)) / (np.sqrt(v[i] / (1 - 0.999**t)) + 1e-8)).astype(np.float32)
-        return cls(*p)
-
-    @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
-        x = x - x.max(1, keepdims=True)
-        return x - np.log(np.exp(x).sum(1, keepdims=True))
+        return cls(*[a.astype(np.float32) for a in p])
+
+    def weights(self) -> list[np.ndarray]:
+        return [self.tables, self.bias, self.dense, self.dense_bias]
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([a.ravel() for a in self.weights()])
+
+    def with_flat(self, values: np.ndarray) -> WindowNetwork:
+        cuts = np.cumsum([a.size for a in self.weights()])[:-1]
+        return WindowNetwork(*[v.reshape(a.shape).astype(np.float32) for v, a in zip(np.split(values, cuts), self.weights())])
+
+    def gradients(self, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+        """Of the mean loss over contexts ``x`` with hidden classes ``y``."""
+        n = len(x)
+        hidden = np.tanh(sum(self.tables[i].take(x[:, i], axis=0) for i in range(2 * SIDE)) + self.bias)
+        prob = hidden @ self.dense + self.dense_bias
+        prob -= prob.max()
+        np.exp(prob, out=prob)
+        prob /= prob.sum(1, keepdims=True) * np.float32(n)
+        prob[np.arange(n), y] -= np.float32(1 / n)
+        back = (prob @ self.dense.T) * (1 - hidden**2)
+        tables = np.zeros_like(self.tables)
+        for i in range(2 * SIDE):
+            order = np.argsort(x[:, i], kind="stable")
+            seen = x[order, i]
+            first = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]]))
+            tables[i][seen[first]] = np.add.reduceat(back[order], first)
+        return [tables, back.sum(0), hidden.T @ prob, prob.sum(0)]
 
     def log_probability(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Log probability of class ``y`` in each context ``x``."""
@@ -141,33 +150,67 @@ class WindowNetwork:
         return out
 
 
+class Trainer:
+    """Improves a copy of a network step by step (Adam)."""
+
+    def __init__(self, network: WindowNetwork):
+        self.network = WindowNetwork(*[a.copy() for a in network.weights()])
+        self.mean, self.square = ([np.zeros_like(a) for a in network.weights()] for _ in range(2))
+        self.steps = self.words = 0
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Take every place once, in mixed order."""
+        order = np.random.default_rng(self.words).permutation(len(x))
+        steps = max(1, len(x) // BATCH_WORDS, min(SMALL_STEPS, len(x) // SMALL_BATCH_WORDS))
+        for rows in np.array_split(order, steps) if len(x) else ():
+            self.steps += 1
+            up, down = 0.005 / (1 - 0.9**self.steps), 1 - 0.999**self.steps
+            for p, m, v, g in zip(self.network.weights(), self.mean, self.square, self.network.gradients(x[rows], y[rows])):
+                m += np.float32(0.1) * (g - m)
+                v += np.float32(0.001) * (g * g - v)
+                p -= np.float32(up) * m / (np.sqrt(v / np.float32(down)) + np.float32(1e-8))
+        self.words += len(x)
+
+
 @dataclass
 class MaskedModel:
     vocabulary: Vocabulary
     network: WindowNetwork
 
 
-def fit_model(documents: DataFrame, sample: int = SAMPLE_TEXTS) -> MaskedModel:
-    """Count all words, then train on at most PLACES_PER_TEXT places of about ``sample`` texts."""
-    vocabulary = Vocabulary.of(count_words(documents))
-    rate = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) < rate * 1_000_000)
+def train_round(texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> WindowNetwork:
+    """The mean of the networks that the partitions of ``texts`` train, each on all of its words."""
 
-    def places(batches):
+    def train(batches):
+        trainer = Trainer(network)
         for batch in batches:
-            texts = text_column(batch.column(0))
-            for a, b in text_blocks(texts):
-                block = WordBlock(texts.slice(a, b - a))
+            column = text_column(batch.column(0))
+            for a, b in text_blocks(column):
+                block = WordBlock(column.slice(a, b - a))
                 classes = vocabulary.word_class[word_buckets(block)]
-                around = vocabulary.contexts(block, classes)
-                for s, e in zip(block.first[:-1], block.first[1:]):
-                    at = np.unique(np.linspace(s, e - 1, min(PLACES_PER_TEXT, e - s)).astype(np.int64))
-                    rows = np.column_stack([around[at], classes[at]]).astype("<i2")
-                    yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], names=["rows"])
-
-    table = chosen.select("text").mapInArrow(places, "rows binary").toArrow()
-    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), "<i2").reshape(-1, 2 * SIDE + 1)
-    return MaskedModel(vocabulary, WindowNetwork.fit(rows[:, :-1], rows[:, -1].astype(np.int64)))
+                trainer.learn(vocabulary.contexts(block, classes), classes)
+        if trainer.words:
+            values = np.rint(trainer.network.flat().astype(np.float64) * UNIT).astype(np.int64) * trainer.words
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), trainer.words))], names=["place", "value", "words"])
+
+    found = texts.mapInArrow(train, "place long, value long, words long").groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toArrow()
+    if not len(found):
+        return network
+    values = np.empty(len(found))
+    values[found["place"].to_numpy()] = found["value"].to_numpy() / UNIT
+    return network.with_flat(values)
+
+
+def fit_model(documents: DataFrame) -> MaskedModel:
+    """Count all words, then train on every word of every text."""
+    counts = count_words(documents)
+    vocabulary, network, words = Vocabulary.of(counts), WindowNetwork.start(), int(counts.sum())
+    shares = min(MOST_ROUNDS, max(1, words // ROUND_WORDS))
+    for number in range(max(LEAST_ROUNDS, shares) if words else 0):
+        texts = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
+        network = train_round(texts.coalesce(max(1, words // shares // PARTITION_WORDS)), vocabulary, network)
+    return MaskedModel(vocabulary, network)
 
 
 def score(documents: DataFrame, model: MaskedModel) -> DataFrame:

@@ -107,6 +107,12 @@ def test_scores_prefer_the_order_that_the_corpus_has(spark):
     assert (found[61]["n_words"], found[61]["log_likelihood"], found[62]["mean_log_likelihood"]) == (0, 0, None)
 
 
+def test_scores_learn_from_every_word(spark):
+    text = " ".join(["the cat sat on the mat and the dog lay by the door of the house"] * 2000)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert pseudo_likelihood.score(docs, pseudo_likelihood.fit_model(docs)).first()["mean_log_likelihood"] > -0.5
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 3000])
 def test_benchmark_passages(spark, documents, corpus, block_bytes):
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
