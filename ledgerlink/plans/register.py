@@ -1,12 +1,17 @@
 """A lasting register of all references, kept current one day at a time.
 
-The register stores one row per key with the survivor of each side, as a comparison has them, in
-buckets by key.  Survivors are minima, so those of a new day are merged with the stored ones without
-going back to earlier rows, and merging a day again changes nothing.  Only the new day's keys are
-shuffled: they are dealt to the buckets, and each bucket is merged and written by one task.
-
-Every merge writes the next version of the register beside the last one and makes it visible when it is
-complete.  Versions that the same run made and replaced are removed again; any that it found stay.
+The register stores keys with the survivor of each side, as a comparison has them, in buckets by key.
+Survivors are minima, so those of a new day are merged with the stored ones without going back to
+earlier rows, and merging a day again changes nothing.  Only the new day's keys are shuffled: they are
+dealt to the buckets, and each bucket is merged and written by one task.
+
+The rows lie in a few parts, each the result of one or more merges.  A merge takes in the latest parts
+as long as they hold no more merges than the new one, and leaves the larger ones as they are.  So n
+merges write a row about log2(n) times at most, not n times, and readers combine log2(n) parts.
+
+Every merge makes the next version of the register, a list of its parts, visible when its rows are
+complete.  Versions and parts that the same run made and replaced are removed again; any that it found
+stay.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +39,9 @@ class Register:
     """The register under the folder ``root``; ``buckets`` is fixed when its first version is written."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self.spark, self.root, self.made = spark, root.rstrip("/"), []
+        self.spark, self.root, self.made, self.written = spark, root.rstrip("/"), [], []
         self.buckets = (staging.read_json(spark, f"{self.root}/_register.json") or {"buckets": buckets})["buckets"]
+        self.known: dict[int, list] = {0: []}
 
     def _latest(self) -> int:
         return max(staging.versions(self.spark, self.root), default=0)
@@ -42,44 +49,76 @@ class Register:
     def _path(self, version: int) -> str:
         return f"{self.root}/state-{version:06d}"
 
-    def _stored(self, version: int, schema: str) -> DataFrame:
-        """A version as a bucketed table, so that Spark knows how its rows are dealt."""
-        name = f"register_{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY (id) SORTED BY (id) INTO {self.buckets} BUCKETS LOCATION '{self._path(version)}'")
+    def parts(self, version: int) -> list[tuple[str, int]]:
+        """The folders with the rows of a version, each with its number of merges."""
+        if version not in self.known:
+            listed = staging.read_json(self.spark, f"{self._path(version)}/_parts.json")
+            # A version without a list has all of its rows itself.
+            self.known[version] = [tuple(part) for part in listed["parts"]] if listed else [(f"state-{version:06d}", version)]
+        return self.known[version]
+
+    def _due(self, version: int) -> int:
+        """How many of the version's parts the next merge leaves as they are."""
+        parts, merges = self.parts(version), 1
+        left = len(parts)
+        while left and parts[left - 1][1] <= merges:
+            left -= 1
+            merges += parts[left][1]
+        return left
+
+    def _stored(self, folder: str) -> DataFrame:
+        """A part as a bucketed table, so that Spark knows how its rows are dealt."""
+        name, path = f"register_{uuid.uuid4().hex}", f"{self.root}/{folder}"
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY (id) SORTED BY (id) INTO {self.buckets} BUCKETS LOCATION '{path}'")
         stored = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")  # an entry of the catalog only; the files stay
         return stored
 
+    def _combined(self, folders: list[str], *new: DataFrame) -> DataFrame:
+        """One row per key of some parts, the largest first, and of new rows; the largest is not shuffled."""
+        rows = [*(self.spark.read.parquet(f"{self.root}/{folder}") for folder in folders[1:]), *new]
+        if not rows:
+            return self._stored(folders[0])
+        others = reduce(DataFrame.unionByName, rows).repartition(self.buckets, "id")
+        if len(rows) > 1:
+            others = others.groupBy("id", "key").agg(F.min("g").alias("g"), F.min("d").alias("d"))
+        if not folders:
+            return others
+        return self._stored(folders[0]).alias("old").join(others.alias("new"), "id", "full").select(
+            "id", F.coalesce("old.key", "new.key").alias("key"), *[F.least(f"old.{side}", f"new.{side}").alias(side) for side in ("g", "d")])
+
     def merged(self, keys: DataFrame) -> DataFrame:
-        """The next version: the stored keys with ``key, g, d`` rows, at most one for each key."""
+        """The next part: the keys of the parts that are due with ``key, g, d`` rows, at most one for each key."""
         id_ = F.coalesce(F.concat(F.lit("="), "key"), F.lit(""))  # never null, so that it can be joined and dealt by value
-        new = keys.select(id_.alias("id"), "key", "g", "d").repartition(self.buckets, "id")
-        if not (latest := self._latest()):
-            return new
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
-        return self._stored(latest, schema).alias("old").join(new.alias("new"), "id", "full").select(
-            "id", F.coalesce("old.key", "new.key").alias("key"), *[F.least(f"old.{side}", f"new.{side}").alias(side) for side in ("g", "d")])
+        latest = self._latest()
+        return self._combined([folder for folder, _ in self.parts(latest)[self._due(latest):]], keys.select(id_.alias("id"), "key", "g", "d"))
 
     def merge(self, keys: DataFrame) -> None:
         """Merge keys into the register, as its next version."""
         merged, latest = self.merged(keys), self._latest()
         if not latest:
             staging.write_json(self.spark, f"{self.root}/_register.json", {"buckets": self.buckets})
+        parts, left = self.parts(latest), self._due(latest)
         name = f"register_{uuid.uuid4().hex}"
-
-        def write(path: str) -> None:
-            merged.write.bucketBy(self.buckets, "id").sortBy("id").option("path", path).saveAsTable(name)
-            self.spark.sql(f"DROP TABLE {name}")
-
-        if staging.publish(self.spark, self._path(latest + 1), write):
+        folder = f"rows-{latest + 1:06d}-{uuid.uuid4().hex}"
+        merged.write.bucketBy(self.buckets, "id").sortBy("id").option("path", f"{self.root}/{folder}").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        self.written.append(folder)
+        listed = {"parts": [*parts[:left], (folder, 1 + sum(merges for _, merges in parts[left:]))]}
+        if staging.publish(self.spark, self._path(latest + 1), lambda path: staging.write_json(self.spark, f"{path}/_parts.json", listed)):
             self.made.append(latest + 1)
         while len(self.made) > VERSIONS_KEPT:
             staging.remove_own(self.spark, self._path(self.made.pop(0)))
+        used = {part for version in staging.versions(self.spark, self.root) for part, _ in self.parts(version)}
+        for part in [part for part in self.written if part not in used]:
+            staging.remove_own(self.spark, f"{self.root}/{part}")
+            self.written.remove(part)
 
     def comparison(self) -> Comparison | None:
         """All keys so far, for any report on them; None before the first merge."""
         latest = self._latest()
-        return Comparison(self.spark.read.parquet(self._path(latest)).drop("id")) if latest else None
+        return Comparison(self._combined([folder for folder, _ in self.parts(latest)]).drop("id")) if latest else None
 
 
 def merge_day(register: Register, src: Sources, params: ReconParams, day: dt.date) -> None:

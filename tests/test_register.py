@@ -49,6 +49,16 @@ def test_stored_keys_are_not_shuffled(spark, sf0001, scratch):
     assert "register_" in stored and "Exchange" not in stored
 
 
+def test_merges_rewrite_a_row_few_times(spark, scratch):
+    register, written = Register(spark, scratch, buckets=2), 0
+    rows = [(f"k{i}" if i else None, (i,), None) for i in range(1600)]
+    for start in range(0, 1600, 100):
+        register.merge(spark.createDataFrame([*rows[start:start + 100], *rows[:1][:start]], "key string, g struct<at: int>, d struct<at: int>"))
+        written += spark.read.parquet(f"{scratch}/{register.parts(start // 100 + 1)[-1][0]}").count()
+    assert written < 5 * len(rows)
+    assert _bag(register.comparison().keys) == collections.Counter((key, g, None) for key, g, _ in rows)
+
+
 def test_day_by_day_equals_reference_sql(spark, sf0001):
     missing, extra, expected, got = oracle.diff(queries.daily_reference_register(spark, sf0001), sf0001, breaks_sql.REFERENCE_REGISTER_SQL)
     assert not missing and not extra and expected == got > 0
