@@ -36,8 +36,7 @@ LEAST_ROUNDS, MOST_ROUNDS = 3, 6
 ROUND_WORDS = 2_000_000  # a round has as many at least, if the corpus does
 PARTITION_WORDS = 200_000  # fewer in a partition are too few steps to learn from
 BATCH_WORDS = 2048
-SMALL_BATCH_WORDS = 512  # where all words of a block would give fewer than SMALL_STEPS batches
-SMALL_STEPS = 32
+SMALL_BATCH_WORDS = 512  # for a corpus that is used whole in every round
 UNIT = 1 << 20  # weights are summed as whole numbers of 1 / UNIT, so that the order doesn't matter
 
 _CLASSES = FREQUENT + ENDINGS
@@ -153,7 +152,8 @@ class WindowNetwork:
 class Trainer:
     """Improves a copy of a network step by step (Adam)."""
 
-    def __init__(self, network: WindowNetwork):
+    def __init__(self, network: WindowNetwork, batch_words: int = BATCH_WORDS):
+        self.batch_words = batch_words
         self.network = WindowNetwork(*[a.copy() for a in network.weights()])
         self.mean, self.square = ([np.zeros_like(a) for a in network.weights()] for _ in range(2))
         self.steps = self.words = 0
@@ -161,8 +161,7 @@ class Trainer:
     def learn(self, x: np.ndarray, y: np.ndarray) -> None:
         """Take every place once, in mixed order."""
         order = np.random.default_rng(self.words).permutation(len(x))
-        steps = max(1, len(x) // BATCH_WORDS, min(SMALL_STEPS, len(x) // SMALL_BATCH_WORDS))
-        for rows in np.array_split(order, steps) if len(x) else ():
+        for rows in np.array_split(order, max(1, len(x) // self.batch_words)) if len(x) else ():
             self.steps += 1
             up, down = 0.005 / (1 - 0.9**self.steps), 1 - 0.999**self.steps
             for p, m, v, g in zip(self.network.weights(), self.mean, self.square, self.network.gradients(x[rows], y[rows])):
@@ -178,11 +177,11 @@ class MaskedModel:
     network: WindowNetwork
 
 
-def train_round(texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> WindowNetwork:
+def train_round(texts: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, batch_words: int) -> WindowNetwork:
     """The mean of the networks that the partitions of ``texts`` train, each on all of its words."""
 
     def train(batches):
-        trainer = Trainer(network)
+        trainer = Trainer(network, batch_words)
         for batch in batches:
             column = text_column(batch.column(0))
             for a, b in text_blocks(column):
@@ -209,7 +208,7 @@ def fit_model(documents: DataFrame) -> MaskedModel:
     shares = min(MOST_ROUNDS, max(1, words // ROUND_WORDS))
     for number in range(max(LEAST_ROUNDS, shares) if words else 0):
         texts = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
-        network = train_round(texts.coalesce(max(1, words // shares // PARTITION_WORDS)), vocabulary, network)
+        network = train_round(texts.coalesce(max(1, words // shares // PARTITION_WORDS)), vocabulary, network, BATCH_WORDS if shares > 1 else SMALL_BATCH_WORDS)
     return MaskedModel(vocabulary, network)
 
 
