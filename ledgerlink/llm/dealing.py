@@ -21,11 +21,13 @@ WORDS_PER_BUCKET = 100_000
 
 def deal(columns: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """``columns`` maps a name to (bucket of each value, values); order within a bucket is kept."""
-    used = np.unique(np.concatenate([np.unique(bucket) for bucket, _ in columns.values()]))
+    buckets = {id(bucket): bucket for bucket, _ in columns.values()}  # columns often share theirs
+    orders = {key: np.argsort(bucket, kind="stable") for key, bucket in buckets.items()}
+    ordered = {key: bucket[orders[key]] for key, bucket in buckets.items()}
+    used = np.unique(np.concatenate([x[np.append(True, x[1:] != x[:-1])[:len(x)]] for x in ordered.values()]))
     arrays = [pa.array(used, pa.int64())]
     for bucket, values in columns.values():
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], used, "right")
+        order, ends = orders[id(bucket)], np.searchsorted(ordered[id(bucket)], used, "right")
         arrays.append(pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), pa.array(values[order])).cast(pa.list_(pa.from_numpy_dtype(values.dtype))))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 

@@ -26,7 +26,7 @@ other columns are kept.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,10 @@ SHORT_LINE = 24  # words from which a line's blocks are single parts
 PARTS = 6  # of a short line; a long one has as many per SHORT_LINE words
 PARTS_USED = 2 * PARTS
 BLOCK_WORDS = 4  # least words of a block of a long line
-LINES_PER_BUCKET = 10_000
+BYTES_PER_BUCKET = 1 << 21
 BROADCAST_ROWS = 1_000_000
+TOGETHER = 2048  # characters up to which lines are compared many at a time
+STRIPS, STEPS = 8192, 32  # 64-row strips of edit tables at a time, and columns after which idle ones are left out
 NO_ID = -(2**63)
 LOW_HALF = 2**32 - 1  # a line's place has its number in the high half and its text's hash in the low half
 
@@ -208,13 +210,13 @@ def _deal_lines(min_words: int, buckets: int):
             for a, b in text_blocks(texts):
                 block, text, number = normalised_lines(texts.slice(a, b - a))
                 units, first_unit, length = line_units(block)
-                some = np.flatnonzero((length >= min_words) & (block.counts > 0))
-                keys = line_hashes(block)[some]
+                some, hashes = np.flatnonzero((length >= min_words) & (block.counts > 0)), line_hashes(block)
+                keys = hashes[some]
                 places.append((keys.view(np.int64), ids[text[some] + a], number[some] << 32 | marks[text[some] + a]))
                 new, one = np.unique(keys, return_index=True)
-                one = some[one[~contains(known, new)]]
-                known = np.union1d(known, new)
-                blocks.append(_blocks_of(line_hashes(block)[one], units, first_unit[one], np.diff(first_unit)[one], line_sizes(block)[one]))
+                fresh = ~contains(known, new)
+                one, known = some[one[fresh]], np.sort(np.concatenate([known, new[fresh]]))
+                blocks.append(_blocks_of(hashes[one], units, first_unit[one], np.diff(first_unit)[one], line_sizes(block)[one]))
             if not sum(len(x) for x, *_ in places):
                 continue
             key, id_, place = (np.concatenate(x) for x in zip(*places))
@@ -319,10 +321,10 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             texts = text_column(batch.column(0))
             for a, b in text_blocks(texts):
                 block, _, _ = normalised_lines(texts.slice(a, b - a))
-                keys, one = np.unique(line_hashes(block), return_index=True)
-                if held is not None:
-                    some = contains(held, keys)
-                    keys, one = keys[some], one[some]
+                keys = line_hashes(block)
+                some = np.arange(len(keys)) if held is None else np.flatnonzero(contains(held, keys))
+                keys, one = np.unique(keys[some], return_index=True)
+                one = some[one]
                 chosen = WordBlock(pa.array([block.text(i) for i in one], pa.large_binary()).cast(pa.large_string()), _SIGNS)
                 lines = pa.array(chosen.join_words(np.ones(len(chosen), bool)), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lines.cast(pa.string())], names=["key", "line"])
@@ -407,10 +409,91 @@ def is_similar(one: str, other: str, percent: int) -> bool:
     return edits_by_words(one, other, allowed) <= allowed or edit_distance(one, other, allowed) <= allowed
 
 
+def _few_edits(ones: list[str], others: list[str], allowed: np.ndarray) -> np.ndarray:
+    """For each pair of texts (not empty, the first no longer than the second), whether ``allowed`` edits can do.
+
+    This is the method of ``edit_distance`` for many pairs at once.  The rows of a pair's edit table lie
+    in strips of 64, one number each.  In step t, strip s works on column t - s, when the strip above has
+    just said whether that column rises or falls.  A strip only works near the diagonal, where few edits
+    can lead.  Values never fall along a diagonal, so a pair is given up as soon as a strip's last row
+    exceeds ``allowed`` on the diagonal that ends in the last cell.  Characters are told apart by their
+    last byte only, so texts with others than Latin-1 may seem closer.
+    """
+    rows, columns = (np.array([len(x) for x in side]) for side in (ones, others))
+    signs, text = (np.frombuffer("".join(side).encode("utf-32-le"), np.uint32).astype(np.uint8).astype(np.int64) for side in (ones, others))
+    strips = (rows + 63) // 64
+    first, n = np.cumsum(strips) - strips, strips.sum()
+    pair = np.repeat(np.arange(len(rows)), strips)
+    strip = np.arange(n) - first[pair]
+    end = np.minimum(64 * (strip + 1), rows[pair])
+    place = np.arange(len(signs)) - np.repeat(np.cumsum(rows) - rows, rows)
+    places = np.zeros(256 * n, np.uint64)
+    np.add.at(places, signs * n + np.repeat(first, rows) + place // 64, np.uint64(1) << (place % 64).astype(np.uint64))
+
+    text *= n
+    text_start, last = (np.cumsum(columns) - columns)[pair] - strip, ((end - 1) % 64).astype(np.uint64)
+    start, stop, check = 65 * strip - allowed[pair] - 1, end + allowed[pair] + strip, end + (columns - rows)[pair] - 1 + strip
+    one, every = np.uint64(1), np.uint64(2**64 - 1)
+    state = np.zeros((5, n), np.uint64)  # where a strip's column rises and falls, its last value, and whether that rose or fell
+    state[0], state[2] = every, end
+    fits, done, at = np.zeros(len(rows), bool), np.zeros(len(rows), bool), np.zeros(0, np.int64)
+    rises, falls, edits, up, down = state[:, at]
+    for step in count(0):
+        if step % STEPS == 0:
+            state[:, at] = rises, falls, edits, up, down
+            new = np.flatnonzero((start >= step) & (start < step + STEPS)) if step else at
+            state[2, new] = state[2, new - 1] - state[3, new - 1] + state[4, new - 1] + (end[new] - end[new - 1]).astype(np.uint64)
+            at = np.flatnonzero(~done[pair] & (start < step + STEPS) & (stop >= step))
+            if not len(at):
+                return fits
+            rises, falls, edits, up, down = state[:, at]
+            shift, sign = last[at], text_start[at] + step
+            top, soon = np.flatnonzero(np.append(True, pair[at[1:]] != pair[at[:-1]])), np.flatnonzero(check[at] < step + STEPS)
+        above_up, above_down = np.empty_like(up), np.empty_like(down)
+        above_up[1:], above_down[1:] = up[:-1], down[:-1]
+        above_up[top], above_down[top] = one, 0
+        equal = places.take(text.take(sign, mode="clip") + at)
+        sign += 1
+        level = equal | falls
+        equal |= above_down
+        across = ((equal & rises) + rises ^ rises) | equal
+        more, fewer = falls | ~(across | rises), rises & across
+        up, down = more >> shift & one, fewer >> shift & one
+        edits += up
+        edits -= down
+        more, fewer = more << one | above_up, fewer << one | above_down
+        rises, falls = fewer | ~(level | more), more & level
+        if step < TOGETHER // 64:
+            waiting = np.flatnonzero(strip[at] > step)
+            rises[waiting], falls[waiting], edits[waiting], up[waiting], down[waiting] = every, 0, end[at[waiting]], 0, 0
+        due = soon[check[at[soon]] == step]
+        if len(due):
+            few, of = edits[due].astype(np.int64) <= allowed[pair[at[due]]], pair[at[due]]
+            ended = end[at[due]] == rows[of]
+            fits[of[ended & few]] = True
+            done[of[ended | ~few]] = True
+
+
+def similar_pairs(ones: list[str], others: list[str], percent: int) -> np.ndarray:
+    """``is_similar`` of many pairs; all but long texts are compared together, in groups of like length."""
+    ones, others = zip(*(sorted(x, key=len) for x in zip(ones, others))) if ones else ((), ())
+    sizes = np.array([len(x) for x in others], np.int64)
+    allowed, fits = sizes * (100 - percent) // 100, np.zeros(len(sizes), bool)
+    together = np.array([0 < len(one) and len(other) <= TOGETHER for one, other in zip(ones, others)], bool)
+    order = np.flatnonzero(together)[np.argsort(sizes[together], kind="stable")]
+    for some in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // (64 * STRIPS))) + 1):
+        if len(some):
+            fits[some] = _few_edits([ones[i] for i in some], [others[i] for i in some], allowed[some])
+    for i in np.flatnonzero(fits | ~together).tolist():
+        if not together[i] or max(max(ones[i]), max(others[i])) > "\xff":
+            fits[i] = is_similar(ones[i], others[i], percent)
+    return fits
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            fits = [is_similar(one, other, percent) for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            fits = similar_pairs(batch.column(2).to_pylist(), batch.column(3).to_pylist(), percent)
             yield batch.select([0, 1]).rename_columns(["src", "dst"]).filter(pa.array(fits, pa.bool_()))
 
     # Few rows, but each takes long: without this they would end up in one task.
@@ -434,8 +517,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     mark = F.hash("text").cast("long").bitwiseAND(LOW_HALF)
     texts = documents.select(id_.alias("id"), mark.alias("mark"), "text")
-    n_lines = texts.agg(F.sum(F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 0
-    buckets = 1 + n_lines // LINES_PER_BUCKET
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_BUCKET
     met = texts.mapInArrow(_deal_lines(min_words, buckets), f"{_PLACES}, {_BLOCKS}").groupBy("bucket").applyInArrow(_meet(percent), f"{_PLACES}, a array<long>, b array<long>").checkpoint()
 
     pairs = met.select(F.explode(F.arrays_zip("a", "b")).alias("x")).select("x.*").distinct().checkpoint()
@@ -447,7 +529,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     if not failed.isEmpty():
         # Each candidate with the part that still holds together.  From here on parts are linked, not lines.
         parts = wanted.join(groups, "key", "left").select("key", F.coalesce("part", "key").alias("part")).checkpoint()
-        broken = connected_components(_between_parts(failed, parts)).select(F.col("node").alias("part"))
+        broken = _between_parts(failed, parts).select(F.explode(F.array("src", "dst")).alias("part")).distinct()
         again = candidates.join(parts.join(broken, "part", "left_semi"), "key").select("key", "line", "part")
         more = (again.mapInArrow(_deal_candidates(buckets), f"bucket long, {_BLOCKS}, part array<long>").groupBy("bucket")
                 .applyInArrow(_pairs_between_parts(percent), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())

@@ -144,6 +144,28 @@ def test_similar_texts_are_those_with_few_edits():
         assert lines.is_similar(one, other, 80) == (lines.edit_distance(one, other) <= longest * 20 // 100)
 
 
+@pytest.mark.parametrize("percent", [0, 50, 80, 95, 100])
+def test_many_pairs_are_compared_as_one_by_one(monkeypatch, percent):
+    monkeypatch.setattr(lines, "STRIPS", 200)  # several groups
+    rng = random.Random(percent)
+    pairs = [("", ""), ("", "abc"), ("a" * 64, "a" * 64), ("a" * 65, "a" * 64 + "b"), ("x y " * 600, "x y " * 590)]
+    for signs in ("ab c", "ab cé", "a ’\u0119\u0219天"):  # the last ones share their last byte
+        for longest in (12, 70, 400):
+            for _ in range(60):
+                one = "".join(rng.choice(signs) for _ in range(rng.randint(0, longest)))
+                rate = rng.random() * 0.6
+                pairs.append((one, "".join(rng.choice(signs) if rng.random() < rate else x for x in one)[rng.randint(0, 9):]))
+    expected = [lines.edit_distance(one, other) <= max(len(one), len(other)) * (100 - percent) // 100 for one, other in pairs]
+    assert lines.similar_pairs(*map(list, zip(*pairs)), percent).tolist() == expected
+    assert lines.similar_pairs([], [], percent).tolist() == []
+
+
+def test_ordinary_lines_are_not_compared_one_by_one(monkeypatch):
+    monkeypatch.setattr(lines, "is_similar", None)
+    one = "the quick brown fox jumps over the lazy dog"
+    assert lines.similar_pairs([one, one], [one + "s", one[::-1]], 80).tolist() == [True, False]
+
+
 def test_line_sizes_count_normalised_characters():
     block, _, _ = lines.normalised_lines(pa.array(["Née, x!\n\n  a  b ", "", "ß"]))
     assert lines.line_sizes(block).tolist() == [5, 0, 3, 0, 1]
