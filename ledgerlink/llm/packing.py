@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from ledgerlink.llm.words import WHITE_SPACE, WordBlock, text_blocks, text_column
 
 GROUP_ROWS = 20_000
+FIRST_PLACES = 1 << 16  # of a tokenizer's cache
+ENCODED_TOGETHER = 4096  # units at a time, since the tokenizer's answer takes many times the memory of its ids
 END_ID = 0
 
 # --- token ids -------------------------------------------------------------------------------
@@ -49,48 +52,77 @@ class CachedTokenizer:
     """Token ids of many texts; each distinct unit of a word goes through the tokenizer once.
 
     Only for tokenizers that drop white space, lower-case their input and split letters, digits
-    and other signs from each other.  The cache is direct-mapped and holds ``2**bits`` units.
+    and other signs from each other.  A Python worker keeps the cache for as long as it lives, also
+    while it does other work, so the cache only grows with the units that it meets, up to ``2**bits``
+    places.  A unit lies in one of two places.
     """
 
-    def __init__(self, definition: str, bits: int = 22):
+    def __init__(self, definition: str, bits: int = 21):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.mask = np.uint64(2**bits - 1)
+        self.most = 2**bits
         self._clear()
 
     def _clear(self) -> None:
-        size = int(self.mask) + 1
-        self.keys = np.zeros(size, np.uint64)
-        self.at = np.zeros(size, np.int64)
-        self.length = np.zeros(size, np.int32)
-        self.ids = np.zeros(1 << 16, np.uint32)
+        self._make_places(min(FIRST_PLACES, self.most))
+        self.ids = np.zeros(FIRST_PLACES, np.uint32)
         self.used = 0
 
-    def _encode(self, units: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def _make_places(self, size: int) -> None:
+        self.keys, self.at, self.length = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.zeros(size, np.int32)
+
+    def _places(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last = np.uint64(len(self.keys) - 1)
+        return (key & last).astype(np.int64), (key >> np.uint64(32) & last).astype(np.int64)
+
+    def _put(self, key: np.ndarray, at: np.ndarray, length: np.ndarray) -> None:
+        """Each unit in its first place if that is free, else in the second."""
+        first, second = self._places(key)
+        for slot in (first, second):
+            some = np.flatnonzero(self.keys[first] == 0 if slot is first else self.keys[first] != key)
+            self.keys[slot[some]], self.at[slot[some]], self.length[slot[some]] = key[some], at[some], length[some]
+
+    def _keep(self, key: np.ndarray, at: np.ndarray, length: np.ndarray) -> None:
+        size, units = len(self.keys), np.count_nonzero(self.keys) + len(key)
+        while size < min(3 * units, self.most):
+            size *= 2
+        if size > len(self.keys):
+            known = np.flatnonzero(self.keys)
+            old = self.keys[known], self.at[known], self.length[known]
+            self._make_places(size)
+            self._put(*old)
+        self._put(key, at, length)
+
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units, one after the other, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int32)
 
     def _look_up(self, block: WordBlock, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self.used > 4 * len(self.keys):
+        if self.used > 4 * self.most:
             self._clear()
         key = block.bytes_hash(start, end)
-        slot = (key & self.mask).astype(np.int64)
+        slot, second = self._places(key)
+        slot = np.where(self.keys[slot] == key, slot, second)
         at, length = self.at[slot], self.length[slot]
         missed = np.flatnonzero(self.keys[slot] != key)
         if len(missed):
             _, one, back = np.unique(key[missed], return_index=True, return_inverse=True)
             one = missed[one]
-            raw = block.data
-            found = self._encode([raw[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(start[one].tolist(), end[one].tolist())])
-            n = np.array([len(x) for x in found], np.int32)
-            begin = self.used + np.cumsum(n) - n
-            while len(self.ids) < self.used + n.sum():
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + n.sum()] = np.fromiter((i for x in found for i in x), np.uint32, int(n.sum()))
-            self.used += int(n.sum())
-            self.keys[slot[one]], self.at[slot[one]], self.length[slot[one]] = key[one], begin, n
+            raw, n = block.data, np.zeros(len(one), np.int32)
+            began = self.used
+            for i in range(0, len(one), ENCODED_TOGETHER):
+                some = one[i:i + ENCODED_TOGETHER]
+                ids, n[i:i + len(some)] = self._encode([raw[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(start[some].tolist(), end[some].tolist())])
+                while len(self.ids) < self.used + len(ids):
+                    self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+                self.ids[self.used:self.used + len(ids)] = ids
+                self.used += len(ids)
+            begin = (began + np.cumsum(n, dtype=np.int64) - n).astype(np.int32)
+            self._keep(key[one], begin, n)
             at[missed], length[missed] = begin[back], n[back]
         return at, length
 
@@ -120,7 +152,7 @@ class CachedTokenizer:
         odd = any(s in whole for s in self.special)
         for i in range(len(texts)):
             if odd and any(s in block.text(i) for s in self.special):
-                yield np.array(self._encode([texts[i].as_py()])[0], np.uint32)
+                yield self._encode([texts[i].as_py()])[0]
             else:
                 yield ids[bounds[i]:bounds[i + 1]]
 

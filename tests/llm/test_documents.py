@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,25 @@ def test_packing_is_complete_and_gapless(documents, corpus, tokenizer_file):
     assert len(sequences) <= 1 + -(-sum(r["length"] for r in rows) // size)
 
 
+@pytest.mark.parametrize("bits", [6, 17, 21])
+def test_cached_ids_are_the_tokenizers_own(corpus, tokenizer_file, bits):
+    """Also where the cache is too small for the units, or has to grow."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        cached = packing.CachedTokenizer(f.read(), bits)
+    texts = [text or "" for _, text, *_ in corpus] + [" ".join(f"{i:x}q{i}" for i in range(n, n + 15_000)) for n in (0, 10_000)]
+    for some in (texts, texts[::-1]):
+        for text, ids in zip(some, cached.texts(pa.array(some, pa.large_string())), strict=True):
+            assert ids.tolist() == cached.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_tokenizer_cache_takes_memory_as_it_fills(tokenizer_file):
+    """Python workers keep it while they do other work."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        cached = packing.CachedTokenizer(f.read())
+    list(cached.texts(pa.array(["a few words"], pa.large_string())))
+    assert sum(x.nbytes for x in vars(cached).values() if isinstance(x, np.ndarray)) < 2e6
+
+
 def test_local_search_empties_bins():
     lengths = np.array([6, 6, 5, 5, 4, 4])  # six bins of one item each; three full ones are possible
     bins = packing.local_search(lengths, np.arange(6), 10)
